@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) UTC$"
 
 
-def _part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, EVENT_TIME_PATTERN, i).cast("int")
+def _field(text: Column, pos: int, length: int) -> Column:
+    """Integer at a fixed position; null (never an error) when the text is not a number."""
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def parse_event_time(text: Column) -> Column:
@@ -18,12 +19,13 @@ def parse_event_time(text: Column) -> Column:
 
     The text must match the pattern exactly and name a real calendar date
     and time (hour 0-23); day 31 of November, hour 24, other layouts and
-    epoch numbers all give null. The result does not depend on the session
-    time zone.
+    epoch numbers all give null. One regular-expression test guards the
+    layout; the fields are then fixed-position substrings. The result does
+    not depend on the session time zone.
     """
-    secs = F.regexp_extract(text, EVENT_TIME_PATTERN, 6).cast("decimal(8,6)")
-    stamp = F.try_make_timestamp(_part(text, 1), _part(text, 2), _part(text, 3),
-                                 _part(text, 4), _part(text, 5), secs, F.lit("UTC"))
+    stamp = F.try_make_timestamp(
+        _field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2),
+        _field(text, 12, 2), _field(text, 15, 2), F.substring(text, 18, 2).try_cast("decimal(8,6)"), F.lit("UTC"))
     return F.when(text.rlike(EVENT_TIME_PATTERN), stamp)
 
 
@@ -72,4 +74,4 @@ def chunk_of(line_no: str, size: int) -> Column:
 
 def text_month(text: Column) -> Column:
     """Month field of well-formed event time text (already UTC)."""
-    return _part(text, 2)
+    return _field(text, 6, 2)

@@ -17,8 +17,12 @@ from clickscope.operators.features import with_batches
 from clickscope.operators.prefix import running_totals
 from clickscope.schemas import CHUNK_SIZE, TARGET_MONTH
 
+# Event types a clean export uses; anything else is flagged as odd.
 KNOWN_TYPES = ["view", "cart", "remove_from_cart", "purchase"]
 
+# Chunk ids per running-total bucket: bounds the rows one task orders.
+CHUNKS_PER_BUCKET = 4096
+
 
 def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
@@ -71,14 +75,18 @@ def ingest_ledger(raw: DataFrame, month: int = TARGET_MONTH, chunk_size: int = C
     keep = t.isNotNull() & (text_month(F.col("event_time")) == month)
     per_chunk = (with_batches(raw, chunk_size).groupBy("batch_id")
                  .agg(_count_if(keep).alias("rows")))
-    return running_totals(per_chunk, "batch_id", ["rows"]).select(
+    return running_totals(per_chunk, "batch_id", ["rows"], width=CHUNKS_PER_BUCKET).select(
         "batch_id", "rows", F.col("cum_rows").alias("total_rows"))
 
 
-def last_chunk(features: DataFrame) -> DataFrame:
-    """Rows of the largest chunk id present; the evaluation slice."""
-    top = features.select(F.max("batch_id")).scalar()
-    return features.where(F.col("batch_id") == top)
+def last_chunk(rows: DataFrame) -> DataFrame:
+    """Rows of the largest chunk id present; the evaluation slice.
+
+    Features are chunk-local, so applying this to clean rows before the
+    feature step gives the same feature rows and computes one chunk only.
+    """
+    top = rows.select(F.max("batch_id")).scalar()
+    return rows.where(F.col("batch_id") == top)
 
 
 def first_chunks(features: DataFrame, raw: DataFrame, n: int = 10, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -88,17 +96,26 @@ def first_chunks(features: DataFrame, raw: DataFrame, n: int = 10, chunk_size: i
     return features.where(F.col("batch_id") <= nth)
 
 
-def chunk_split(features: DataFrame, train: float = 0.8) -> DataFrame:
+def chunk_table(rows: DataFrame) -> DataFrame:
+    """Rows and purchases per chunk (clean or feature rows), computed once and checkpointed.
+
+    One row per chunk: small next to the events, and read by several steps.
+    """
+    from clickscope.session import materialize
+    buy = F.col("is_purchase") == 1 if "is_purchase" in rows.columns else F.col("event_type") == "purchase"
+    return materialize(rows.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), _count_if(buy).alias("purchases")))
+
+
+def chunk_split(rows: DataFrame, train: float = 0.8) -> DataFrame:
     """Whole chunks in id order: the first floor(train * chunks) are 'train', the rest 'test'.
 
-    One row per chunk with its rows and purchases.
+    One row per chunk with its rows and purchases. Accepts clean rows,
+    feature rows or a ``chunk_table``.
     """
-    per_chunk = features.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("is_purchase").cast("long").alias("purchases"),
-        F.lit(1).cast("long").alias("_one"),
-    )
-    ranked = running_totals(per_chunk, "batch_id", ["_one"])
+    table = rows if set(rows.columns) == {"batch_id", "rows", "purchases"} else chunk_table(rows)
+    per_chunk = table.withColumn("_one", F.lit(1).cast("long"))
+    ranked = running_totals(per_chunk, "batch_id", ["_one"], width=CHUNKS_PER_BUCKET)
     total = per_chunk.select(F.count(F.lit(1))).scalar()
     head = F.floor(total * F.lit(float(train)))
     return ranked.select(

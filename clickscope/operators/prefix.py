@@ -31,19 +31,25 @@ def _boundaries(df: DataFrame, key: str, buckets: int) -> list:
 
 
 def running_totals(df: DataFrame, key: str, values: list, by: tuple = (), descending: bool = False,
-                   buckets: int = DEFAULT_BUCKETS, prefix: str = "cum_") -> DataFrame:
+                   buckets: int = DEFAULT_BUCKETS, width: int | None = None, prefix: str = "cum_") -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same ``by`` group whose key
     comes at or before this row's key in the given direction.
 
     ``(by, key)`` must be unique. The result is exact; bucketing only decides
-    which task does the work.
+    which task does the work. With ``width`` (integer keys such as chunk ids)
+    buckets are ``key div width`` -- at most ``width`` rows each, found
+    without a sampling pass; otherwise they are cut at approximate quantiles.
     """
     order_key = F.col(key).cast("double")
     if descending:
         order_key = -order_key
     keyed = df.withColumn("_ok", order_key)
-    splits = [float("-inf")] + _boundaries(keyed, "_ok", buckets) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_ok", outputCol="_b", handleInvalid="keep").transform(keyed)
+    if width:
+        bucketed = keyed.withColumn("_b", F.floor(F.col("_ok") / F.lit(float(width))))
+    else:
+        splits = [float("-inf")] + _boundaries(keyed, "_ok", buckets) + [float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="_ok", outputCol="_b",
+                              handleInvalid="keep").transform(keyed)
     local_w = (Window.partitionBy(*by, "_b").orderBy("_ok")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = bucketed.select("*", *[F.sum(v).over(local_w).alias(f"_l_{v}") for v in values])

@@ -165,22 +165,22 @@ def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def first_batches(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Trial-run input: feature rows of the first ``n`` chunks of the export."""
     raw = events_at(spark, folder)
-    return chunks.first_chunks(features_at(spark, folder), raw, n).select(*SLICE_COLUMNS)
+    return event_features(chunks.first_chunks(clean_at(spark, folder), raw, n)).select(*SLICE_COLUMNS)
 
 
 def last_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows of the last chunk, the evaluation slice."""
-    return chunks.last_chunk(features_at(spark, folder)).select(*SLICE_COLUMNS)
+    return event_features(chunks.last_chunk(clean_at(spark, folder))).select(*SLICE_COLUMNS)
 
 
 def batch_split(spark: SparkSession, folder: str, train: float = 0.8) -> DataFrame:
     """Whole chunks split into a training head and a test tail."""
-    return chunks.chunk_split(features_at(spark, folder), train)
+    return chunks.chunk_split(clean_at(spark, folder), train)
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Class balance of the last chunk."""
-    return chunks.label_distribution(chunks.last_chunk(features_at(spark, folder)))
+    return chunks.label_distribution(event_features(chunks.last_chunk(clean_at(spark, folder))))
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,3 +67,12 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{job}/{tag}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: an eager checkpoint into the
+    session's shared checkpoint folder. Used for reduced tables that several
+    later steps read, so upstream work is not repeated; a lost executor
+    then re-reads the checkpoint instead of recomputing the plan."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -58,7 +58,36 @@ def latest_version(params: DataFrame, model: str) -> DataFrame:
     return rows.join(top, "version", "left_semi")
 
 
-def _collect(params: DataFrame, model: str, version: int | None) -> list:
+class ParamSet:
+    """Latest stored version of several models, fetched with one query.
+
+    Accepted anywhere a parameter DataFrame is, so a job that needs five
+    models pays for one small collect instead of five.
+    """
+
+    def __init__(self, rows: dict):
+        self.rows = rows
+
+    @classmethod
+    def load(cls, params: DataFrame, models: list) -> "ParamSet":
+        wanted = params.where(F.col("model").isin(*models))
+        top = wanted.groupBy("model").agg(F.max("version").alias("version"))
+        got = (wanted.join(top, ["model", "version"], "left_semi")
+               .select("model", "version", "param", "idx", "feature", "value")
+               .limit(MAX_PARAM_ROWS + 1).collect())
+        if len(got) > MAX_PARAM_ROWS:
+            raise ValueError(f"more than {MAX_PARAM_ROWS} parameter rows for {models}")
+        rows = {m: [] for m in models}
+        for r in got:
+            rows[r.model].append(r)
+        return cls(rows)
+
+
+def _collect(params, model: str, version: int | None) -> list:
+    if isinstance(params, ParamSet):
+        if not params.rows.get(model):
+            raise ValueError(f"no stored parameters for model {model!r}")
+        return params.rows[model]
     rows = latest_version(params, model) if version is None else params.where(
         (F.col("model") == model) & (F.col("version") == version))
     got = rows.select("version", "param", "idx", "feature", "value").limit(MAX_PARAM_ROWS + 1).collect()

@@ -56,9 +56,23 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*declared, *extras)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    An export written as one file with one row group scans as a single
+    task, which would then parse every line alone. The partition count is
+    known at planning time; a large input already has more splits than
+    slots and is returned untouched, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Raw shop event export (one row per exported line)."""
-    return conform(spark.read.parquet(path), RAW_EVENTS)
+    return conform(spread(spark.read.parquet(path)), RAW_EVENTS)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
