@@ -49,11 +49,13 @@ def clean_events(raw: DataFrame, month: int = TARGET_MONTH, chunk_size: int = CH
     session become ``placeholder``; everything else passes unchanged.
     """
     text = F.col("event_time")
-    parsed = with_batches(raw, chunk_size).select(
-        "*",
-        parse_event_time(text).alias("_t"),
-        text_month(text).alias("_m"),
-    ).where(F.col("_t").isNotNull() & (F.col("_m") == month))
+    # The parsed time sits behind a one-element explode: the filter on it then
+    # cannot be pushed below (and duplicated into) the scan-side filter, so each
+    # line is parsed once, after any repartitioning of the scan.
+    parsed = (with_batches(raw, chunk_size)
+              .where(text_month(text) == month)
+              .select("*", F.explode(F.array(parse_event_time(text))).alias("_t"))
+              .where(F.col("_t").isNotNull()))
     extras = [c for c in raw.columns if c not in CLEAN_COLUMNS]
     return parsed.select(
         "line_no", "batch_id", F.col("_t").alias("event_time"), "event_type", "product_id",

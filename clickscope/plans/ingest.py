@@ -192,14 +192,23 @@ def write_features(features: DataFrame, path: str) -> None:
     """Store the feature table with one folder per chunk.
 
     Dynamic partition overwrite replaces exactly the chunks being written,
-    so a rerun of a chunk never duplicates it and other chunks stay.
-    Rows are sorted by line number inside each chunk folder.
+    so a rerun of a chunk never duplicates it and other chunks stay. Each
+    chunk is written by one task (a chunk is bounded by the chunk size), so
+    a chunk folder holds one file sorted by line number rather than one
+    file per task.
     """
     (features.repartition("batch_id").sortWithinPartitions("batch_id", "line_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
 
+def chunk_clustered(clean: DataFrame) -> DataFrame:
+    """Hash-partition clean rows by chunk. The feature window (by chunk and user)
+    and the per-chunk write both accept this partitioning, so the feature
+    plan shuffles the events once instead of twice."""
+    return clean.repartition("batch_id")
+
+
 def write_ledger(ledger: DataFrame, path: str) -> None:
     (ledger.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
@@ -212,7 +221,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 def run_feature_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Export -> cleaned per-event feature table at ``out_dir/features`` and ledger at ``out_dir/ledger``."""
     raw = events_at(spark, source)
-    write_features(event_features(clean_rows(raw)), f"{out_dir}/features")
+    write_features(event_features(chunk_clustered(clean_rows(raw))), f"{out_dir}/features")
     write_ledger(chunks.ingest_ledger(raw), f"{out_dir}/ledger")
     return read_features(spark, f"{out_dir}/features")
 

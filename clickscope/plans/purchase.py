@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickscope.operators import chunks, metrics
 from clickscope.operators.logistic import coefficient_table, gradient_step, margin, prediction, probability
 from clickscope.operators.scaling import standardized
-from clickscope.plans.segments import enrich, stored_models
+from clickscope.plans.segments import LATEST_PARAMS_SQL, SEGMENT_ENRICHMENT_SQL, enrich, stored_models
 from clickscope.operators.features import event_features
 from clickscope.plans.common import clean_at, features_at
 from clickscope.schemas import MODEL_FEATURES, SCORED_COLUMNS
@@ -19,6 +19,55 @@ from clickscope.sources.tables import params_at
 MZCOLS = [f"m_{f}" for f in MODEL_FEATURES]
 
 
+def _model_params_sql() -> str:
+    items = []
+    for f in MODEL_FEATURES:
+        for name, param in (("pm", "mean"), ("ps", "std")):
+            items.append(f"max(CASE WHEN model = 'purchase_scaler' AND param = '{param}' AND feature = '{f}' "
+                         f"THEN value END) AS {name}_{f}")
+        items.append(f"max(CASE WHEN model = 'purchase_logit' AND param = 'coef' AND feature = '{f}' "
+                     f"THEN value END) AS w_{f}")
+    items.append("max(CASE WHEN model = 'purchase_logit' AND param = 'intercept' THEN value END) AS w0")
+    return ", ".join(items)
+
+
+def _sanitized(col: str) -> str:
+    return f"(CASE WHEN {col} IS NULL OR isnan({col}::DOUBLE) OR isinf({col}::DOUBLE) THEN 0.0 ELSE {col}::DOUBLE END)"
+
+
+# CTEs ending in "s": enriched rows with standardised model features m_* and the margin.
+SCORE_CTES = "WITH e AS (" + SEGMENT_ENRICHMENT_SQL + "),\nlp2 AS (" + LATEST_PARAMS_SQL + "),\n" + \
+    "q AS (SELECT " + _model_params_sql() + " FROM lp2),\n" + \
+    "mz AS (SELECT e.*, q.*, " + ", ".join(
+        f"({_sanitized('e.' + f)} - pm_{f}) / (CASE WHEN ps_{f} = 0 THEN 1.0 ELSE ps_{f} END) AS m_{f}"
+        for f in MODEL_FEATURES) + " FROM e CROSS JOIN q),\n" + \
+    "s AS (SELECT *, w0 + " + " + ".join(f"m_{f} * w_{f}" for f in MODEL_FEATURES) + " AS margin FROM mz)\n"
+
+# Purchase probability and predicted label of every event with the stored classifier.
+SCORE_WITH_SAVED_MODEL_SQL = SCORE_CTES + r"""
+SELECT line_no, batch_id, user_id, is_purchase AS label, 1.0 / (1.0 + exp(-margin)) AS score,
+       (CASE WHEN margin > 0 THEN 1 ELSE 0 END)::INTEGER AS prediction
+FROM s
+"""
+
+# One gradient step (step 1, L2 1e-4 on coefficients only) on the last chunk.
+LOGISTIC_UPDATE_SQL = SCORE_CTES + r""", l AS (
+  SELECT *, 1.0 / (1.0 + exp(-margin)) - is_purchase AS err FROM s WHERE batch_id = (SELECT max(batch_id) FROM s)
+)
+""" + " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, any_value(w_{f}) - (avg(err * m_{f}) + 1e-4 * any_value(w_{f})) AS coefficient FROM l"
+    for f in MODEL_FEATURES) + " UNION ALL SELECT 'intercept', any_value(w0) - avg(err) FROM l"
+
+# The ten stored coefficients ranked by absolute value (ties by name).
+FEATURE_IMPORTANCE_SQL = "WITH lp AS (" + LATEST_PARAMS_SQL + r""")
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY abs(value) DESC, feature))::INTEGER AS rank, feature,
+         value AS coefficient, abs(value) AS abs_coefficient
+  FROM lp WHERE model = 'purchase_logit' AND param = 'coef'
+) WHERE rank <= 10
+"""
+
+
 def score(enriched: DataFrame, params: DataFrame) -> DataFrame:
     """Purchase probability and predicted label of each enriched row with the latest stored classifier."""
     scaler = load_scaler(params, "purchase_scaler", MODEL_FEATURES)

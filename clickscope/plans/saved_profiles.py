@@ -17,6 +17,32 @@ PROFILE_RUNS = T.StructType(
     + [T.StructField("count", T.DoubleType()), T.StructField("perc_total", T.DoubleType())]
 )
 
+# Saved profiles with integer counts.
+PROFILE_SCAN_SQL = """
+SELECT run_id, run_at, cluster, user_event_count, events_per_user, cart_view_ratio, hour_span, events_per_hour,
+       avg_price_per_user, unique_brands, unique_categories, purchase_ratio, is_purchase,
+       round(count)::BIGINT AS count, perc_total
+FROM profile_runs
+"""
+
+# Radar normalisation of each saved run.
+NORMALIZED_PROFILE_SQL = "WITH l AS (" + " UNION ALL ".join(
+    f"SELECT run_id, cluster, '{f}' AS feature, {f}::DOUBLE AS value FROM profile_runs"
+    for f in ("user_event_count", "cart_view_ratio", "avg_price_per_user", "unique_brands", "unique_categories",
+              "purchase_ratio", "is_purchase")) + """)
+SELECT run_id, cluster, feature, value,
+       CASE WHEN max(value) OVER (PARTITION BY run_id, feature) <> 0
+            THEN value / max(value) OVER (PARTITION BY run_id, feature) END AS normalized
+FROM l
+"""
+
+# Saved profile rows with display names or the id as text.
+NAME_SEGMENTS_SQL = """
+SELECT p.run_id, p.cluster, coalesce(n.segment_name, p.cluster::VARCHAR) AS segment_name,
+       round(p.count)::BIGINT AS count, p.perc_total
+FROM profile_runs p LEFT JOIN segment_names n ON n.cluster = p.cluster
+"""
+
 PROFILE_SCAN_COLUMNS = ["run_id", "run_at", "cluster", *PROFILE_COLUMNS, "count", "perc_total"]
 
 

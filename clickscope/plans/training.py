@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from clickscope.operators import balance, chunks, metrics, neighbors
 from clickscope.operators.features import BATCH_SCOPE, HISTORY_SCOPE, event_features, group_features
 from clickscope.operators.logistic import coefficient_table, fit_logistic, margin, prediction, probability
-from clickscope.operators.scaling import fit_scaler, running_scaler, sanitized, standardized
+from clickscope.operators import scaling
+from clickscope.operators.scaling import fit_scaler, sanitized, standardized
 from clickscope.operators.segments import assign_clusters, fit_kmeans, fit_pca, project
 from clickscope.plans.common import clean_at
+from clickscope.plans.ingest import EVENT_FEATURES_SQL
 from clickscope.plans.segments import SEGMENT_MODELS, centroid_table, enrich, stored_models
 from clickscope.schemas import CLUSTER_FEATURES, ENRICHED_COLUMNS, MODEL_FEATURES, PROFILE_COLUMNS
 from clickscope.session import job_dir, materialize
@@ -34,6 +36,33 @@ ZCOLS = [f"z_{f}" for f in CLUSTER_FEATURES]
 MZCOLS = [f"m_{f}" for f in MODEL_FEATURES]
 
 
+def _sanitized_sql(col: str) -> str:
+    return f"(CASE WHEN {col} IS NULL OR isnan({col}::DOUBLE) OR isinf({col}::DOUBLE) THEN 0.0 ELSE {col}::DOUBLE END)"
+
+
+# Mean and population deviation of each sanitised clustering feature over event rows.
+SCALER_FIT_SQL = "WITH f AS (" + EVENT_FEATURES_SQL + ")\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, avg({_sanitized_sql(c)}) AS mean, coalesce(stddev_pop({_sanitized_sql(c)}), 0) AS std, "
+    f"count(*) AS rows FROM f" for c in CLUSTER_FEATURES)
+
+# The same statistics over all rows of chunks up to each chunk.
+RUNNING_SCALER_SQL = "WITH f AS (" + EVENT_FEATURES_SQL + "),\nids AS (SELECT DISTINCT batch_id AS b FROM f)\n" + \
+    " UNION ALL ".join(
+        f"SELECT b AS batch_id, '{c}' AS feature, avg({_sanitized_sql(c)}) AS mean, "
+        f"coalesce(stddev_pop({_sanitized_sql(c)}), 0) AS std, count(*) AS rows "
+        f"FROM ids JOIN f ON f.batch_id <= ids.b GROUP BY b" for c in CLUSTER_FEATURES)
+
+# Balanced weights over the rows of the training chunks.
+CLASS_WEIGHTS_SQL = "WITH f AS (" + EVENT_FEATURES_SQL + r"""),
+per AS (SELECT batch_id, row_number() OVER (ORDER BY batch_id) - 1 AS k, count(*) OVER () AS n
+        FROM (SELECT DISTINCT batch_id FROM f)),
+t AS (SELECT f.* FROM f JOIN per USING (batch_id) WHERE per.k < floor(0.8 * per.n)),
+c AS (SELECT lab, (SELECT count(*) FROM t WHERE is_purchase = lab) AS rows, (SELECT count(*) FROM t) AS n
+      FROM (VALUES (0), (1)) v(lab))
+SELECT lab::INTEGER AS is_purchase, rows, CASE WHEN rows > 0 THEN n / (2.0 * rows) END AS weight FROM c
+"""
+
+
 # ---------------------------------------------------------------- segment points
 
 def segment_points(clean: DataFrame, scope: tuple = BATCH_SCOPE) -> DataFrame:
@@ -86,10 +115,10 @@ def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
                                  "feature string, mean double, std double, rows bigint")
 
 
-def running_scaler_job(spark: SparkSession, folder: str) -> DataFrame:
+def running_scaler(spark: SparkSession, folder: str) -> DataFrame:
     """Per chunk, mean / population deviation / rows over all rows of chunks up to it."""
     points = segment_points(clean_at(spark, folder))
-    return running_scaler(points, CLUSTER_FEATURES, "batch_id", weight="rows")
+    return scaling.running_scaler(points, CLUSTER_FEATURES, "batch_id", weight="rows")
 
 
 def kmeans_fit(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:

@@ -62,11 +62,14 @@ def spread(df: DataFrame) -> DataFrame:
     An export written as one file with one row group scans as a single
     task, which would then parse every line alone. The partition count is
     known at planning time; a large input already has more splits than
-    slots and is returned untouched, so no shuffle is added at scale.
+    slots and is returned untouched, so no shuffle is added at scale. Hash
+    partitioning on the line number avoids the sort that a deterministic
+    round-robin split needs.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        key = [c for c in ("line_no",) if c in df.columns]
+        return df.repartition(slots, *key) if key else df.repartition(slots)
     return df
 
 

@@ -16,12 +16,16 @@ from clickscope.operators import chunks, profiles
 from clickscope.operators.features import clean_events, event_features
 from clickscope.operators.prefix import running_totals
 from clickscope.plans.purchase import score
-from clickscope.plans.segments import enrich
+from clickscope.plans.segments import SEGMENT_ENRICHMENT_SQL, enrich
 from clickscope.schemas import FEATURE_COLUMNS, PROFILE_COLUMNS, SCORED_COLUMNS
 from clickscope.session import job_dir
 from clickscope.sources.tables import params_at, table_path
 from clickscope.streaming.runner import overwrite_chunks, read_table, run_chunk_stream
 
+# Stored segment and PCA coordinates of every clean line.
+STREAMING_CLUSTER_ASSIGNMENT_SQL = "WITH e AS (" + SEGMENT_ENRICHMENT_SQL + ")\n" + \
+    "SELECT line_no, batch_id, user_id, cluster, pca1, pca2, pca3 FROM e"
+
 FEATURES_SCHEMA = ("line_no bigint, batch_id bigint, event_time timestamp, event_type string, product_id bigint, "
                    "category_id bigint, category_code string, brand string, price double, user_id bigint, "
                    "user_session string, user_event_count bigint, hour_bucket int, is_purchase int, "
