@@ -10,7 +10,7 @@ from clickscope.operators.features import clean_events as clean_rows
 from clickscope.plans.common import clean_at, features_at
 from clickscope.schemas import FEATURE_COLUMNS
 from clickscope.session import job_dir
-from clickscope.sources.tables import events_at
+from clickscope.sources.tables import events_at, read_chunked
 
 # Clean rows of the export in DuckDB: strict time text, month 11 of any year,
 # 50,000-line chunks, 'unknown' for missing labels.
@@ -215,7 +215,7 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+    return read_chunked(spark, path, FEATURE_COLUMNS)
 
 
 def run_feature_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
@@ -232,5 +232,5 @@ def event_feature_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("batch_id", "rows", "total_rows")
+    return read_chunked(spark, path, ["batch_id", "rows", "total_rows"])
 

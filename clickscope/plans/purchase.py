@@ -14,7 +14,7 @@ from clickscope.plans.common import clean_at, features_at
 from clickscope.schemas import MODEL_FEATURES, SCORED_COLUMNS
 from clickscope.session import job_dir
 from clickscope.sources.params import Logit, load_logit, load_scaler
-from clickscope.sources.tables import params_at
+from clickscope.sources.tables import params_at, read_chunked
 
 MZCOLS = [f"m_{f}" for f in MODEL_FEATURES]
 
@@ -88,7 +88,7 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "score_with_saved_model", folder)
     (scored_at(spark, folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(out))
-    return spark.read.parquet(out).select(*SCORED_COLUMNS)
+    return read_chunked(spark, out, SCORED_COLUMNS)
 
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:

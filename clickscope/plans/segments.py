@@ -22,7 +22,7 @@ from clickscope.schemas import (
 )
 from clickscope.session import job_dir
 from clickscope.sources.params import ParamSet, load_centroids, load_projection, load_scaler
-from clickscope.sources.tables import params_at, segment_names_at
+from clickscope.sources.tables import params_at, read_chunked, segment_names_at
 
 ZCOLS = [f"z_{f}" for f in CLUSTER_FEATURES]
 K_SEGMENTS = 5
@@ -191,7 +191,7 @@ def write_enriched(spark: SparkSession, features_path: str, params: DataFrame, o
     (enrich(stored, params).sortWithinPartitions("batch_id", "line_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(out_path))
-    return spark.read.parquet(out_path).select(*ENRICHED_COLUMNS)
+    return read_chunked(spark, out_path, ENRICHED_COLUMNS)
 
 
 def segment_enrichment(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,6 +73,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_chunked(spark: SparkSession, path: str, columns: list) -> DataFrame:
+    """Read a table stored with one folder per chunk; the chunk id comes back as BIGINT
+    (folder names alone would be inferred as INT)."""
+    df = spark.read.parquet(path)
+    return df.withColumn("batch_id", F.col("batch_id").cast("long")).select(*columns)
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Raw shop event export (one row per exported line)."""
     return conform(spread(spark.read.parquet(path)), RAW_EVENTS)

@@ -19,7 +19,7 @@ from clickscope.plans.purchase import score
 from clickscope.plans.segments import SEGMENT_ENRICHMENT_SQL, enrich
 from clickscope.schemas import FEATURE_COLUMNS, PROFILE_COLUMNS, SCORED_COLUMNS
 from clickscope.session import job_dir
-from clickscope.sources.tables import params_at, table_path
+from clickscope.sources.tables import params_at, read_chunked, table_path
 from clickscope.streaming.runner import overwrite_chunks, read_table, run_chunk_stream
 
 # Stored segment and PCA coordinates of every clean line.
@@ -103,7 +103,7 @@ def profile_totals_stream(spark: SparkSession, source: str, params: DataFrame, o
     def handle(raw: DataFrame, epoch_id: int) -> None:
         enriched = enrich(event_features(clean_events(raw)), models)
         overwrite_chunks(profiles.cluster_sums(enriched), f"{out_dir}/sums")
-        state = spark.read.parquet(f"{out_dir}/sums").select(*SUM_COLUMNS)
+        state = read_chunked(spark, f"{out_dir}/sums", SUM_COLUMNS)
         profiles.profile_from_sums(state).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/profile")
 
     run_chunk_stream(spark, source, f"{out_dir}/checkpoint", handle)
