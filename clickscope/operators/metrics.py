@@ -165,8 +165,13 @@ def roc_auc(scored: DataFrame, by: tuple = ()) -> DataFrame:
 
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Attach a single-row aggregate to every row of ``left`` through a constant key."""
-    return left.withColumn("_k", F.lit(0)).join(right.withColumn("_k", F.lit(0)), "_k", "left").drop("_k")
+    """Attach a single-row aggregate to every row of ``left`` through a constant key.
+
+    ``right`` is a global aggregate, one row by construction, so it is
+    broadcast; a shuffle join on a constant key would send every row of
+    ``left`` to one task.
+    """
+    return left.withColumn("_k", F.lit(0)).join(F.broadcast(right.withColumn("_k", F.lit(0))), "_k", "left").drop("_k")
 
 
 def _join_groups(left: DataFrame, right: DataFrame, by: tuple) -> DataFrame:

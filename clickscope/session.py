@@ -58,6 +58,11 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Layout version of the folders jobs keep state in; raised whenever a job changes
+# what it stores, so state written by an older layout is never resumed.
+STATE_LAYOUT = "s2"
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable output folder of one job over one input folder.
 
@@ -66,7 +71,7 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     checkpoint.
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/{job}/{tag}"
+    return f"{work_dir(spark)}/clickscope-{STATE_LAYOUT}/{job}/{tag}"
 
 
 def materialize(df):

@@ -19,7 +19,7 @@ from clickscope.plans.purchase import score
 from clickscope.plans.segments import SEGMENT_ENRICHMENT_SQL, enrich
 from clickscope.schemas import FEATURE_COLUMNS, PROFILE_COLUMNS, SCORED_COLUMNS
 from clickscope.session import job_dir
-from clickscope.sources.tables import params_at, read_chunked, table_path
+from clickscope.sources.tables import params_at, table_path
 from clickscope.streaming.runner import overwrite_chunks, read_table, run_chunk_stream
 
 # Stored segment and PCA coordinates of every clean line.
@@ -34,7 +34,6 @@ FEATURES_SCHEMA = ("line_no bigint, batch_id bigint, event_time timestamp, event
                    "purchase_ratio double")
 QUALITY_COLUMNS = ["batch_id", "rows", "repeated", "bad_time", "off_month", "kept", "null_user", "null_type",
                    "odd_type", "bad_price"]
-SUM_COLUMNS = ["batch_id", "cluster", "rows", *[f"sum_{c}" for c in PROFILE_COLUMNS]]
 
 
 # ---------------------------------------------------------------- ingest
@@ -97,13 +96,41 @@ def purchase_scoring_stream(spark: SparkSession, source: str, params: DataFrame,
 
 
 def profile_totals_stream(spark: SparkSession, source: str, params: DataFrame, out_dir: str) -> DataFrame:
-    """Keep per-chunk, per-segment sums as state and rewrite the profile after every micro-batch."""
+    """Running per-segment sums and counts over the stream; the profile is rewritten after every micro-batch.
+
+    The state is one small table per micro-batch (k rows: the totals after
+    it), stored under ``totals/epoch=<id>``. Micro-batch e reads the totals of
+    the newest earlier epoch, adds its own sums and writes epoch e, so a
+    replayed micro-batch recomputes the same totals instead of adding twice,
+    and each step costs O(k), not O(chunks so far).
+    """
     models = stored_models_from(params)
+    totals_path = f"{out_dir}/totals"
+    sum_cols = ["rows", *[f"sum_{c}" for c in PROFILE_COLUMNS]]
+
+    def previous(epoch_id: int) -> DataFrame:
+        empty = spark.createDataFrame([], "cluster int, " + ", ".join(
+            f"{c} {'bigint' if c == 'rows' else 'double'}" for c in sum_cols))
+        try:
+            saved = spark.read.parquet(totals_path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return empty
+            raise
+        before = saved.where(F.col("epoch") < epoch_id)
+        last = before.agg(F.max("epoch")).first()[0]
+        if last is None:
+            return empty
+        return before.where(F.col("epoch") == last).select("cluster", *sum_cols)
 
     def handle(raw: DataFrame, epoch_id: int) -> None:
         enriched = enrich(event_features(clean_events(raw)), models)
-        overwrite_chunks(profiles.cluster_sums(enriched), f"{out_dir}/sums")
-        state = read_chunked(spark, f"{out_dir}/sums", SUM_COLUMNS)
+        new = profiles.cluster_sums(enriched, ("cluster",)).select("cluster", *sum_cols)
+        merged = previous(epoch_id).unionByName(new).groupBy("cluster").agg(
+            *[F.sum(c).alias(c) for c in sum_cols])
+        (merged.withColumn("epoch", F.lit(epoch_id).cast("long")).coalesce(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(totals_path))
+        state = spark.read.parquet(totals_path).where(F.col("epoch") == epoch_id).select("cluster", *sum_cols)
         profiles.profile_from_sums(state).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/profile")
 
     run_chunk_stream(spark, source, f"{out_dir}/checkpoint", handle)
