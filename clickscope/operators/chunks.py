@@ -47,18 +47,19 @@ def quality_summary(raw: DataFrame, month: int = TARGET_MONTH, chunk_size: int =
         (typ.isNotNull() & ~typ.isin(*KNOWN_TYPES)).alias("_ot"),
         bad_price.alias("_bp"),
     )
-    per_chunk = flagged.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("line_no").alias("_lines"),
-        _count_if(F.col("_bt")).alias("bad_time"),
-        _count_if(F.col("_om")).alias("off_month"),
-        _count_if(F.col("_nu")).alias("null_user"),
-        _count_if(F.col("_nt")).alias("null_type"),
-        _count_if(F.col("_ot")).alias("odd_type"),
-        _count_if(F.col("_bp")).alias("bad_price"),
+    flags = ["_bt", "_om", "_nu", "_nt", "_ot", "_bp"]
+    # Two partial aggregations: per line (copies of a line collapse to one row
+    # with their count), then per chunk; no distinct-count row expansion.
+    per_line = flagged.groupBy("batch_id", "line_no").agg(
+        F.count(F.lit(1)).alias("_copies"), *[_count_if(F.col(f)).alias(f) for f in flags])
+    per_chunk = per_line.groupBy("batch_id").agg(
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("_lines"),
+        *[F.sum(f).cast("long").alias(name) for f, name in zip(
+            flags, ["bad_time", "off_month", "null_user", "null_type", "odd_type", "bad_price"])],
     )
     return per_chunk.select(
-        "batch_id", "rows", (F.col("rows") - F.col("_lines")).alias("repeated"),
+        "batch_id", F.col("rows").cast("long").alias("rows"), (F.col("rows") - F.col("_lines")).alias("repeated"),
         "bad_time", "off_month",
         (F.col("rows") - F.col("bad_time") - F.col("off_month")).alias("kept"),
         "null_user", "null_type", "odd_type", "bad_price",
@@ -79,6 +80,19 @@ def ingest_ledger(raw: DataFrame, month: int = TARGET_MONTH, chunk_size: int = C
         "batch_id", "rows", F.col("cum_rows").alias("total_rows"))
 
 
+def ledger_from_counts(raw: DataFrame, kept: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Ledger from per-chunk kept counts (``batch_id``, ``rows``) and the export's chunk ids.
+
+    Only the line numbers of the export are read, so no time text is parsed
+    again; chunks with no kept rows get 0.
+    """
+    ids = with_batches(raw.select("line_no"), chunk_size).select("batch_id").distinct()
+    per_chunk = ids.join(kept, "batch_id", "left").select(
+        "batch_id", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+    return running_totals(per_chunk, "batch_id", ["rows"], width=CHUNKS_PER_BUCKET).select(
+        "batch_id", "rows", F.col("cum_rows").alias("total_rows"))
+
+
 def last_chunk(rows: DataFrame) -> DataFrame:
     """Rows of the largest chunk id present; the evaluation slice.
 

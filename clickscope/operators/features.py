@@ -124,6 +124,16 @@ def group_features(clean: DataFrame, scope: tuple = BATCH_SCOPE, with_counts: bo
     row-weighted statistics run on groups instead of events.
     """
     keyed = clean.where(F.col("user_id").isNotNull())
+    if "batch_id" in scope:
+        # A chunk-scoped group holds at most one chunk's rows, so its distinct
+        # values fit a set; this avoids the row expansion of distinct aggregation.
+        brands = F.size(F.collect_set("brand"))
+        cats = F.size(F.collect_set("category_code"))
+    else:
+        # Whole-history groups are unbounded (one account can hold a large share of
+        # all rows): exact distinct counts shuffle (group, value) pairs instead.
+        brands = F.count_distinct("brand")
+        cats = F.count_distinct("category_code")
     agg = keyed.groupBy(*scope).agg(
         F.count("event_type").alias("_typed"),
         F.count(F.lit(1)).alias("_n"),
@@ -132,8 +142,8 @@ def group_features(clean: DataFrame, scope: tuple = BATCH_SCOPE, with_counts: bo
         F.max("event_time").alias("_last"),
         F.min("event_time").alias("_first"),
         F.avg(nan_to_null(F.col("price"))).alias("_price"),
-        F.count_distinct("brand").alias("_brands"),
-        F.count_distinct("category_code").alias("_cats"),
+        brands.alias("_brands"),
+        cats.alias("_cats"),
     )
     span = _hours_between(F.col("_last"), F.col("_first"))
     feats = _finish(F.col("_typed"), F.col("_n"), F.col("_carts"), F.col("_buys"), span,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickscope.operators import chunks
 from clickscope.operators.features import BATCH_SCOPE, HISTORY_SCOPE, event_features, group_features
@@ -222,8 +223,10 @@ def run_feature_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFr
     """Export -> cleaned per-event feature table at ``out_dir/features`` and ledger at ``out_dir/ledger``."""
     raw = events_at(spark, source)
     write_features(event_features(chunk_clustered(clean_rows(raw))), f"{out_dir}/features")
-    write_ledger(chunks.ingest_ledger(raw), f"{out_dir}/ledger")
-    return read_features(spark, f"{out_dir}/features")
+    stored = read_features(spark, f"{out_dir}/features")
+    kept = stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    write_ledger(chunks.ledger_from_counts(raw, kept), f"{out_dir}/ledger")
+    return stored
 
 
 def event_feature_ingest(spark: SparkSession, folder: str) -> DataFrame:
