@@ -93,21 +93,45 @@ def ledger_from_counts(raw: DataFrame, kept: DataFrame, chunk_size: int = CHUNK_
         "batch_id", "rows", F.col("cum_rows").alias("total_rows"))
 
 
-def last_chunk(rows: DataFrame) -> DataFrame:
+def chunk_between(rows: DataFrame, lo: int | None, hi: int | None, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """Rows of chunks lo <= batch_id < hi (either bound optional).
+
+    A chunk is a range of line numbers, so the same condition is also stated
+    on ``line_no``; with literal bounds Parquet skips row groups outside it.
+    """
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("batch_id") >= lo)
+        if "line_no" in rows.columns:
+            cond = cond & (F.col("line_no") >= F.lit(int(lo) * chunk_size))
+    if hi is not None:
+        cond = cond & (F.col("batch_id") < hi)
+        if "line_no" in rows.columns:
+            cond = cond & (F.col("line_no") < F.lit(int(hi) * chunk_size))
+    return rows.where(cond)
+
+
+def last_chunk(rows: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Rows of the largest chunk id present; the evaluation slice.
 
     Features are chunk-local, so applying this to clean rows before the
     feature step gives the same feature rows and computes one chunk only.
+    The chunk id is one number fetched first, which turns the selection
+    into a pushed-down line-number range.
     """
-    top = rows.select(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == top)
+    top = rows.agg(F.max("batch_id")).first()[0]
+    if top is None:
+        return rows.where(F.lit(False))
+    return chunk_between(rows, top, top + 1, chunk_size)
 
 
 def first_chunks(features: DataFrame, raw: DataFrame, n: int = 10, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Feature rows of the ``n`` smallest chunk ids of the export (before cleaning)."""
     ids = with_batches(raw.select("line_no"), chunk_size).select("batch_id").distinct()
-    nth = ids.orderBy("batch_id").limit(n).select(F.max("batch_id")).scalar()
-    return features.where(F.col("batch_id") <= nth)
+    nth = ids.orderBy("batch_id").limit(n).agg(F.max("batch_id")).first()[0]
+    if nth is None:
+        return features.where(F.lit(False))
+    return chunk_between(features, None, nth + 1, chunk_size)
 
 
 def chunk_table(rows: DataFrame) -> DataFrame:
@@ -139,19 +163,20 @@ def chunk_split(rows: DataFrame, train: float = 0.8) -> DataFrame:
     )
 
 
-def test_cutoff(split: DataFrame) -> Column:
+def test_cutoff(split: DataFrame) -> int | None:
     """Smallest chunk id labelled 'test'; train chunks are exactly those below it."""
-    return split.where(F.col("split") == "test").select(F.min("batch_id")).scalar()
+    return split.where(F.col("split") == "test").agg(F.min("batch_id")).first()[0]
 
 
-def train_rows(features: DataFrame, split: DataFrame) -> DataFrame:
-    cut = test_cutoff(split)
-    return features.where(cut.isNull() | (F.col("batch_id") < cut))
+def train_rows(rows: DataFrame, split: DataFrame) -> DataFrame:
+    """Rows of the training head (all rows when no chunk is labelled 'test')."""
+    return chunk_between(rows, None, test_cutoff(split))
 
 
-def test_rows(features: DataFrame, split: DataFrame) -> DataFrame:
+def test_rows(rows: DataFrame, split: DataFrame) -> DataFrame:
+    """Rows of the held-out tail."""
     cut = test_cutoff(split)
-    return features.where(F.col("batch_id") >= cut)
+    return rows.where(F.lit(False)) if cut is None else chunk_between(rows, cut, None)
 
 
 def class_counts(features: DataFrame) -> DataFrame:
