@@ -76,3 +76,24 @@ def test_quality_stream_matches_batch(spark, data_dir):
     folder = f"{data_dir}/odd"
     assert_same_rows(jobs.streaming_quality_counts(spark, folder).toArrow(),
                      ingest.event_quality_summary(spark, folder).toArrow())
+
+
+def test_online_logistic_restart_equals_single_run(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.1"
+    staged = f"{scratch}/staged"
+    os.makedirs(staged)
+    parts = split_export(f"{folder}/shop_events.parquet", staged, pieces=2)
+    one, two = f"{scratch}/one", f"{scratch}/two"
+    os.makedirs(one)
+    os.makedirs(two)
+    for p in parts:
+        os.link(p, f"{one}/{os.path.basename(p)}")
+    params = params_at(spark, folder)
+    whole = {r.feature: r.coefficient for r in online.online_logistic_stream(spark, one, params, f"{scratch}/o1").collect()}
+    os.link(parts[0], f"{two}/{os.path.basename(parts[0])}")
+    online.online_logistic_stream(spark, two, params, f"{scratch}/o2")
+    os.link(parts[1], f"{two}/{os.path.basename(parts[1])}")
+    resumed = {r.feature: r.coefficient for r in online.online_logistic_stream(spark, two, params, f"{scratch}/o2").collect()}
+    assert whole.keys() == resumed.keys()
+    for k in whole:
+        assert whole[k] == pytest.approx(resumed[k], rel=1e-9, abs=1e-12)
