@@ -16,6 +16,7 @@ from clickscope.functions.cleaning import parse_event_time, text_month
 from clickscope.operators.features import with_batches
 from clickscope.operators.prefix import running_totals
 from clickscope.schemas import CHUNK_SIZE, TARGET_MONTH
+from clickscope.sources.tables import spread
 
 # Event types a clean export uses; anything else is flagged as odd.
 KNOWN_TYPES = ["view", "cart", "remove_from_cart", "purchase"]
@@ -40,7 +41,7 @@ def quality_summary(raw: DataFrame, month: int = TARGET_MONTH, chunk_size: int =
     price = F.col("price")
     bad_price = price.isNull() | F.isnan(price) | price.isin(float("inf"), float("-inf"))
     typ = F.col("event_type")
-    flagged = with_batches(raw, chunk_size).select(
+    flagged = spread(with_batches(raw, chunk_size), ("batch_id", "line_no")).select(
         "batch_id", "line_no",
         bad_time.alias("_bt"), off_month.alias("_om"),
         F.col("user_id").isNull().alias("_nu"), typ.isNull().alias("_nt"),
@@ -74,7 +75,7 @@ def ingest_ledger(raw: DataFrame, month: int = TARGET_MONTH, chunk_size: int = C
     """
     t = parse_event_time(F.col("event_time"))
     keep = t.isNotNull() & (text_month(F.col("event_time")) == month)
-    per_chunk = (with_batches(raw, chunk_size).groupBy("batch_id")
+    per_chunk = (spread(with_batches(raw, chunk_size), ("line_no",)).groupBy("batch_id")
                  .agg(_count_if(keep).alias("rows")))
     return running_totals(per_chunk, "batch_id", ["rows"], width=CHUNKS_PER_BUCKET).select(
         "batch_id", "rows", F.col("cum_rows").alias("total_rows"))

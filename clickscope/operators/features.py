@@ -26,6 +26,7 @@ from clickscope.functions.cleaning import (
     chunk_of, fill_placeholder, hour_bucket, is_purchase, nan_to_null, parse_event_time, text_month,
 )
 from clickscope.schemas import CHUNK_SIZE, CLEAN_COLUMNS, FEATURE_COLUMNS, PLACEHOLDER, TARGET_MONTH
+from clickscope.sources.tables import spread
 
 BATCH_SCOPE = ("batch_id", "user_id")
 HISTORY_SCOPE = ("user_id",)
@@ -52,8 +53,7 @@ def clean_events(raw: DataFrame, month: int = TARGET_MONTH, chunk_size: int = CH
     # The parsed time sits behind a one-element explode: the filter on it then
     # cannot be pushed below (and duplicated into) the scan-side filter, so each
     # line is parsed once, after any repartitioning of the scan.
-    parsed = (with_batches(raw, chunk_size)
-              .where(text_month(text) == month)
+    parsed = (spread(with_batches(raw, chunk_size).where(text_month(text) == month), BATCH_SCOPE)
               .select("*", F.explode(F.array(parse_event_time(text))).alias("_t"))
               .where(F.col("_t").isNotNull()))
     extras = [c for c in raw.columns if c not in CLEAN_COLUMNS]

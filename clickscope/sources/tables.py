@@ -56,20 +56,19 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*declared, *extras)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: tuple = ("line_no",)) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has task slots.
 
     An export written as one file with one row group scans as a single
     task, which would then parse every line alone. The partition count is
     known at planning time; a large input already has more splits than
-    slots and is returned untouched, so no shuffle is added at scale. Hash
-    partitioning on the line number avoids the sort that a deterministic
-    round-robin split needs.
+    slots and is returned untouched, so no shuffle is added at scale. The
+    split hashes ``keys``: choosing the keys of the next aggregation or
+    window lets that step reuse the partitioning instead of shuffling again.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        key = [c for c in ("line_no",) if c in df.columns]
-        return df.repartition(slots, *key) if key else df.repartition(slots)
+        return df.repartition(max(slots, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
     return df
 
 
@@ -82,7 +81,7 @@ def read_chunked(spark: SparkSession, path: str, columns: list) -> DataFrame:
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Raw shop event export (one row per exported line)."""
-    return conform(spread(spark.read.parquet(path)), RAW_EVENTS)
+    return conform(spark.read.parquet(path), RAW_EVENTS)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
