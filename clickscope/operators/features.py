@@ -116,14 +116,17 @@ def event_features(clean: DataFrame, scope: tuple = BATCH_SCOPE) -> DataFrame:
     return out.select(*FEATURE_COLUMNS, *extras)
 
 
-def group_features(clean: DataFrame, scope: tuple = BATCH_SCOPE, with_counts: bool = False) -> DataFrame:
+def group_features(clean: DataFrame, scope: tuple = BATCH_SCOPE, with_counts: bool = False,
+                   keep_null_users: bool = False) -> DataFrame:
     """One row per scope group with a non-null user: the nine behaviour features.
 
     With ``with_counts`` the result also carries ``rows`` (events in the
     group) and ``purchases`` (rows typed exactly 'purchase'), which lets
-    row-weighted statistics run on groups instead of events.
+    row-weighted statistics run on groups instead of events. With
+    ``keep_null_users`` rows without a user form one more group per scope
+    (user_id null) in the same aggregation, with null features.
     """
-    keyed = clean.where(F.col("user_id").isNotNull())
+    keyed = clean if keep_null_users else clean.where(F.col("user_id").isNotNull())
     if "batch_id" in scope:
         # A chunk-scoped group holds at most one chunk's rows, so its distinct
         # values fit a set; this avoids the row expansion of distinct aggregation.
@@ -149,4 +152,5 @@ def group_features(clean: DataFrame, scope: tuple = BATCH_SCOPE, with_counts: bo
     feats = _finish(F.col("_typed"), F.col("_n"), F.col("_carts"), F.col("_buys"), span,
                     F.col("_price"), F.col("_brands"), F.col("_cats"))
     counts = [F.col("_n").alias("rows"), F.col("_buys").cast("long").alias("purchases")] if with_counts else []
-    return agg.select(*scope, *[c.alias(name) for name, c in feats], *counts)
+    has_user = F.col("user_id").isNotNull()
+    return agg.select(*scope, *[F.when(has_user, c).alias(name) for name, c in feats], *counts)

@@ -68,16 +68,11 @@ SELECT lab::INTEGER AS is_purchase, rows, CASE WHEN rows > 0 THEN n / (2.0 * row
 def segment_points(clean: DataFrame, scope: tuple = BATCH_SCOPE) -> DataFrame:
     """Weighted points: one row per scope group with its nine sanitised features,
     ``rows`` (events) and ``purchases``; rows without a user form zero-feature
-    points (one per chunk under chunk scope). Checkpointed: fits read it many times."""
-    groups = group_features(clean, scope, with_counts=True)
-    keep = [c for c in scope if c != "user_id"]
-    nulls = clean.where(F.col("user_id").isNull()).groupBy(*keep).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("event_type") == "purchase", 1).otherwise(0)).cast("long").alias("purchases"))
-    zero = nulls.select(*keep, F.lit(None).cast("long").alias("user_id"),
-                        *[F.lit(0.0).alias(f) for f in CLUSTER_FEATURES], "rows", "purchases")
-    pts = groups.select(*keep, "user_id", *[F.col(f).cast("double") for f in CLUSTER_FEATURES],
-                        "rows", "purchases").unionByName(zero)
+    points (one per chunk under chunk scope), in the same single aggregation.
+    Checkpointed: fits read it many times."""
+    groups = group_features(clean, scope, with_counts=True, keep_null_users=True)
+    pts = groups.select(*[c for c in scope if c != "user_id"], "user_id",
+                        *[F.col(f).cast("double") for f in CLUSTER_FEATURES], "rows", "purchases")
     return materialize(sanitized(pts, CLUSTER_FEATURES))
 
 

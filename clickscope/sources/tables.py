@@ -68,7 +68,7 @@ def spread(df: DataFrame, keys: tuple = ("line_no",)) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(max(slots, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+        return df.repartition(slots, *keys)
     return df
 
 
