@@ -94,9 +94,8 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Stored classifier on the held-out tail of chunks, pooled: metric rows."""
     clean = clean_at(spark, folder)
-    split = chunks.chunk_split(clean)
     params = stored_models(spark, folder)
-    test = score(enrich(event_features(chunks.test_rows(clean, split)), params), params)
+    test = score(enrich(event_features(chunks.test_rows(clean, chunks.chunk_split(clean))), params), params)
     return metrics.metric_rows(test)
 
 

@@ -174,10 +174,11 @@ def split_rows(spark: SparkSession, folder: str, train: float = 0.8):
     for its own chunks.
     """
     clean = clean_at(spark, folder)
-    split = chunks.chunk_split(clean, train)
+    cut = chunks.test_cutoff(chunks.chunk_split(clean, train))
     params = stored_models(spark, folder, SEGMENT_MODELS)
-    train_rows = enrich(event_features(chunks.train_rows(clean, split)), params)
-    test_rows = enrich(event_features(chunks.test_rows(clean, split)), params)
+    train_rows = enrich(event_features(chunks.chunk_between(clean, None, cut)), params)
+    test_part = clean.where(F.lit(False)) if cut is None else chunks.chunk_between(clean, cut, None)
+    test_rows = enrich(event_features(test_part), params)
     return train_rows, test_rows
 
 
