@@ -1,4 +1,4 @@
-"""Evaluation metrics against hand-computed values and a brute-force reference."""
+"""Evaluation metrics against hand-computed values and brute-force computations."""
 
 import numpy as np
 import pytest
