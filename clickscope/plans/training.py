@@ -29,7 +29,7 @@ from clickscope.plans.ingest import EVENT_FEATURES_SQL
 from clickscope.plans.segments import SEGMENT_MODELS, centroid_table, enrich, stored_models
 from clickscope.schemas import CLUSTER_FEATURES, ENRICHED_COLUMNS, MODEL_FEATURES, PROFILE_COLUMNS
 from clickscope.session import job_dir, materialize
-from clickscope.sources.params import Logit, next_version, param_rows, save_params
+from clickscope.sources.params import Logit, next_versions, param_rows, save_params
 from clickscope.sources.tables import params_at
 
 ZCOLS = [f"z_{f}" for f in CLUSTER_FEATURES]
@@ -146,10 +146,11 @@ def segment_users(spark: SparkSession, folder: str, k: int = 5, seed: int = 42)
     points = segment_points(clean)
     scaler, z, cents, counts = _fit_segments(points, k, seed)
     proj, _, _ = fit_pca(z, ZCOLS, CLUSTER_FEATURES, 3, weight="rows")
-    params = params_at(spark, folder)
+    fitted = {"segment_scaler": scaler, "segment_kmeans": cents, "segment_pca": proj}
+    versions = next_versions(params_at(spark, folder), list(fitted))
     saved = []
-    for model, fitted in (("segment_scaler", scaler), ("segment_kmeans", cents), ("segment_pca", proj)):
-        saved += param_rows(model, next_version(params, model), fitted)
+    for model, model_fit in fitted.items():
+        saved += param_rows(model, versions[model], model_fit)
     save_params(spark, saved, f"{out}/params")
     rows = standardized(event_features(clean), scaler, CLUSTER_FEATURES)
     enriched = project(assign_clusters(rows, cents, ZCOLS), proj, ZCOLS).select(*ENRICHED_COLUMNS)
@@ -209,9 +210,9 @@ def evaluate(test: DataFrame, scaler, logit: Logit | None) -> DataFrame:
 def _save_classifier(spark: SparkSession, folder: str, job: str, scaler, logit: Logit | None) -> None:
     if logit is None:
         return
-    params = params_at(spark, folder)
-    rows = param_rows("purchase_scaler", next_version(params, "purchase_scaler"), scaler) + \
-        param_rows("purchase_logit", next_version(params, "purchase_logit"), logit)
+    versions = next_versions(params_at(spark, folder), ["purchase_scaler", "purchase_logit"])
+    rows = param_rows("purchase_scaler", versions["purchase_scaler"], scaler) + \
+        param_rows("purchase_logit", versions["purchase_logit"], logit)
     save_params(spark, rows, f"{job_dir(spark, job, folder)}/params")
 
 

@@ -196,5 +196,11 @@ def read_saved_params(spark: SparkSession, path: str) -> DataFrame:
 
 
 def next_version(params: DataFrame, model: str) -> int:
-    top = params.where(F.col("model") == model).agg(F.max("version")).first()[0]
-    return 1 if top is None else int(top) + 1
+    return next_versions(params, [model])[model]
+
+
+def next_versions(params: DataFrame, models: list) -> dict:
+    """The version number each named model's next save gets, from one query."""
+    top = {r.model: r.v for r in params.where(F.col("model").isin(*models))
+           .groupBy("model").agg(F.max("version").alias("v")).collect()}
+    return {m: 1 if top.get(m) is None else int(top[m]) + 1 for m in models}
