@@ -65,7 +65,7 @@ def build(points: np.ndarray, rows: np.ndarray | None = None, centre: int | None
         closer = gap < nearest
         owner[closer], nearest = len(centres), np.minimum(gap, nearest)
         centres.append(int(rows[far]))
-        if len(centres) * LEAF > 4 * len(rows):
+        if len(centres) ** 2 > 4 * len(rows):
             return node  # points this far from each other gain nothing from more levels
     node.children = [build(points, rows[owner == i], c, reach) for i, c in enumerate(centres)]
     return node

@@ -124,22 +124,24 @@ class ToxicityModel:
         logits = pooled @ w["out"] + w["out_bias"][0]
         return (logits, (trace, back_trace, states, focus, pooled)) if keep else logits
 
-    def document_logits(self, texts: pa.Array, most_windows: int = 4096) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """Worst window's logit of every text (-inf without a word), that window's place, and the words behind the windows."""
+    def document_logits(self, texts: pa.Array) -> np.ndarray:
+        """Logit of every text's worst window; -inf without a word."""
         words, which, edges = split_words(texts)
-        vectors = self.embed(words)
         windows, owner = window_index(which, edges, len(words))
-        logits = np.concatenate([self.window_logits(vectors, windows[:, k:k + most_windows])
-                                 for k in range(0, windows.shape[1], most_windows)] or [np.empty(0, np.float32)])
-        worst, place = np.full(len(texts), -np.inf), np.full(len(texts), -1)
-        order = np.lexsort((logits, owner))
-        last = np.flatnonzero(np.append(np.diff(owner[order]) > 0, True)) if len(order) else order
-        worst[owner[order[last]]], place[owner[order[last]]] = logits[order[last]], order[last]
-        return worst, place, (words, windows, owner)
+        logits = self.all_logits(self.embed(words), windows)
+        worst = np.full(len(texts), -np.inf)
+        np.maximum.at(worst, owner, logits)
+        return worst
+
+    def all_logits(self, vectors: np.ndarray, windows: np.ndarray, block: int = 4096) -> np.ndarray:
+        """Logits of any number of windows, ``block`` at a time."""
+        return np.concatenate([self.window_logits(vectors, windows[:, k:k + block]) for k in range(0, windows.shape[1], block)]
+                              or [np.empty(0, np.float32)])
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of toxicity of every text; 0 without a word."""
-        return 1 / (1 + np.exp(-np.clip(self.scale * self.document_logits(texts)[0] + self.shift, -50, 50)))
+        logits = self.document_logits(texts)
+        return np.where(logits > -np.inf, 1 / (1 + np.exp(-np.clip(self.scale * np.maximum(logits, -50) + self.shift, -50, 50))), 0.0)
 
 
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -165,50 +167,63 @@ def window_index(which: np.ndarray, edges: np.ndarray, nothing: int) -> tuple[np
     return np.where(at < edges[owner + 1], np.append(which, nothing)[np.minimum(at, len(which))], nothing), owner
 
 
-def _evidence(ids: np.ndarray, docs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """How clearly each table entry separates toxic from other documents: standard errors beyond 3.5, signed."""
-    seen = np.unique(ids * len(toxic) + docs)
-    entry, label = seen // len(toxic), toxic[seen % len(toxic)]
-    yes = np.bincount(entry[label], minlength=TABLE) / max(toxic.sum(), 1)
-    no = np.bincount(entry[~label], minlength=TABLE) / max((~toxic).sum(), 1)
-    spread = np.sqrt((yes + no) / 2 * (1 / max(toxic.sum(), 1) + 1 / max((~toxic).sum(), 1))) + 1e-9
-    z = (yes - no) / spread
-    return (np.sign(z) * np.maximum(np.abs(z) - 3.5, 0) / 3).astype(np.float32)
-
+def _evidence(words: list[str], which: np.ndarray, edges: np.ndarray, toxic: np.ndarray, half: np.ndarray, block: int = 200) -> np.ndarray:
+    """Log of how many times likelier each table entry is in toxic documents than in others; 0 within 3 standard errors.
 
-def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 192, rate: float = 0.01, seed: int = 1) -> ToxicityModel:
+    Returns tables (3, WIDTH, TABLE): as seen by the documents of half 0, which
+    learn from half 1 only, by those of half 1, and from all documents.
+    """
+    ids, (grams, valid, starts) = word_ids(words), letter_grams(words)
+    sizes = np.diff(np.append(starts, grams.shape[1]))
+    holds = np.zeros((2, 2, WIDTH, TABLE), dtype=np.int32)  # documents by half and label that have the entry
+    for first in range(0, len(toxic), block):
+        for h, label in ((h, label) for h in (0, 1) for label in (0, 1)):
+            docs = first + np.flatnonzero((half[first:first + block] == h) & (toxic[first:first + block] == label))
+            for d in docs:
+                own = np.unique(which[edges[d]:edges[d + 1]])
+                holds[h, label, 0, np.unique(ids[own])] += 1
+                places = np.repeat(starts[own] - (np.cumsum(sizes[own]) - sizes[own]), sizes[own]) + np.arange(sizes[own].sum())
+                for k, (g, v) in enumerate(zip(grams, valid), start=1):
+                    holds[h, label, k, np.unique(g[places[v[places]]])] += 1
+    tables = []
+    for halves in ([1], [0], [0, 1]):
+        no, yes = holds[halves].sum(0)
+        n_no, n_yes = (max(int((np.isin(half, halves) & (toxic == label)).sum()), 1) for label in (False, True))
+        no, yes = no / n_no, yes / n_yes
+        z = (yes - no) / (np.sqrt((yes + no) / 2 * (1 / n_yes + 1 / n_no)) + 1e-9)
+        ratio = np.log((yes + 0.5 / n_yes) / (no + 0.5 / n_no))
+        tables.append(np.where(np.abs(z) > 3, ratio / 2, 0).astype(np.float32))
+    return np.stack(tables)
+
+
+def train(texts: list[str], toxic: np.ndarray, share_toxic: float | None = None, steps: int = 300, batch: int = 192,
+          rate: float = 0.01, seed: int = 1) -> ToxicityModel:
     """Fit the network to labelled texts.
 
     Only whole documents are labelled. A toxic one teaches by the window
     that looks worst so far, the others by random windows and by their worst ones; both choices are
-    renewed as the network learns.
+    renewed as the network learns. Each document is read with the
+    evidence of other documents, so the network learns how far to trust it.
+    ``share_toxic`` is the share of toxic documents where the scores will be used.
     """
     rng = np.random.default_rng(seed)
     small = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
     w = {"inputs": small(WIDTH, 6 * STATE), "bias": np.zeros(6 * STATE, np.float32), "ahead": small(STATE, 3 * STATE),
          "back": small(STATE, 3 * STATE), "focus": small(2 * STATE), "out": small(2 * STATE), "out_bias": np.zeros(1, np.float32)}
     trained = list(w)
-    w |= {"words": np.zeros(TABLE, np.float32), "letters": np.zeros((len(GRAMS), TABLE), np.float32)}
-    model = ToxicityModel(w)
     toxic = np.asarray(toxic, dtype=bool)
-    if toxic.all() or not toxic.any():
-        w["out"][:], model.scale, model.shift = 0, 0.0, 50.0 if len(toxic) and toxic.all() else -50.0
-        return model
     column = pa.array(texts, pa.string())
     words, which, edges = split_words(column)
     windows, owner = window_index(which, edges, len(words))
-    ids, (grams, valid, starts) = word_ids(words), letter_grams(words)
-    doc = np.repeat(np.arange(len(texts)), np.diff(edges))
-    pairs = np.unique(which.astype(np.int64) * len(texts) + doc)
-    word_of, doc_of = pairs // len(texts), pairs % len(texts)
-    w["words"][:] = _evidence(ids[word_of], doc_of, toxic)
-    counts = np.diff(np.append(starts, grams.shape[1]))[word_of]
-    places = np.repeat(starts[word_of] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    doc_of_place = np.repeat(doc_of, counts)
-    for table, g, v in zip(w["letters"], grams, valid):
-        real = v[places]
-        table[:] = _evidence(g[places[real]], doc_of_place[real], toxic)
-    vectors = model.embed(words)
+    if len(set(toxic[owner].tolist())) < 2:
+        nothing = {"words": np.zeros(TABLE, np.float32), "letters": np.zeros((len(GRAMS), TABLE), np.float32)}
+        return ToxicityModel(w | nothing, 0.0, 50.0 if len(owner) and toxic[owner[0]] else -50.0)
+    half = rng.permutation(len(texts)) % 2
+    tables = _evidence(words, which, edges, toxic, half)
+    model = ToxicityModel(w | {"words": tables[2, 0], "letters": tables[2, 1:]})
+    w = model.weights
+    vectors = np.concatenate([ToxicityModel({"words": t[0], "letters": t[1:]}).embed(words) for t in tables[:2]])
+    windows = np.where(windows < len(words), windows + half[owner] * len(words), len(vectors))
 
     def worst(score: np.ndarray) -> np.ndarray:
         order = np.lexsort((score, owner))
@@ -218,11 +233,11 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 19
     moments = {k: (np.zeros_like(w[k]), np.zeros_like(w[k])) for k in trained}
     for step in range(1, steps + 1):
         if step in (steps // 3, 2 * steps // 3):
-            leading = worst(np.concatenate([model.window_logits(vectors, windows[:, k:k + 4096]) for k in range(0, windows.shape[1], 4096)]))
+            leading = worst(model.all_logits(vectors, windows))
         bad, good = leading[toxic[owner[leading]]], leading[~toxic[owner[leading]]]
         calm = rng.integers(0, windows.shape[1], batch)
         calm = calm[~toxic[owner[calm]]][:batch // 4]
-        chosen = np.concatenate([rng.choice(bad, batch // 2), rng.choice(good, batch // 4) if len(good) else calm, calm])
+        chosen = np.concatenate([rng.choice(bad, batch // 2), rng.choice(good, batch // 4), calm])
         target = toxic[owner[chosen]].astype(np.float32)
         logits, (trace, back_trace, states, focus, pooled) = model.window_logits(vectors, windows[:, chosen], keep=True)
         d = ((_sigmoid(logits) - target) / len(target)).astype(np.float32)
@@ -235,31 +250,34 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 19
         d_ahead, grad["ahead"] = _gru_gradient(d_states[:, :, :STATE], trace, w["ahead"])
         d_back, grad["back"] = _gru_gradient(d_states[::-1, :, STATE:], back_trace, w["back"])
         d_inputs = np.concatenate([d_ahead, d_back[::-1]], axis=2).reshape(-1, 6 * STATE)
-        read = windows[:, chosen].ravel() < len(words)
-        grad["inputs"] = vectors[windows[:, chosen].ravel()[read]].T @ d_inputs[read]
-        grad["bias"] = d_inputs[read].sum(0)
+        read = windows[:, chosen].ravel()
+        real = read < len(vectors)
+        grad["inputs"], grad["bias"] = vectors[read[real]].T @ d_inputs[real], d_inputs[real].sum(0)
         for k, g in grad.items():
             mean, square = moments[k]
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
             w[k] -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
-    _calibrate(model, column, toxic)
+    logits = np.full(len(texts), -np.inf)
+    np.maximum.at(logits, owner, model.all_logits(vectors, windows))
+    read = logits > -np.inf
+    model.scale, model.shift = _calibrate(logits[read], toxic[read], toxic.mean() if share_toxic is None else share_toxic)
     return model
 
 
-def _calibrate(model: ToxicityModel, texts: pa.Array, toxic: np.ndarray, steps: int = 100) -> None:
-    """Logistic line from the worst window's logit to the label, both classes weighing the same; Newton steps."""
-    x = np.clip(np.concatenate([model.document_logits(part)[0] for _, part in slices(texts)]), -50, 50)
-    weight = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
-    x, line = np.stack([x, np.ones(len(x))], axis=1), np.array([1.0, 0.0])
+def _calibrate(logits: np.ndarray, toxic: np.ndarray, share_toxic: float, steps: int = 100) -> tuple[float, float]:
+    """Scale and shift of the logistic line from the worst window's logit to the label; damped Newton steps."""
+    weight = np.where(toxic, share_toxic / toxic.sum(), (1 - share_toxic) / (~toxic).sum())
+    x, line = np.stack([np.clip(logits, -50, 50), np.ones(len(logits))], axis=1), np.array([0.0, 0.0])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ line, -50, 50)))
-        gradient = x.T @ (weight * (p - toxic)) + 1e-3 * (line - [1, 0])
-        line = line - np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), gradient)
-    model.scale, model.shift = float(max(line[0], 1e-3)), float(line[1])
+        gradient = x.T @ (weight * (p - toxic)) + 1e-3 * line
+        move = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), gradient)
+        line = line - move / max(1, np.abs(move).max())
+    return float(max(line[0], 0)), float(line[1])
 
 
-def fit(labelled: DataFrame, sample_rows: int = 2500) -> ToxicityModel:
+def fit(labelled: DataFrame, sample_rows: int = 2000) -> ToxicityModel:
     """Learn from ``labelled(doc_id, text, toxic)``, toxic being 0 or 1.
 
     At most about ``sample_rows`` rows reach the driver, half of either label where
@@ -272,7 +290,7 @@ def fit(labelled: DataFrame, sample_rows: int = 2500) -> ToxicityModel:
         share = F.when(F.col("toxic") == label, min(1.0, sample_rows / 2 / n)).otherwise(share)
     drawn = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30))
     rows = drawn.select("text", "toxic", F.xxhash64("text").alias("row")).toArrow().sort_by([("row", "ascending")])
-    return train(rows["text"].to_pylist(), rows["toxic"].to_numpy() == 1)
+    return train(rows["text"].to_pylist(), rows["toxic"].to_numpy() == 1, sizes.get(1, 0) / max(sum(sizes.values()), 1))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
