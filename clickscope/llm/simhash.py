@@ -14,8 +14,10 @@ chooses the thresholds (and m) with the fewest expected candidates.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 from math import comb
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -195,6 +197,21 @@ def _keys(codes: DataFrame, parts: list, probe: bool) -> DataFrame:
         "code", "node", "key.part", "key.value")
 
 
+def _cuts(parts: list, distance: int):
+    """For each part, masks that cut the bits outside it into ``distance`` + 1 pieces."""
+    return F.array(*(F.array(*(F.lit(_mask(rest[k::distance + 1])) for k in range(distance + 1)))
+                     for rest in ([b for b in range(BITS) if b not in bits] for bits, _ in parts)))
+
+
+def _first_meeting(parts: list, distance: int, cut: bool):
+    """Whether a joined pair of codes a and b meets under its current key for the first time, so that each pair comes once."""
+    differ, part = F.col("a.code").bitwiseXOR(F.col("b.code")), F.col("a.part")
+    checks = [(part <= i) | (F.bit_count(differ.bitwiseAND(F.lit(_mask(bits)))) > t) for i, (bits, t) in enumerate(parts[:-1])]
+    if cut:
+        checks += [(F.col("a.cut") <= k) | (differ.bitwiseAND(_cuts(parts, distance)[part][k]) != 0) for k in range(distance)]
+    return reduce(and_, checks, F.lit(True))
+
+
 def _refine(keys: DataFrame, hot: DataFrame, parts: list, distance: int) -> DataFrame:
     """Add a second key to the rows of crowded buckets.
 
@@ -202,9 +219,7 @@ def _refine(keys: DataFrame, hot: DataFrame, parts: list, distance: int) -> Data
     the bits outside the bucket's part, so a crowded bucket falls into
     smaller ones without losing a pair. Other rows get one constant key.
     """
-    cuts = F.array(*(F.array(*(F.lit(_mask(rest[k::distance + 1])) for k in range(distance + 1)))
-                     for rest in ([b for b in range(BITS) if b not in bits] for bits, _ in parts)))
-    fine = F.transform(cuts[F.col("part")], lambda m, k: F.struct(k.alias("cut"), F.col("code").bitwiseAND(m).alias("rest")))
+    fine = F.transform(_cuts(parts, distance)[F.col("part")], lambda m, k: F.struct(k.alias("cut"), F.col("code").bitwiseAND(m).alias("rest")))
     plain = F.array(F.struct(F.lit(-1).alias("cut"), F.lit(0).cast("long").alias("rest")))
     return (keys.join(hot, ["part", "value"], "left")
             .select("code", "node", "part", "value", F.explode(F.when(F.col("hot"), fine).otherwise(plain)).alias("sub"))
@@ -216,8 +231,7 @@ def near_pairs(codes: DataFrame, distance: int = 3, crowded: int = 2000) -> Data
 
     ``codes(code, node)`` has distinct codes. Candidates share a key; the
     join itself compares the codes, so only true pairs leave it. Buckets of
-    more than ``crowded`` codes are cut by further bits. A pair can come
-    more than once.
+    more than ``crowded`` codes are cut by further bits. Each pair comes once.
     """
     n, both = bit_pairs(codes)
     if n < 2:
@@ -235,7 +249,8 @@ def near_pairs(codes: DataFrame, distance: int = 3, crowded: int = 2000) -> Data
     a, b = probes.alias("a"), index.alias("b")
     match = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in on]
     near = F.bit_count(F.col("a.code").bitwiseXOR(F.col("b.code"))) <= distance
-    return a.join(b, [*match, F.col("a.code") < F.col("b.code"), near]).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
+    once = _first_meeting(parts, distance, "cut" in on)
+    return a.join(b, [*match, F.col("a.code") < F.col("b.code"), near, once]).select(F.col("a.node").alias("u"), F.col("b.node").alias("v"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:

@@ -52,8 +52,7 @@ def test_crowded_buckets_lose_no_pair(spark):
     table = spark.createDataFrame([(c, i) for i, c in enumerate(codes)], "code long, node long")
     want = {(i, j) for i, a in enumerate(codes) for j, b in enumerate(codes) if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 3}
     for crowded in (5, 10**9):
-        got = {(r.u, r.v) for r in simhash.near_pairs(table, 3, crowded).collect()}
-        assert got == want
+        assert sorted((r.u, r.v) for r in simhash.near_pairs(table, 3, crowded).collect()) == sorted(want)
 
 
 def test_thresholds_cover_the_distance():
