@@ -46,9 +46,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The toxicity network, learned from three quarters of the labelled documents."""
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.fit(docs.join(labels, "doc_id").filter(language.fold(F.col("doc_id"), 4) != 2))
+    labels = _table(spark, folder, "labels").filter(language.fold(F.col("doc_id"), 4) != 2)
+    return toxicity.fit(_table(spark, folder, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

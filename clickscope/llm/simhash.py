@@ -187,12 +187,13 @@ def _keys(codes: DataFrame, parts: list, probe: bool) -> DataFrame:
 
     With ``probe`` the keys of all values within the part's threshold follow.
     """
-    options = []
-    for i, (bits, t) in enumerate(parts):
+    def keys(part: int, bits: list[int], t: int):
         own = F.col("code").bitwiseAND(F.lit(_mask(bits)))
         flips = [_mask(c) for k in range(t + 1) for c in combinations(bits, k)] if probe else [0]
-        values = F.transform(F.lit(np.array(flips, dtype=np.int64)), lambda m, own=own: own.bitwiseXOR(m))
-        options.append(F.transform(values, lambda v, i=i: F.struct(F.lit(i).alias("part"), v.alias("value"))))
+        return F.transform(F.lit(np.array(flips, dtype=np.int64)),
+                           lambda flip: F.struct(F.lit(part).alias("part"), own.bitwiseXOR(flip).alias("value")))
+
+    options = [keys(i, bits, t) for i, (bits, t) in enumerate(parts)]
     return codes.select("code", "node", F.explode(F.flatten(F.array(*options))).alias("key")).select(
         "code", "node", "key.part", "key.value")
 

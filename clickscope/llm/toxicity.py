@@ -277,19 +277,21 @@ def _calibrate(logits: np.ndarray, toxic: np.ndarray, share_toxic: float, steps:
     return float(max(line[0], 0)), float(line[1])
 
 
-def fit(labelled: DataFrame, sample_rows: int = 2000) -> ToxicityModel:
-    """Learn from ``labelled(doc_id, text, toxic)``, toxic being 0 or 1.
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000) -> ToxicityModel:
+    """Learn from the texts of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks with 0 or 1.
 
-    At most about ``sample_rows`` rows reach the driver, half of either label where
-    there are as many, drawn by a hash of doc_id. Rows without text or label teach nothing.
+    The labels to learn from are drawn first, by a hash of doc_id: about
+    ``sample_rows`` at most, half of either kind where there are as many. So few
+    go to all tasks, which pick out their texts. Null texts and labels teach nothing.
     """
-    labelled = labelled.select("doc_id", F.col("text").cast("string"), F.col("toxic").cast("int")).filter("text is not null and toxic in (0, 1)")
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = F.lit(0.0)
     for label, n in sizes.items():
         share = F.when(F.col("toxic") == label, min(1.0, sample_rows / 2 / n)).otherwise(share)
-    drawn = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30))
-    rows = drawn.select("text", "toxic", F.xxhash64("text").alias("row")).toArrow().sort_by([("row", "ascending")])
+    drawn = labels.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30))
+    found = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter("text is not null").join(F.broadcast(drawn), "doc_id")
+    rows = found.select("text", "toxic", F.xxhash64("text").alias("row")).toArrow().sort_by([("row", "ascending")])
     return train(rows["text"].to_pylist(), rows["toxic"].to_numpy() == 1, sizes.get(1, 0) / max(sum(sizes.values()), 1))
 
 

@@ -46,7 +46,7 @@ def test_odd_texts(spark, corpus):
 def test_fit_without_both_labels(spark):
     rows = spark.createDataFrame([(1, "some text", 0), (2, None, 1), (3, "more", None)], "doc_id long, text string, toxic int")
     for labelled in (rows, rows.limit(0)):
-        assert toxicity.fit(labelled).score(pa.array(["some text", None])).max() < 0.3
+        assert toxicity.fit(labelled.drop("toxic"), labelled).score(pa.array(["some text", None])).max() < 0.3
 
 
 def test_gradient_of_the_recurrent_layer():
