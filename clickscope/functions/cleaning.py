@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Well-formed event time text: 'yyyy-MM-dd HH:mm:ss UTC', nothing before or after.
-EVENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) UTC$"
+EVENT_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d UTC\z"
 
 
 def _field(text: Column, pos: int, length: int) -> Column:
@@ -18,7 +18,7 @@ def parse_event_time(text: Column) -> Column:
     """UTC timestamp from strictly formatted text, else null.
 
     The text must match the pattern exactly and name a real calendar date
-    and time (hour 0-23); day 31 of November, hour 24, other layouts and
+    and time (hour 0-23, second 0-59); day 31 of November, hour 24, other layouts and
     epoch numbers all give null. One regular-expression test guards the
     layout; the fields are then fixed-position substrings. The result does
     not depend on the session time zone.

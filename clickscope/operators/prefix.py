@@ -30,6 +30,14 @@ def _boundaries(df: DataFrame, key: str, buckets: int) -> list:
     return out
 
 
+def with_bucket(df: DataFrame, key: str, bounds: list, name: str) -> DataFrame:
+    """Add the bucket of ``key`` between ascending ``bounds``; without bounds (few or no rows) there is one bucket."""
+    if not bounds:
+        return df.withColumn(name, F.lit(0.0))
+    splits = [float("-inf"), *bounds, float("inf")]
+    return Bucketizer(splits=splits, inputCol=key, outputCol=name, handleInvalid="keep").transform(df)
+
+
 def running_totals(df: DataFrame, key: str, values: list, by: tuple = (), descending: bool = False,
                    buckets: int = DEFAULT_BUCKETS, width: int | None = None, prefix: str = "cum_") -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same ``by`` group whose key
@@ -47,9 +55,7 @@ def running_totals(df: DataFrame, key: str, values: list, by: tuple = (), descen
     if width:
         bucketed = keyed.withColumn("_b", F.floor(F.col("_ok") / F.lit(float(width))))
     else:
-        splits = [float("-inf")] + _boundaries(keyed, "_ok", buckets) + [float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol="_ok", outputCol="_b",
-                              handleInvalid="keep").transform(keyed)
+        bucketed = with_bucket(keyed, "_ok", _boundaries(keyed, "_ok", buckets), "_b")
     local_w = (Window.partitionBy(*by, "_b").orderBy("_ok")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = bucketed.select("*", *[F.sum(v).over(local_w).alias(f"_l_{v}") for v in values])

@@ -67,6 +67,8 @@ def fit_scaler(df: DataFrame, features: list, weight: str | None = None) -> tupl
         F.sum(w * (finite_or_zero(F.col(f)) - F.lit(mean[f])) * (finite_or_zero(F.col(f)) - F.lit(mean[f])))
         .alias(f) for f in features]).first()
     std = {f: math.sqrt(max(centred[f] / n, 0.0)) for f in features}
+    # A constant feature leaves only the rounding error of its mean.
+    std = {f: s if s > 1e-12 * abs(mean[f]) else 0.0 for f, s in std.items()}
     return Scaler(tuple(features), mean, std), int(round(n))
 
 
@@ -92,7 +94,8 @@ def running_scaler(df: DataFrame, features: list, key: str = "batch_id", weight:
     rows = []
     for f in features:
         mean = F.col(f"cum__s_{f}") / n
-        var = F.greatest(F.col(f"cum__q_{f}") / n - mean * mean, F.lit(0.0))
+        var = F.col(f"cum__q_{f}") / n - mean * mean
+        var = F.when(var > 1e-14 * mean * mean, var).otherwise(F.lit(0.0))  # below that it is rounding error
         rows.append(F.struct(F.lit(f).alias("feature"), mean.alias("mean"), F.sqrt(var).alias("std")))
     return cum.select(key, F.round(n).cast("long").alias("rows"), F.inline(F.array(*rows))) \
         .select(key, "feature", "mean", "std", "rows")

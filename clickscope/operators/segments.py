@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.functions.linalg import lit, nearest_center
+from clickscope.session import materialize
 from clickscope.sources.params import Centroids, Projection
 
 
@@ -68,18 +69,25 @@ def update_centroids(centroids: Centroids, rows: list, zcols: list, prior: list
 
 
 def fit_kmeans(points: DataFrame, zcols: list, features: list, k: int = 5, seed: int = 42,
-               weight: str | None = None, max_iter: int = 300, polish: int = 50) -> tuple:
-    """k-means on weighted points: Spark ML (k-means|| seeding, Lloyd iterations), then
-    Lloyd steps in DataFrame aggregations until assignments stop changing.
+               weight: str | None = None, starts: int = 8, max_iter: int = 30, polish: int = 300) -> tuple:
+    """k-means on weighted points: the cheapest of several seeded Spark ML runs, then
+    Lloyd steps in DataFrame aggregations until the centroids stop moving.
+
+    One start often ends in a poor local optimum. Points are laid out by
+    their own values first, so the input's partitioning doesn't change the result.
 
     Centroids are renumbered by ascending coordinates (first feature first), so
     the numbering does not depend on the seeding. Returns (Centroids, counts).
     """
-    vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(points)
-    km = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=max_iter, tol=0.0, initMode="k-means||")
-    if weight:
-        km = km.setWeightCol(weight)
-    model = km.fit(vec)
+    own = [*zcols, weight] if weight else list(zcols)
+    points = materialize(points.select(*own).repartition(*zcols).sortWithinPartitions(*own))
+    vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(points).persist()
+    fitted = []
+    for start in range(starts):
+        km = KMeans(k=k, seed=seed + start, featuresCol="_v", maxIter=max_iter, tol=1e-4, initMode="k-means||")
+        fitted.append((km.setWeightCol(weight) if weight else km).fit(vec))
+    model = min(fitted, key=lambda m: m.summary.trainingCost)
+    vec.unpersist()
     cents = Centroids(tuple(features), tuple(tuple(float(x) for x in c) for c in model.clusterCenters()))
     counts = None
     for _ in range(polish):
@@ -92,8 +100,10 @@ def fit_kmeans(points: DataFrame, zcols: list, features: list, k: int = 5, seed:
         counts = [by_id[i]["_m"] if i in by_id else 0.0 for i in range(len(cents.centers))]
         moved = max(max(abs(a - b) for a, b in zip(x, y)) for x, y in zip(new, cents.centers))
         cents = Centroids(cents.features, tuple(new))
-        if moved < 1e-12:
+        if moved < 1e-9:
             break
+    else:
+        raise RuntimeError(f"k-means still moved by {moved} after {polish} steps")
     order = sorted(range(len(cents.centers)), key=lambda i: cents.centers[i])
     ordered = Centroids(cents.features, tuple(cents.centers[i] for i in order))
     return ordered, [counts[i] for i in order] if counts else [0.0] * len(order)

@@ -192,14 +192,13 @@ def class_counts(spark: SparkSession, folder: str) -> DataFrame:
 def write_features(features: DataFrame, path: str) -> None:
     """Store the feature table with one folder per chunk.
 
-    Dynamic partition overwrite replaces exactly the chunks being written,
-    so a rerun of a chunk never duplicates it and other chunks stay. Each
+    The write replaces the whole table, so chunks that left the export go. Each
     chunk is written by one task (a chunk is bounded by the chunk size), so
     a chunk folder holds one file sorted by line number rather than one
     file per task.
     """
     (features.repartition("batch_id").sortWithinPartitions("batch_id", "line_no")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(path))
 
 
@@ -211,8 +210,8 @@ def chunk_clustered(clean: DataFrame) -> DataFrame:
 
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
-    (ledger.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    """Store the ledger as a plain table: a row for each chunk, in as many files as its partitions."""
+    ledger.write.mode("overwrite").parquet(path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -235,5 +234,5 @@ def event_feature_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return read_chunked(spark, path, ["batch_id", "rows", "total_rows"])
+    return spark.read.parquet(path).select("batch_id", "rows", "total_rows")
 

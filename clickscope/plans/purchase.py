@@ -86,7 +86,7 @@ def scored_at(spark: SparkSession, folder: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score every event with the stored classifier; the scored table is stored and read back."""
     out = job_dir(spark, "score_with_saved_model", folder)
-    (scored_at(spark, folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (scored_at(spark, folder).repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(out))
     return read_chunked(spark, out, SCORED_COLUMNS)
 

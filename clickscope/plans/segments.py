@@ -189,7 +189,7 @@ def write_enriched(spark: SparkSession, features_path: str, params: DataFrame, o
         raise ValueError("the enriched table must be written to a path other than its input")
     stored = read_features(spark, features_path)
     (enrich(stored, params).sortWithinPartitions("batch_id", "line_no")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(out_path))
     return read_chunked(spark, out_path, ENRICHED_COLUMNS)
 

@@ -154,7 +154,7 @@ def segment_users(spark: SparkSession, folder: str, k: int = 5, seed: int = 42)
     save_params(spark, saved, f"{out}/params")
     rows = standardized(event_features(clean), scaler, CLUSTER_FEATURES)
     enriched = project(assign_clusters(rows, cents, ZCOLS), proj, ZCOLS).select(*ENRICHED_COLUMNS)
-    (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (enriched.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(f"{out}/enriched"))
     return weighted_profile(assign_clusters(z, cents, ZCOLS))
 

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from clickscope.functions.cleaning import parse_event_time
 from clickscope.operators.features import HISTORY_SCOPE, clean_events, event_features, group_features
 from clickscope.schemas import RAW_EVENTS
 
@@ -112,3 +113,9 @@ def test_features_do_not_depend_on_partitioning(raw):
     a = event_features(clean_events(raw, chunk_size=6)).collect()
     b = event_features(clean_events(raw.repartition(7, "user_id"), chunk_size=6)).collect()
     assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+def test_times_with_second_60_or_a_line_feed_are_rejected(spark):
+    texts = ["2025-11-03 10:00:59 UTC", "2025-11-03 10:00:60 UTC", "2025-11-03 10:00:00 UTC\n", "2025-11-03 24:00:00 UTC"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_event_time(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in got] == [True, False, False, False]

@@ -7,7 +7,10 @@ import pytest
 
 from clickscope.plans import ingest
 from clickscope.streaming import jobs, online
-from clickscope.sources.tables import params_at
+from pyspark.sql import functions as F
+
+from clickscope.operators.features import clean_events
+from clickscope.sources.tables import events_at, params_at
 from tests.helpers import assert_same_rows
 
 
@@ -97,3 +100,27 @@ def test_online_logistic_restart_equals_single_run(spark, data_dir, scratch):
     assert whole.keys() == resumed.keys()
     for k in whole:
         assert whole[k] == pytest.approx(resumed[k], rel=1e-9, abs=1e-12)
+
+
+def test_late_chunks_take_their_place(spark, data_dir, scratch):
+    """Chunks that arrive in any order give the centroids of one pass in chunk order, and no row is lost."""
+    raw = events_at(spark, f"{data_dir}/sf0.01").withColumn("line_no", F.pmod("line_no", F.lit(4000)) + 50_000 * F.pmod(F.floor(F.col("line_no") / 4000), F.lit(3)))
+    params = params_at(spark, f"{data_dir}/sf0.01")
+    clean = clean_events(raw).count()
+    results = []
+    for name, orders in (("ordered", [0, 1, 2]), ("late", [2, 0, 1])):
+        for chunk in orders:
+            part = raw.where(F.floor(F.col("line_no") / 50_000) == chunk)
+            part.coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+            out = online.online_kmeans_stream(spark, f"{scratch}/{name}/*.parquet", params, f"{scratch}/{name}-state")
+        results.append({(r.cluster, r.feature): (r.value, r.rows) for r in out.collect()})
+    ordered, late = results
+    assert sum(rows for (_, feature), (_, rows) in late.items() if feature == "hour_span") == clean
+    assert all(late[k] == pytest.approx(ordered[k], rel=1e-9) for k in ordered)
+
+
+def test_a_first_file_without_rows_of_the_month(spark, data_dir, scratch):
+    raw = events_at(spark, f"{data_dir}/sf0.001")
+    raw.withColumn("event_time", F.lit("N/A")).coalesce(1).write.parquet(f"{scratch}/in")
+    out = online.online_kmeans_stream(spark, f"{scratch}/in/*.parquet", params_at(spark, f"{data_dir}/sf0.001"), f"{scratch}/state")
+    assert {r.rows for r in out.collect()} == {0}
