@@ -68,27 +68,51 @@ def update_centroids(centroids: Centroids, rows: list, zcols: list, prior: list
     return Centroids(centroids.features, tuple(centers)), counts
 
 
+def _best_start(centers: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int, rounds: int = 100) -> np.ndarray:
+    """Cheapest k centres of few weighted points over many k-means++ starts."""
+    rng, best = np.random.default_rng(seed), (np.inf, centers[:k])
+    gaps = lambda c: ((centers[:, None] - c) ** 2).sum(2)
+    for _ in range(starts):
+        chosen = centers[[rng.choice(len(centers), p=weights / weights.sum())]]
+        while len(chosen) < min(k, len(centers)):
+            chance = weights * gaps(chosen).min(1)
+            if not chance.sum():
+                break
+            chosen = np.vstack([chosen, centers[rng.choice(len(centers), p=chance / chance.sum())]])
+        for _ in range(rounds):
+            owner, before = gaps(chosen).argmin(1), chosen
+            chosen = np.array([np.average(centers[owner == i], axis=0, weights=weights[owner == i]) if (owner == i).any() else c
+                               for i, c in enumerate(chosen)])
+            if np.allclose(before, chosen):
+                break
+        cost = float((weights * gaps(chosen).min(1)).sum())
+        best = min(best, (cost, chosen), key=lambda x: x[0])
+    return best[1]
+
+
 def fit_kmeans(points: DataFrame, zcols: list, features: list, k: int = 5, seed: int = 42,
-               weight: str | None = None, starts: int = 8, max_iter: int = 30, polish: int = 300) -> tuple:
-    """k-means on weighted points: the cheapest of several seeded Spark ML runs, then
-    Lloyd steps in DataFrame aggregations until the centroids stop moving.
+               weight: str | None = None, starts: int = 100, summary: int = 256, polish: int = 300) -> tuple:
+    """k-means on weighted points, from the best of many starts.
 
-    One start often ends in a poor local optimum. Points are laid out by
-    their own values first, so the input's partitioning doesn't change the result.
+    A single start often ends in a poor local optimum. So Spark ML first sums
+    up all points as ``summary`` weighted centres, many starts are tried on
+    those, and the cheapest goes through Lloyd steps over all points until the
+    centroids stop moving. Points are laid out by their own values first, so
+    the input's partitioning doesn't change the result.
 
     Centroids are renumbered by ascending coordinates (first feature first), so
     the numbering does not depend on the seeding. Returns (Centroids, counts).
     """
     own = [*zcols, weight] if weight else list(zcols)
     points = materialize(points.select(*own).repartition(*zcols).sortWithinPartitions(*own))
-    vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(points).persist()
-    fitted = []
-    for start in range(starts):
-        km = KMeans(k=k, seed=seed + start, featuresCol="_v", maxIter=max_iter, tol=1e-4, initMode="k-means||")
-        fitted.append((km.setWeightCol(weight) if weight else km).fit(vec))
-    model = min(fitted, key=lambda m: m.summary.trainingCost)
-    vec.unpersist()
-    cents = Centroids(tuple(features), tuple(tuple(float(x) for x in c) for c in model.clusterCenters()))
+    vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(points)
+    km = KMeans(k=summary, seed=seed, featuresCol="_v", predictionCol="_c", maxIter=5, initMode="k-means||")
+    model = (km.setWeightCol(weight) if weight else km).fit(vec)
+    mass = {r["_c"]: r["m"] for r in model.transform(vec).groupBy("_c").agg(
+        F.sum(F.col(weight).cast("double") if weight else F.lit(1.0)).alias("m")).collect()}
+    centers = np.array(model.clusterCenters())[sorted(mass)]
+    start = _best_start(centers, np.array([mass[i] for i in sorted(mass)]), k, starts, seed)
+    cents = Centroids(tuple(features), tuple(tuple(float(x) for x in c) for c in start))
     counts = None
     for _ in range(polish):
         rows = cluster_moments(points, cents, zcols, weight)

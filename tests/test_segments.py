@@ -69,3 +69,23 @@ def test_segment_users_profile_laws(spark, data_dir):
 def test_history_segments_keep_users_whole(spark, data_dir):
     prof = training.history_segment_profile(spark, f"{data_dir}/odd").collect()
     assert sum(r["count"] for r in prof) == training.clean_at(spark, f"{data_dir}/odd").count()
+
+
+def test_kmeans_is_as_good_as_many_single_starts(spark):
+    """Uneven clusters and far outliers trap single starts; the result also doesn't depend on the input's layout."""
+    rng = np.random.default_rng(3)
+    sizes, middles = [900, 300, 60, 20, 5], rng.normal(size=(5, 3)) * [[1], [3], [8], [20], [60]]
+    x = np.vstack([m + rng.normal(size=(n, 3)) for n, m in zip(sizes, middles)])
+    points = spark.createDataFrame(x.tolist(), "a double, b double, c double")
+    cost = lambda centers: ((x[:, None] - np.array(centers)) ** 2).sum(2).min(1).sum()
+    first, _ = fit_kmeans(points, ["a", "b", "c"], ["a", "b", "c"])
+    second, _ = fit_kmeans(points.repartition(5), ["a", "b", "c"], ["a", "b", "c"])
+    singles = []
+    for _ in range(60):
+        c = x[rng.choice(len(x), 5, replace=False)]
+        for _ in range(50):
+            owner = ((x[:, None] - c) ** 2).sum(2).argmin(1)
+            c = np.array([x[owner == i].mean(0) if (owner == i).any() else c[i] for i in range(5)])
+        singles.append(cost(c))
+    assert cost(first.centers) <= min(singles) * (1 + 1e-6)
+    assert np.allclose(first.centers, second.centers)
