@@ -179,18 +179,25 @@ def _join_groups(left: DataFrame, right: DataFrame, by: tuple) -> DataFrame:
     return left.join(right, list(by), "left") if by else _one_row_join(left, right)
 
 
-def approx_roc_auc(scored: DataFrame, by: tuple = (), bins: int = 1 << 16) -> DataFrame:
-    """AUC from scores binned into ``bins`` equal-width bins per group.
-
-    Pairs within one bin count half, so the error is bounded by the share of
-    positive-negative pairs that share a bin. The binned table has at most
-    ``bins`` rows per group, so its running sum is a bounded window.
+def approx_roc_auc(scored: DataFrame, by: tuple = (), bins: int = 1000) -> DataFrame:
+    """AUC from scores binned between approximate quantiles of their group.
+
+    Every quantile score has a bin of its own, and the scores between two
+    quantiles are about one in ``bins`` rows. Pairs within a bin count half, which
+    is exact for equal scores, so the error stays near 1 / ``bins`` however the
+    scores crowd. A group has at most 2 ``bins`` + 3 bins, so its running sum
+    is a bounded window.
     """
-    rng = scored.groupBy(*by).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    keyed = _join_groups(scored, rng, by)
-    width = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1e-300))
-    b = F.least(F.floor((F.col("score") - F.col("_lo")) / width * bins), F.lit(bins - 1)).cast("long")
-    binned = keyed.groupBy(*by, b.alias("bin")).agg(
+    cuts = scored.groupBy(*by).agg(
+        F.percentile_approx("score", [i / bins for i in range(bins + 1)], 10 * bins).alias("_cuts"))
+    keyed = _join_groups(scored, cuts, by)
+    # Binary search for the number of quantiles below the score.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range((bins + 1).bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("_cuts", at + step - 1) < F.col("score"), at + step).otherwise(at))
+    placed = keyed.select(*by, "label", "score", "_cuts", below.alias("_below"))
+    b = F.col("_below") * 2 + (F.get("_cuts", F.col("_below")) == F.col("score")).cast("int")
+    binned = placed.groupBy(*by, b.alias("bin")).agg(
         _count_if(F.col("label") == 1).alias("pos"), _count_if(F.col("label") != 1).alias("neg"))
     w = Window.partitionBy(*by).orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
     above = binned.select("*", F.coalesce(F.sum("pos").over(w), F.lit(0)).alias("_above"))

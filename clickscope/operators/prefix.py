@@ -10,24 +10,25 @@ earlier buckets add. Only the bucket boundaries reach the driver.
 
 from __future__ import annotations
 
+from math import isfinite
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: Buckets are at least this many, and more where they would hold over ROWS_PER_BUCKET rows, up to MOST_BUCKETS.
+DEFAULT_BUCKETS, ROWS_PER_BUCKET, MOST_BUCKETS = 64, 250_000, 4096
 
 
 def _boundaries(df: DataFrame, key: str, buckets: int) -> list:
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10_000).alias("q")).first()
-    qs = row["q"] or []
-    out = []
-    for q in qs:
-        if q is not None and (not out or q > out[-1]):
-            out.append(float(q))
-    return out
+    """Ascending finite bucket boundaries, from one pass that counts the rows and finds fine quantiles."""
+    probs = [i / MOST_BUCKETS for i in range(1, MOST_BUCKETS)]
+    row = df.agg(F.count(key).alias("n"),
+                 F.percentile_approx(F.col(key).cast("double"), probs, 4 * MOST_BUCKETS).alias("q")).first()
+    wanted = min(max(buckets, row["n"] // ROWS_PER_BUCKET), MOST_BUCKETS)
+    fine = row["q"] or []
+    chosen = {fine[i * MOST_BUCKETS // wanted - 1] for i in range(1, wanted)} if fine else set()
+    return sorted(q for q in chosen if isfinite(q))
 
 
 def with_bucket(df: DataFrame, key: str, bounds: list, name: str) -> DataFrame:
@@ -44,7 +45,7 @@ def running_totals(df: DataFrame, key: str, values: list, by: tuple = (), descen
     comes at or before this row's key in the given direction.
 
     ``(by, key)`` must be unique. The result is exact; bucketing only decides
-    which task does the work. With ``width`` (integer keys such as chunk ids)
+    which task does the work. With an empty ``prefix`` the totals replace the values. With ``width`` (integer keys such as chunk ids)
     buckets are ``key div width`` -- at most ``width`` rows each, found
     without a sampling pass; otherwise they are cut at approximate quantiles.
     """
@@ -65,6 +66,6 @@ def running_totals(df: DataFrame, key: str, values: list, by: tuple = (), descen
                                          for v in values])
     joined = local.join(offsets, [*by, "_b"], "left")
     return joined.select(
-        *df.columns,
+        *[c for c in df.columns if prefix or c not in values],
         *[(F.col(f"_l_{v}") + F.col(f"_o_{v}")).alias(f"{prefix}{v}") for v in values],
     )

@@ -10,12 +10,16 @@ only thing that reaches the driver.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.functions.linalg import lit, nearest_center
+from clickscope.operators.chunks import CHUNKS_PER_BUCKET
+from clickscope.operators.prefix import running_totals
+from clickscope.operators.scaling import running_scaler
 from clickscope.session import materialize
 from clickscope.sources.params import Centroids, Projection
 
@@ -166,3 +170,52 @@ def fit_pca(points: DataFrame, zcols: list, features: list, n_components: int =
         axes.append({f: float(x) for f, x in zip(features, v)})
     proj = Projection(tuple(features), {f: float(m) for f, m in zip(features, mean)}, tuple(axes))
     return proj, [float(x) for x in vals[:n_components]], [float(x) for x in vals]
+
+
+def running_pca(points: DataFrame, features: list, n_components: int = 3, weight: str = "rows") -> DataFrame:
+    """Principal axes after every chunk of ``points(batch_id, weight, *features)``, over all chunks up to it.
+
+    A chunk is standardised once, with the mean and deviation known when it
+    arrives. Its sums and cross sums are one row, running totals merge the
+    rows, and each chunk's small eigenproblem is solved where its totals lie.
+    Signs follow ``fit_pca``.
+    """
+    d, w = len(features), F.col(weight).cast("double")
+    scale = running_scaler(points, features, "batch_id", weight).groupBy("batch_id").agg(
+        *[F.max(F.when(F.col("feature") == f, F.col(c))).alias(f"_{c}_{f}") for f in features for c in ("mean", "std")])
+    z = points.join(scale, "batch_id").select("batch_id", w.alias("_w"), *[
+        ((F.col(f) - F.col(f"_mean_{f}")) / F.when(F.col(f"_std_{f}") == 0, 1.0).otherwise(F.col(f"_std_{f}"))).alias(f"_z{i}")
+        for i, f in enumerate(features)])
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    per_chunk = z.groupBy("batch_id").agg(
+        F.sum("_w").alias("n"), *[F.sum(F.col("_w") * F.col(f"_z{i}")).alias(f"s{i}") for i in range(d)],
+        *[F.sum(F.col("_w") * F.col(f"_z{i}") * F.col(f"_z{j}")).alias(f"q{i}_{j}") for i, j in pairs])
+    sums = [c for c in per_chunk.columns if c != "batch_id"]
+    totals = running_totals(per_chunk, "batch_id", sums, width=CHUNKS_PER_BUCKET, prefix="")
+
+    def axes(frames):
+        for t in frames:
+            n = t["n"].to_numpy()
+            mean = t[[f"s{i}" for i in range(d)]].to_numpy() / n[:, None]
+            cov = np.empty((len(t), d, d))
+            for i, j in pairs:
+                cov[:, i, j] = cov[:, j, i] = t[f"q{i}_{j}"] / n - mean[:, i] * mean[:, j]
+            values, vectors = np.linalg.eigh(cov)
+            values, top = values[:, ::-1].clip(0), vectors[:, :, ::-1][:, :, :n_components].transpose(0, 2, 1)
+            largest = np.take_along_axis(top, np.abs(top).argmax(2)[:, :, None], 2)
+            kept, total = values[:, :n_components], values.sum(1, keepdims=True)
+            share = np.divide(kept, total, out=np.full(kept.shape, np.nan), where=total > 0)
+            size = n_components * d
+            yield pd.DataFrame({
+                "batch_id": np.repeat(t["batch_id"].to_numpy(), size),
+                "component": np.tile(np.repeat(np.arange(1, n_components + 1), d), len(t)),
+                "feature": np.tile(features, len(t) * n_components),
+                "loading": np.where(largest < 0, -top, top).ravel(),
+                "variance": np.repeat(kept.ravel(), d),
+                "variance_ratio": np.repeat(share.ravel(), d),
+                "rows": np.repeat(n.round().astype(np.int64), size),
+            })
+
+    found = totals.select("batch_id", *sums).mapInPandas(
+        axes, "batch_id long, component int, feature string, loading double, variance double, variance_ratio double, rows long")
+    return found.withColumn("variance_ratio", F.nanvl("variance_ratio", F.lit(None).cast("double")))

@@ -23,7 +23,7 @@ from clickscope.operators.features import BATCH_SCOPE, HISTORY_SCOPE, event_feat
 from clickscope.operators.logistic import coefficient_table, fit_logistic, margin, prediction, probability
 from clickscope.operators import scaling
 from clickscope.operators.scaling import fit_scaler, sanitized, standardized
-from clickscope.operators.segments import assign_clusters, fit_kmeans, fit_pca, project
+from clickscope.operators.segments import assign_clusters, fit_kmeans, fit_pca, project, running_pca
 from clickscope.plans.common import clean_at
 from clickscope.plans.ingest import EVENT_FEATURES_SQL
 from clickscope.plans.segments import SEGMENT_MODELS, centroid_table, enrich, stored_models
@@ -135,6 +135,11 @@ def pca_fit(spark: SparkSession, folder: str, n_components: int = 3) -> DataFram
                                        "variance_ratio double")
 
 
+def incremental_pca_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Top principal axes after every chunk, each chunk standardised as known when it arrived."""
+    return running_pca(segment_points(clean_at(spark, folder)), CLUSTER_FEATURES)
+
+
 def segment_users(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Fit fresh segments (scaler, k-means) on the export and profile them.
 

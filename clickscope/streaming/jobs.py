@@ -18,9 +18,8 @@ from clickscope.operators.prefix import running_totals
 from clickscope.plans.purchase import score
 from clickscope.plans.segments import SEGMENT_ENRICHMENT_SQL, enrich
 from clickscope.schemas import FEATURE_COLUMNS, PROFILE_COLUMNS, SCORED_COLUMNS
-from clickscope.session import job_dir
 from clickscope.sources.tables import params_at, table_path
-from clickscope.streaming.runner import overwrite_chunks, read_table, run_chunk_stream
+from clickscope.streaming.runner import overwrite_chunks, read_table, run_chunk_stream, state_dir
 
 # Stored segment and PCA coordinates of every clean line.
 STREAMING_CLUSTER_ASSIGNMENT_SQL = "WITH e AS (" + SEGMENT_ENRICHMENT_SQL + ")\n" + \
@@ -62,7 +61,7 @@ def ledger(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def resumable_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return resumable_ingest(spark, table_path(folder, "shop_events"), job_dir(spark, "resumable_event_ingest", folder))
+    return resumable_ingest(spark, table_path(folder, "shop_events"), state_dir(spark, "resumable_event_ingest", folder))
 
 
 # ---------------------------------------------------------------- scoring
@@ -128,9 +127,9 @@ def profile_totals_stream(spark: SparkSession, source: str, params: DataFrame, o
         new = profiles.cluster_sums(enriched, ("cluster",)).select("cluster", *sum_cols)
         merged = previous(epoch_id).unionByName(new).groupBy("cluster").agg(
             *[F.sum(c).alias(c) for c in sum_cols])
-        (merged.withColumn("epoch", F.lit(epoch_id).cast("long")).coalesce(1).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(totals_path))
-        state = spark.read.parquet(totals_path).where(F.col("epoch") == epoch_id).select("cluster", *sum_cols)
+        # Written as one folder of its own, a micro-batch without kept rows leaves a readable empty table.
+        merged.coalesce(1).write.mode("overwrite").parquet(f"{totals_path}/epoch={epoch_id}")
+        state = spark.read.parquet(f"{totals_path}/epoch={epoch_id}")
         profiles.profile_from_sums(state).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/profile")
 
     run_chunk_stream(spark, source, f"{out_dir}/checkpoint", handle)
@@ -157,21 +156,21 @@ def stored_models_from(params: DataFrame):
 
 def streaming_cluster_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_assignment_stream(spark, table_path(folder, "shop_events"), params_at(spark, folder),
-                                     job_dir(spark, "streaming_cluster_assignment", folder))
+                                     state_dir(spark, "streaming_cluster_assignment", folder))
 
 
 def streaming_purchase_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return purchase_scoring_stream(spark, table_path(folder, "shop_events"), params_at(spark, folder),
-                                   job_dir(spark, "streaming_purchase_scoring", folder))
+                                   state_dir(spark, "streaming_purchase_scoring", folder))
 
 
 def streaming_profile_totals(spark: SparkSession, folder: str) -> DataFrame:
     return profile_totals_stream(spark, table_path(folder, "shop_events"), params_at(spark, folder),
-                                 job_dir(spark, "streaming_profile_totals", folder))
+                                 state_dir(spark, "streaming_profile_totals", folder))
 
 
 def streaming_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_counts_stream(spark, table_path(folder, "shop_events"),
-                                 job_dir(spark, "streaming_quality_counts", folder))
+                                 state_dir(spark, "streaming_quality_counts", folder))
 
 

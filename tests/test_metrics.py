@@ -71,3 +71,13 @@ def test_report_rows(spark):
     assert rep["1"].precision == pytest.approx(0.5) and rep["0"].support == 5 and rep["1"].support == 3
     assert rep["accuracy"].precision is None and rep["accuracy"].f1 == pytest.approx(0.625)
     assert rep["macro avg"].recall == pytest.approx((rep["0"].recall + rep["1"].recall) / 2)
+
+
+def test_approximate_auc_holds_on_crowded_scores(spark):
+    rng = np.random.default_rng(3)
+    y = (rng.random(20_000) < 0.02).astype(int)
+    crowded = np.append(rng.random(20_000) * 1e-7 * (1 + y), 1.0)
+    tied = np.append(np.where(y == 1, 0.5, np.where(rng.random(20_000) < 0.5, 0.5 + 1e-9, 0.5)), 0.0)
+    for s in (crowded, tied):
+        df = scored(spark, list(zip(s.tolist(), [*y.tolist(), 0])))
+        assert abs(metrics.approx_roc_auc(df).first().roc_auc - metrics.roc_auc(df).first().roc_auc) < 0.002
