@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickscope.operators.segments import assign_clusters, fit_kmeans, fit_pca, project
+from clickscope.operators.segments import assign_clusters, fit_kmeans, fit_pca, project, running_pca
 from clickscope.plans import training
 from clickscope.schemas import CLUSTER_FEATURES
 
@@ -89,3 +89,25 @@ def test_kmeans_is_as_good_as_many_single_starts(spark):
         singles.append(cost(c))
     assert cost(first.centers) <= min(singles) * (1 + 1e-6)
     assert np.allclose(first.centers, second.centers)
+
+
+def test_running_pca_equals_chunk_by_chunk_computation(spark):
+    rng = np.random.default_rng(5)
+    chunks = {b: (rng.normal(size=(40, 3)) * [1, 5, 2] + [b, 0, 9], rng.integers(1, 4, 40)) for b in (2, 3, 7)}
+    points = [(b, int(n), *map(float, p), 0.1) for b, (x, w) in chunks.items() for p, n in zip(x, w)]
+    names = ["a", "b", "c", "same"]
+    df = spark.createDataFrame(points, "batch_id long, rows long, a double, b double, c double, same double")
+    got = {(r.batch_id, r.component, r.feature): r for r in running_pca(df, names, 2).collect()}
+    assert len(got) == 3 * 2 * 4
+    raw, scaled = np.empty((0, 3)), np.empty((0, 3))
+    for b, (x, w) in chunks.items():
+        events = np.repeat(x, w, axis=0)
+        raw = np.vstack([raw, events])
+        scaled = np.vstack([scaled, (events - raw.mean(0)) / raw.std(0)])
+        values, vectors = np.linalg.eigh(np.cov(scaled.T, bias=True))
+        for k in (1, 2):
+            axis = vectors[:, -k] * np.sign(vectors[np.abs(vectors[:, -k]).argmax(), -k])
+            rows = [got[b, k, f] for f in names]
+            assert np.allclose([r.loading for r in rows], [*axis, 0], atol=1e-7)
+            assert rows[0].variance == pytest.approx(values[-k]) and rows[0].rows == len(raw)
+            assert rows[0].variance_ratio == pytest.approx(values[-k] / values.sum())

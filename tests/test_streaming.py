@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -124,3 +125,31 @@ def test_a_first_file_without_rows_of_the_month(spark, data_dir, scratch):
     raw.withColumn("event_time", F.lit("N/A")).coalesce(1).write.parquet(f"{scratch}/in")
     out = online.online_kmeans_stream(spark, f"{scratch}/in/*.parquet", params_at(spark, f"{data_dir}/sf0.001"), f"{scratch}/state")
     assert {r.rows for r in out.collect()} == {0}
+
+
+def write_events(path, day, lines):
+    """A small export file made up for the test."""
+    names = ["line_no", "event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id", "user_session"]
+    rows = [(i, f"2025-{day} 10:00:00 UTC", "view", 1, 1, "a", "b", 1.0, 7, "s") for i in lines]
+    pq.write_table(pa.table(dict(zip(names, map(list, zip(*rows))))), path)
+
+
+def test_a_replaced_export_file_starts_a_stream_afresh(spark, scratch):
+    os.makedirs(f"{scratch}/shop_events.parquet")
+    rows = lambda: {r.batch_id: r.rows for r in jobs.streaming_quality_counts(spark, scratch).collect()}
+    write_events(f"{scratch}/shop_events.parquet/a.parquet", "11-03", range(9))
+    assert rows() == {0: 9}
+    write_events(f"{scratch}/shop_events.parquet/b.parquet", "11-03", range(50_000, 50_004))
+    assert rows() == {0: 9, 1: 4}
+    write_events(f"{scratch}/shop_events.parquet/a.parquet", "11-03", range(5))
+    assert rows() == {0: 5, 1: 4}
+
+
+def test_profile_totals_start_with_a_file_without_rows_of_the_month(spark, data_dir, scratch):
+    os.makedirs(f"{scratch}/src")
+    params = params_at(spark, f"{data_dir}/sf0.001")
+    run = lambda: jobs.profile_totals_stream(spark, f"{scratch}/src", params, f"{scratch}/out").collect()
+    write_events(f"{scratch}/src/a.parquet", "10-31", range(5))
+    assert run() == []
+    write_events(f"{scratch}/src/b.parquet", "11-03", range(50_000, 50_004))
+    assert [r["count"] for r in run()] == [4]
