@@ -21,14 +21,16 @@ DEFAULT_BUCKETS, ROWS_PER_BUCKET, MOST_BUCKETS = 64, 250_000, 4096
 
 
 def _boundaries(df: DataFrame, key: str, buckets: int) -> list:
-    """Ascending finite bucket boundaries, from one pass that counts the rows and finds fine quantiles."""
-    probs = [i / MOST_BUCKETS for i in range(1, MOST_BUCKETS)]
-    row = df.agg(F.count(key).alias("n"),
-                 F.percentile_approx(F.col(key).cast("double"), probs, 4 * MOST_BUCKETS).alias("q")).first()
-    wanted = min(max(buckets, row["n"] // ROWS_PER_BUCKET), MOST_BUCKETS)
-    fine = row["q"] or []
-    chosen = {fine[i * MOST_BUCKETS // wanted - 1] for i in range(1, wanted)} if fine else set()
-    return sorted(q for q in chosen if isfinite(q))
+    """Ascending finite bucket boundaries; a second pass finds more of them where ``buckets`` would be too full."""
+    def quantiles(count: int) -> tuple:
+        probs = [i / count for i in range(1, count)]
+        return df.agg(F.count(key), F.percentile_approx(F.col(key).cast("double"), probs, max(10_000, 4 * count))).first()
+
+    rows, found = quantiles(buckets)
+    wanted = min(rows // ROWS_PER_BUCKET, MOST_BUCKETS)
+    if wanted > buckets:
+        rows, found = quantiles(wanted)
+    return sorted({q for q in found or [] if isfinite(q)})
 
 
 def with_bucket(df: DataFrame, key: str, bounds: list, name: str) -> DataFrame:
@@ -45,8 +47,8 @@ def running_totals(df: DataFrame, key: str, values: list, by: tuple = (), descen
     comes at or before this row's key in the given direction.
 
     ``(by, key)`` must be unique. The result is exact; bucketing only decides
-    which task does the work. With an empty ``prefix`` the totals replace the values. With ``width`` (integer keys such as chunk ids)
-    buckets are ``key div width`` -- at most ``width`` rows each, found
+    which task does the work. With an empty ``prefix`` the totals replace the
+    values. With ``width`` (integer keys such as chunk ids) buckets are ``key div width`` -- at most ``width`` rows each, found
     without a sampling pass; otherwise they are cut at approximate quantiles.
     """
     order_key = F.col(key).cast("double")
