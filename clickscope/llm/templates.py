@@ -43,12 +43,14 @@ def _word(word: str) -> tuple[int, bool, bool, bool, bool]:
             low in UNITS, word.endswith(CLOSING))
 
 
-def windows(texts: pa.Array, words: int, least_plain: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+def windows(texts: pa.Array, words: int, least_plain: int) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]], pa.Array]:
     """Template windows of a column of texts.
 
-    Returns for every window the text's row, its first word's position and its
-    hash, then the kind of every word of the column and the words. Windows
-    never cross texts; those with fewer than ``least_plain`` plain words say too little and are left out.
+    Returns for every window the text's row and its first word's position, then
+    two readings, each with the windows' hashes and the kind of every word of
+    the column, and the words. A capital at the start of a sentence can be a name's or not: the
+    first reading takes such words as plain, the second as names. Windows
+    never cross texts; those with fewer than ``least_plain`` plain words in the first reading say too little and are left out.
     """
     split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.fill_null(texts, "")))
     edges = split.offsets.to_numpy().astype(np.int64)
@@ -67,35 +69,47 @@ def windows(texts: pa.Array, words: int, least_plain: int) -> tuple[np.ndarray,
     kind[capital & ~opens] = VALUE_NAME
     kind[unit & ~first & np.append(False, number[:-1])[:len(which)]] = VALUE_UNIT
     kind[number] = VALUE_NUMBER
-    hashes = np.where(kind == PLAIN, hashes, kind.astype(np.uint64))
     count = max(len(which) - words + 1, 0)
-    mixed, plain = np.zeros(count, dtype=np.uint64), np.zeros(count, dtype=np.int8)
+    plain = np.zeros(count, dtype=np.int8)
     for k in range(words):
-        mixed = (mixed ^ hashes[k:k + count]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
         plain += kind[k:k + count] == PLAIN
     row = np.repeat(np.arange(len(texts)), np.diff(edges))
     keep = np.flatnonzero((row[:count] == row[words - 1:]) & (plain >= least_plain)) if count else np.empty(0, np.int64)
-    return row[keep], keep, mixed[keep].view(np.int64), kind, flat
+    readings = []
+    for kinds in (kind, np.where(capital & (kind == PLAIN), np.int8(VALUE_NAME), kind)):
+        template = np.where(kinds == PLAIN, hashes, kinds.astype(np.uint64))
+        mixed = np.zeros(count, dtype=np.uint64)
+        for k in range(words):
+            mixed = (mixed ^ template[k:k + count]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+        readings.append((mixed[keep].view(np.int64), kinds))
+    return row[keep], keep, readings, flat
 
 
 def _window_rows(table: DataFrame, key: str, words: int, least_plain: int, seen: np.ndarray | None) -> DataFrame:
-    """(key, position, hash, slots) of the template windows of ``table(key, text)``; with ``seen`` only those whose bit is set there."""
+    """(key, position, window, hash, slots) of the template windows of ``table(key, text)``; with ``seen`` only those whose bit is set there.
+
+    ``window`` is the hash of the first reading; a window that the second one reads differently has a row for each.
+    """
     kind_of_key = table.schema[key].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
             for start, texts in slices(batch.column(1)):
-                row, at, hashes, kind, flat = windows(texts, words, least_plain)
-                if seen is not None:
-                    bit = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                    hit = (seen[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                    row, at, hashes = row[hit], at[hit], hashes[hit]
-                slots = [[flat[int(i)].as_py().strip(AROUND).lower() for i in a + np.flatnonzero(kind[a:a + words])] for a in at]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)).take(pa.array(row)), pa.array(at), pa.array(hashes),
-                                                  pa.array(slots, pa.list_(pa.string()))], [key, "position", "hash", "slots"])
-
-    return table.select(key, F.col("text").cast("string")).mapInArrow(run, f"{key} {kind_of_key}, position long, hash long, slots array<string>")
+                row, at, readings, flat = windows(texts, words, least_plain)
+                window = readings[0][0]
+                for i, (hashes, kind) in enumerate(readings):
+                    hit = hashes != window if i else np.ones(len(at), dtype=bool)
+                    if seen is not None:
+                        bit = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+                        hit &= (seen[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                    slots = [[flat[int(i)].as_py().strip(AROUND).lower() for i in a + np.flatnonzero(kind[a:a + words])] for a in at[hit]]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(start, len(texts)).take(pa.array(row[hit])), pa.array(at[hit]), pa.array(window[hit]), pa.array(hashes[hit]),
+                         pa.array(slots, pa.list_(pa.string()))], [key, "position", "window", "hash", "slots"])
+
+    return table.select(key, F.col("text").cast("string")).mapInArrow(
+        run, f"{key} {kind_of_key}, position long, window long, hash long, slots array<string>")
 
 
 def _filter(hashes: DataFrame) -> np.ndarray:
@@ -120,16 +134,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, least_pl
     """
     docs, benchmark = docs.filter("doc_id is not null"), benchmark.filter("item_id is not null")
     items = stage(_window_rows(benchmark.dropDuplicates(["item_id"]), "item_id", words, least_plain, None), "benchmark-windows")
-    totals = items.groupBy("item_id").agg(F.count_distinct("hash").alias("windows"))
-    own = _window_rows(docs, "doc_id", words, least_plain, _filter(items))
-    item = items.select("item_id", F.col("position").alias("item_position"), "hash", F.col("slots").alias("item_slots"))
+    totals = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
+    own = _window_rows(docs, "doc_id", words, least_plain, _filter(items)).drop("window")
+    item = items.select("item_id", F.col("position").alias("item_position"), "window", "hash", F.col("slots").alias("item_slots"))
     # Words that line up share one shift; within it every value of the item must have one counterpart.
     lined_up = (own.join(item, "hash").groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-                .agg(F.collect_set("hash").alias("hashes"),
+                .agg(F.collect_set("window").alias("found"),
                      F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
     consistent = F.size(F.array_distinct(F.col("pairs.item_slots"))) == F.size("pairs")
     found = (lined_up.filter(consistent).groupBy("doc_id", "item_id")
-             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("hashes")))).alias("covered")))
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("covered")))
     share = F.col("covered") / F.col("windows")
     return found.join(totals, "item_id").select("doc_id", "item_id", share.alias("similarity")).filter(F.col("similarity") >= similarity)
 

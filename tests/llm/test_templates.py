@@ -22,6 +22,15 @@ def test_values_must_be_consistent(spark):
     assert found(spark, [MIXED_UP]) == set()
 
 
+def test_names_that_open_sentences(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples at the market. How many apples does Tom have now?"
+    changed = "Bob has 7 apples. Bob buys 4 more apples at the market. How many apples does Bob have now?"
+    only_first = "Tom walks to the old market and buys 3 apples. Tom eats one of them there. How many are left?"
+    other = only_first.replace("Tom", "Bob")
+    assert found(spark, [changed, other, item.lower()], [item, only_first]) >= {(0, 0), (1, 1)}
+    assert found(spark, [only_first.lower()], [only_first]) == {(0, 0)}
+
+
 def test_odd_benchmarks(spark):
     assert found(spark, [QUESTION, "too short"], ["too short", None, "", QUESTION, QUESTION]) == {(0, 3), (0, 4)}
     assert found(spark, [], [QUESTION]) == set() and found(spark, [QUESTION], []) == set()
