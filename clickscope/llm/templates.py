@@ -3,8 +3,8 @@
 Texts are read as templates: numbers, names and units become typed
 placeholders. Windows of template words are matched by hash between the
 documents and the benchmark, and a match only counts if the document fills
-the placeholders consistently: the same value of the question always stands for the same
-value of the document. A document that covers most of a question's windows contains it.
+the placeholders consistently: a value of the question stays as it is or always stands for the same
+other value of the document. A document that covers most of a question's windows contains it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.staging import stage
@@ -87,9 +87,10 @@ def windows(texts: pa.Array, words: int, least_plain: int) -> tuple[np.ndarray,
 
 
 def _window_rows(table: DataFrame, key: str, words: int, least_plain: int, seen: np.ndarray | None) -> DataFrame:
-    """(key, position, window, hash, slots) of the template windows of ``table(key, text)``; with ``seen`` only those whose bit is set there.
+    """(key, position, window, hash, places, slots) of the template windows of ``table(key, text)``; with ``seen`` only those whose bit is set there.
 
     ``window`` is the hash of the first reading; a window that the second one reads differently has a row for each.
+    ``slots`` are the values of its placeholders and ``places`` their positions.
     """
     kind_of_key = table.schema[key].dataType.simpleString()
 
@@ -103,13 +104,15 @@ def _window_rows(table: DataFrame, key: str, words: int, least_plain: int, seen:
                     if seen is not None:
                         bit = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
                         hit &= (seen[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                    slots = [[flat[int(i)].as_py().strip(AROUND).lower() for i in a + np.flatnonzero(kind[a:a + words])] for a in at[hit]]
+                    places = [a + np.flatnonzero(kind[a:a + words]) for a in at[hit]]
+                    slots = [[flat[int(i)].as_py().strip(AROUND).lower() for i in p] for p in places]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(start, len(texts)).take(pa.array(row[hit])), pa.array(at[hit]), pa.array(window[hit]), pa.array(hashes[hit]),
-                         pa.array(slots, pa.list_(pa.string()))], [key, "position", "window", "hash", "slots"])
+                         pa.array(places, pa.list_(pa.int64())), pa.array(slots, pa.list_(pa.string()))],
+                        [key, "position", "window", "hash", "places", "slots"])
 
     return table.select(key, F.col("text").cast("string")).mapInArrow(
-        run, f"{key} {kind_of_key}, position long, window long, hash long, slots array<string>")
+        run, f"{key} {kind_of_key}, position long, window long, hash long, places array<long>, slots array<string>")
 
 
 def _filter(hashes: DataFrame) -> np.ndarray:
@@ -124,6 +127,32 @@ def _filter(hashes: DataFrame) -> np.ndarray:
     return seen
 
 
+def _consistent(matches: Column) -> Column:
+    """Windows of an alignment's ``matches(window, pairs(places, item, own))`` that don't contradict the others.
+
+    A changed value of the item stands for its most frequent counterpart, the earlier one of two that are
+    equally frequent. Windows with another counterpart are left out; unchanged values contradict nothing.
+    """
+    changed = F.array_distinct(F.filter(F.flatten(matches["pairs"]), lambda p: p["item"] != p["own"]))
+
+    def ranked(all_changed: Column) -> Column:
+        def rank(kind: Column) -> Column:
+            same = F.filter(all_changed, lambda p: (p["item"] == kind["item"]) & (p["own"] == kind["own"]))
+            return F.struct((-F.size(same)).alias("rarity"), F.array_min(same["places"]).alias("first"), kind["item"].alias("item"), kind["own"].alias("own"))
+        return F.array_sort(F.transform(F.array_distinct(F.transform(all_changed, lambda p: F.struct(p["item"].alias("item"), p["own"].alias("own")))), rank))
+
+    def beaten(order: Column) -> Column:
+        return F.filter(order, lambda x, i: F.exists(F.slice(order, F.lit(1), i), lambda y: y["item"] == x["item"]))
+
+    def sound(losers: Column) -> Column:
+        fits = lambda p: ~F.exists(losers, lambda x: (x["item"] == p["item"]) & (x["own"] == p["own"]))
+        return F.transform(F.filter(matches, lambda m: F.forall(m["pairs"], fits)), lambda m: m["window"])
+
+    # Each step reads the one before it from an array of one element, so that it is computed once.
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    return once(changed, lambda c: once(ranked(c), lambda r: once(beaten(r), sound)))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, least_plain: int = 3, similarity: float = 0.8) -> DataFrame:
     """Benchmark items that rows of ``docs(doc_id, text)`` contain: (doc_id, item_id, similarity).
 
@@ -135,14 +164,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, least_pl
     docs, benchmark = docs.filter("doc_id is not null"), benchmark.filter("item_id is not null")
     items = stage(_window_rows(benchmark.dropDuplicates(["item_id"]), "item_id", words, least_plain, None), "benchmark-windows")
     totals = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
-    own = _window_rows(docs, "doc_id", words, least_plain, _filter(items)).drop("window")
-    item = items.select("item_id", F.col("position").alias("item_position"), "window", "hash", F.col("slots").alias("item_slots"))
-    # Words that line up share one shift; within it every value of the item must have one counterpart.
+    own = _window_rows(docs, "doc_id", words, least_plain, _filter(items)).drop("window", "places")
+    item = items.select("item_id", F.col("position").alias("item_position"), "window", "hash", "places", F.col("slots").alias("item_slots"))
+    # Words that line up share one shift; within it every changed value of the item must have one counterpart.
+    pairs = F.arrays_zip("places", F.col("item_slots").alias("item"), F.col("slots").alias("own"))
     lined_up = (own.join(item, "hash").groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-                .agg(F.collect_set("window").alias("found"),
-                     F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
-    consistent = F.size(F.array_distinct(F.col("pairs.item_slots"))) == F.size("pairs")
-    found = (lined_up.filter(consistent).groupBy("doc_id", "item_id")
+                .agg(F.collect_set(F.struct("window", pairs.alias("pairs"))).alias("matches")))
+    found = (lined_up.select("doc_id", "item_id", _consistent(F.col("matches")).alias("found")).groupBy("doc_id", "item_id")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("covered")))
     share = F.col("covered") / F.col("windows")
     return found.join(totals, "item_id").select("doc_id", "item_id", share.alias("similarity")).filter(F.col("similarity") >= similarity)

@@ -22,6 +22,14 @@ def test_values_must_be_consistent(spark):
     assert found(spark, [MIXED_UP]) == set()
 
 
+def test_a_contradiction_costs_only_its_windows(spark):
+    # One of two equal numbers differs in an exact copy, and two numbers that were equal by chance differ in a changed one.
+    longer = QUESTION + " She wants to share all of them with the other people who are waiting at the next stop."
+    edited = QUESTION.replace("120 coins", "121 coins")
+    changed = longer.replace("120 km", "450 km").replace("120 coins", "80 coins").replace("Anna", "Bertram")
+    assert found(spark, [edited, changed], [QUESTION, longer]) >= {(0, 0), (1, 1)}
+
+
 def test_names_that_open_sentences(spark):
     item = "Tom has 5 apples. Tom buys 3 more apples at the market. How many apples does Tom have now?"
     changed = "Bob has 7 apples. Bob buys 4 more apples at the market. How many apples does Bob have now?"
