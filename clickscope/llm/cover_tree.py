@@ -72,7 +72,7 @@ def build(points: np.ndarray, rows: np.ndarray | None = None, centre: int | None
 
 
 class Best:
-    """The k best scores of every query so far; ties go to the smaller id."""
+    """The k best scores of every query so far, each id once with its best score; ties go to the smaller id."""
 
     def __init__(self, queries: int, k: int):
         self.k = k
@@ -89,8 +89,10 @@ class Best:
             r = rows[i]
             keep = np.flatnonzero(scores[i] >= self.scores[r, -1])
             s, n = np.append(self.scores[r], scores[i, keep]), np.append(self.ids[r], ids[keep])
-            order = np.lexsort((n, -s))[:self.k]
-            self.scores[r], self.ids[r] = s[order], n[order]
+            order = np.lexsort((n, -s))
+            order = order[np.sort(np.unique(n[order], return_index=True)[1])][:self.k]
+            self.scores[r], self.ids[r] = NEVER, np.iinfo(np.int64).max
+            self.scores[r, :len(order)], self.ids[r, :len(order)] = s[order], n[order]
 
 
 def search(queries: Node, query_points: np.ndarray, query_ids: np.ndarray, data: Node, points: np.ndarray, ids: np.ndarray, best: Best) -> None:

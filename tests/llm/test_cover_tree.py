@@ -28,6 +28,13 @@ def test_equals_brute_force(spark):
     assert got == plain_top(ids, points, [i for i in ids if i % 30 == 0], 10)
 
 
+def test_repeated_rows_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [9.0, float(i % 2)]) for i in range(10)] + [(i, [float(10 - i), 0.0]) for i in range(2, 8)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>").coalesce(1)
+    got = cover_tree.top_k(table.filter("vec_id = 0"), table, 5).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(1, 1, 9), (2, 2, 8), (3, 3, 7), (4, 4, 6), (5, 5, 5)]
+
+
 def test_clustered_points_are_pruned(monkeypatch):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(20, 32)) * 1000
