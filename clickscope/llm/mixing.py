@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.staging import stage
+from clickscope.llm.staging import stage, with_row_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents that meet in one block of the reduction tree, on average.
@@ -91,13 +91,14 @@ def _settle_block(items: Column) -> Column:
     return F.aggregate(F.slice(items, F.lit(2), F.size(items)), start, step)
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), total_share: float = 1.5, most_copies: int = 2) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), total_share: float = 1.5, most_copies: int = 2,
+        chance: str = "doc_id") -> DataFrame:
     """Copies of every row of ``docs(doc_id, text, source)`` in the mix.
 
     Returns doc_id, source, size (words), source_size, target (words the mix
     is to take from the source) and copies, 0 to ``most_copies``. Reruns
     give equal results whatever the order of the rows: chance comes from hashes
-    of doc_id and size. Rows that are equal in both are interchangeable. Texts
+    of ``chance`` (a column or a field of doc_id) and size. Rows that are equal in both are interchangeable. Texts
     without words, or null, have size 0 and no copy; a null source is a
     source of its own; extra columns are ignored; an empty table gives no rows.
     """
@@ -108,7 +109,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), total_sha
     share = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rows = sized.join(targets, on).select(
         "doc_id", sized["source"], "size", "source_size", "target", "documents", F.floor(share).alias("whole"), (share - F.floor(share)).alias("part"),
-        F.xxhash64("doc_id", "size", F.lit(SEED)).alias("row"))
+        F.xxhash64(chance, "size", F.lit(SEED)).alias("row"))
     kept = ["doc_id", "source", "size", "source_size", "target", "whole", "part"]
     settled = rows.filter("part = 0").select(*kept)
     open_rows, blocks = rows.filter("part > 0"), F.col("documents")
@@ -130,8 +131,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), total_sha
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as :func:`mix` copies it.
 
-    Needs a doc_id that no two rows share; rows without one are left out.
+    Rows are told apart by their place in the table, so a doc_id may be null or repeat. Chance comes
+    from doc_id and text, which a rerun finds unchanged.
     """
-    copies = mix(docs, **options).filter("copies > 0 and doc_id is not null").select("doc_id", F.col("copies").alias("_copies"))
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    rows = with_row_key(docs)
+    key = F.struct(F.xxhash64("doc_id", F.col("text").cast("string")).alias("chance"), "_row")
+    copies = mix(rows.select(key.alias("doc_id"), "text", "source"), chance="doc_id.chance", **options)
+    copies = copies.filter("copies > 0").select("doc_id._row", F.col("copies").alias("_copies"))
+    return (rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(*docs.columns))

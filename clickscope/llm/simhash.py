@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.components import connected_components
-from clickscope.llm.staging import stage
+from clickscope.llm.staging import stage, with_row_key
 
 BITS = 64
 SEED = 42
@@ -280,10 +280,17 @@ def _repeated_ids(coded: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` that stand for their near-duplicate group: those with the group's smallest doc_id.
+    """One row of every near-duplicate group of ``docs``: the one with the smallest doc_id.
 
-    Rows without a doc_id can't be told apart from others and stay.
+    Only texts decide what belongs together: rows that share a doc_id or have none are
+    told apart by their place in the table. A row without doc_id stands for its group only if all its rows lack one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    rows = with_row_key(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    coded = stage(fingerprints(rows.select(order.alias("doc_id"), "text"), shingle_words), "fingerprints")
+    codes = stage(coded.groupBy("code").agg(F.min("doc_id").alias("first")), "codes")
+    labels = connected_components(near_pairs(codes.select("code", F.col("code").alias("node")), distance))
+    grouped = codes.join(labels, codes["code"] == labels["node"], "left").select("first", F.coalesce("component", "code").alias("component"))
+    kept = grouped.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first._row").alias("_row"))
+    others = stage(coded.select("doc_id._row").join(kept, "_row", "left_anti"), "near-duplicates")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickscope.session import work_dir
 
@@ -23,3 +25,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_row`` that tells each row from all others and is the same on every read.
+
+    The key is the row's place in its file. A table that isn't read straight from Parquet files is staged first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    if docs._jdf.queryExecution().analyzed().children().isEmpty():
+        try:
+            return docs.select("*", place.alias("_row"))
+        except AnalysisException:  # rows that lie in no file, or in one without row numbers
+            pass
+    return stage(docs, "rows").select("*", place.alias("_row"))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.llm.staging import stage
+from clickscope.llm.staging import stage, with_row_key
 from clickscope.llm.tokenization import slices
 
 NUMBER = re.compile(r"[+\-$€£]?\d[\d.,:/]*(%|st|nd|rd|th)?")
@@ -177,6 +177,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, least_pl
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item; rows without a doc_id stay."""
-    found = stage(contaminated(docs, benchmark, **options).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti")
+    """The rows of ``docs`` that contain no benchmark item, each judged by its own text whatever its doc_id."""
+    rows = with_row_key(docs)
+    found = contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark, **options)
+    leaks = stage(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)

@@ -52,3 +52,9 @@ def test_repeated_documents_and_empty_tables(spark):
     assert mixed.columns == docs.columns and sorted(r.doc_id for r in mixed.collect()) == [0, 0, 1, 1]
     assert mixing.mix(docs.limit(0)).count() == 0
     assert {r.copies for r in mixing.mix(documents(spark, [None, ""])).collect()} == {0}
+
+
+def test_null_and_repeated_ids_are_copied_row_by_row(spark):
+    docs = documents(spark, ["one two", "three four", "five six", "seven eight"]).selectExpr("if(doc_id = 0, null, 1L) as doc_id", "text", "source")
+    mixed = mixing.repeat_documents(docs, weights=(1.0,), total_share=2.0)
+    assert sorted(r.text for r in mixed.collect()) == sorted(2 * ["one two", "three four", "five six", "seven eight"])

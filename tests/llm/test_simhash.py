@@ -73,6 +73,12 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_one_row_stays_whatever_its_id(spark):
+    texts = ["a b c d e", "a b c d e", "quite another text here", "one more that is alone", "one more that is alone"]
+    docs = documents(spark, texts).selectExpr("if(doc_id > 2, null, 7L) as doc_id", "text")
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == sorted(set(texts))
+
+
 def test_repeated_and_missing_ids(spark):
     rows = documents(spark, ["a b c d", "x y z w", "x y z w v u"]).selectExpr("if(doc_id = 2, null, doc_id div 2) as doc_id", "text", "lang as code", "source as node")
     got = simhash.near_duplicate_groups(rows).collect()

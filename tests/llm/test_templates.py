@@ -48,3 +48,9 @@ def test_clean_rows_stay_with_their_columns(spark):
     docs = documents(spark, [QUESTION, FILLER, None])
     kept = templates.drop_contaminated(docs, spark.createDataFrame([(0, QUESTION)], "item_id long, text string"))
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    docs = documents(spark, [QUESTION, FILLER, QUESTION]).selectExpr("if(doc_id = 2, null, 1L) as doc_id", "text")
+    kept = templates.drop_contaminated(docs, spark.createDataFrame([(0, QUESTION)], "item_id long, text string"))
+    assert [r.text for r in kept.collect()] == [FILLER]
