@@ -23,11 +23,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
-#: A DER sequence starts with byte 0x30, so its base64 starts with M and its hexadecimal form with 30.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{38,}={0,2}")
+#: Armoured keys can have header lines, and their line breaks can be written as \n. Group 2 has the headers, group 3 the body.
+ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:(?:\s|\\+[nr])*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+)((?:[A-Za-z0-9+/=\s]|\\+[nr/])++)-----END \1-----")
+BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{39,}={0,2}")
+#: A DER sequence starts with byte 0x30.
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{38,}")
 KINDS = ("assign", "access", "hex", "signed_token", "private_key", "encoded_key")
+#: Algorithms that encrypt a private key by a password: PKCS #5 and PKCS #12.
+BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+OPENSSH = b"openssh-key-v1\0"
 SEQUENCE, INTEGER, BIT_STRING, OCTET_STRING, OBJECT_ID = 0x30, 0x02, 0x03, 0x04, 0x06
 
 
@@ -54,8 +58,8 @@ def is_key(data: bytes) -> bool:
     """Whether ``data`` is one DER sequence laid out as a key.
 
     Accepted are version and integers (RSA, DSA), version and octets (elliptic
-    curve), version, algorithm and octets (wrapped private key), and algorithm
-    and bits (public key).
+    curve), version, algorithm and octets (wrapped private key), password-based
+    algorithm and octets (encrypted private key), and algorithm and bits (public key).
     """
     outer = _elements(data)
     if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
@@ -69,9 +73,25 @@ def is_key(data: bytes) -> bool:
     if tags[:1] == [INTEGER] and len(inner[0][1]) == 1:
         return (len(tags) >= 6 and set(tags) == {INTEGER} or tags[1:2] == [OCTET_STRING] and len(inner[1][1]) >= 16
                 or tags[1:3] == [SEQUENCE, OCTET_STRING] and algorithm(1))
+    if tags == [SEQUENCE, OCTET_STRING]:
+        return algorithm(0) and _elements(inner[0][1])[0][1].startswith(BY_PASSWORD)
     return tags == [SEQUENCE, BIT_STRING] and algorithm(0)
 
 
+def is_openssh_key(data: bytes) -> bool:
+    """Whether ``data`` is an OpenSSH private key: cipher, key derivation and its options, a count, as many public keys, and the private part."""
+    if not data.startswith(OPENSSH):
+        return False
+    at, left = len(OPENSSH), 3
+    while left and at + 4 <= len(data):
+        at, left = at + 4 + int.from_bytes(data[at:at + 4], "big"), left - 1
+    left = int.from_bytes(data[at:at + 4], "big") + 1
+    at += 4
+    while left and at + 4 <= len(data):
+        at, left = at + 4 + int.from_bytes(data[at:at + 4], "big"), left - 1
+    return not left and at == len(data)
+
+
 def _decode(text: str) -> bytes:
     """Bytes of base64 text, with or without padding; empty if it isn't any."""
     text = "".join(text.split()).rstrip("=")
@@ -81,6 +101,19 @@ def _decode(text: str) -> bytes:
         return b""
 
 
+def is_armoured_key(block: re.Match) -> bool:
+    """Whether the body of an armoured block is a key, or whole cipher blocks if its headers say that it is encrypted."""
+    data = _decode(re.sub(r"\\+[nr]|\\", "", block[3]))
+    if "ENCRYPTED" in block[2] and "DEK-Info:" in block[2]:
+        return len(data) >= 16 and len(data) % 8 == 0
+    return is_key(data) or is_openssh_key(data)
+
+
+def is_encoded_key(data: bytes) -> bool:
+    """Whether decoded ``data`` is a key or a text with an armoured one."""
+    return is_key(data) or is_openssh_key(data) or b"PRIVATE KEY-----" in data and any(map(is_armoured_key, ARMOUR.finditer(data.decode("latin-1"))))
+
+
 def is_signed_token(text: str) -> bool:
     """Whether a three-part token has a JSON header that names its algorithm, and a JSON body."""
     try:
@@ -99,8 +132,8 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     spans += [(*m.span(), "signed_token") for m in SIGNED.finditer(text) if is_signed_token(m[0])]
-    spans += [(*m.span(), "private_key") for m in ARMOUR.finditer(text) if is_key(_decode(m[2]))]
-    spans += [(*m.span(), "encoded_key") for m in BASE64_KEY.finditer(text) if is_key(_decode(m[0]))]
+    spans += [(*m.span(), "private_key") for m in ARMOUR.finditer(text) if is_armoured_key(m)]
+    spans += [(*m.span(), "encoded_key") for m in BASE64_KEY.finditer(text) if is_encoded_key(_decode(m[0]))]
     spans += [(*m.span(), "encoded_key") for m in HEX_KEY.finditer(text) if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 

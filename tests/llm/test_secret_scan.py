@@ -43,6 +43,21 @@ def test_structures_are_confirmed():
     assert kinds("eyJub25lIjoxfQ.eyJhIjoxfQ.abc") == []  # no algorithm in its header
 
 
+def test_common_private_key_files():
+    # Made-up keys in the layouts of common tools.
+    field = lambda x: len(x).to_bytes(4, "big") + x
+    openssh = b"openssh-key-v1\0" + field(b"none") + field(b"none") + field(b"") + b"\0\0\0\1" + field(b"p" * 51) + field(b"s" * 136)
+    encrypted = der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")), der(0x30)), der(4, b"x" * 64))
+    armour = lambda name, data, head="": f"-----BEGIN {name}-----\n{head}{base64.encodebytes(data).decode()}-----END {name}-----"
+    headed = armour("RSA PRIVATE KEY", b"x" * 64, "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n")
+    for text in (armour("OPENSSH PRIVATE KEY", openssh), armour("ENCRYPTED PRIVATE KEY", encrypted), headed):
+        for written in (text, text.replace("\n", "\\n")):
+            assert ("private_key", written) in kinds(f"see {written} there")
+        encoded = base64.b64encode(text.encode()).decode()
+        assert kinds(f"see {encoded} there") == [("encoded_key", encoded)]
+    assert kinds(armour("OPENSSH PRIVATE KEY", openssh[:-1])) == []
+
+
 def test_scan(spark):
     docs = documents(spark, [None, "", "é token=abcdef", "a" * 300000, "token=abcdef", "token=abcdef"])
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.scan(docs).collect()}
