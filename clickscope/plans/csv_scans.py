@@ -13,13 +13,11 @@ EVENT_FIELDS = {
     "event_time": "string", "event_type": "string", "product_id": "bigint", "category_id": "bigint", "category_code": "string",
     "brand": "string", "price": "double", "user_id": "bigint", "user_session": "string",
 }
-#: Most fields of a line that are read.
-MAX_FIELDS = 64
 
 
-def _fields(text) -> Column:
-    """Fields of one CSV line as an array; empty ones, quoted or not, are null."""
-    names = [f"c{i}" for i in range(MAX_FIELDS)]
+def _fields(text, count: int) -> Column:
+    """The first ``count`` fields of one CSV line as an array; empty ones, quoted or not, are null."""
+    names = [f"c{i}" for i in range(count)]
     row = F.from_csv(text, ", ".join(f"{n} string" for n in names), {"escape": '"'})
     return F.transform(F.array(*(row[n] for n in names)), lambda x: F.nullif(x, F.lit("")))
 
@@ -33,10 +31,12 @@ def parse_event_lines(lines: DataFrame, chunk_rows: int = 50_000) -> DataFrame:
     single task.
     """
     heads = lines.groupBy("file_name").agg(F.min_by("text", "line_id").alias("head"), F.min("line_id").alias("first"))
-    heads = heads.select("file_name", "first", _fields(F.col("head")).alias("names"))
+    # A header has at most one field more than commas.
+    widest = (heads.agg(F.max(F.regexp_count("head", F.lit(",")))).first()[0] or 0) + 1
+    heads = heads.select("file_name", "first", _fields(F.col("head"), widest).alias("names"))
     body = lines.join(heads.select("file_name", "first"), "file_name").filter("line_id > first and text <> ''")
     numbered = running_totals(body.select("file_name", "line_id", "text", F.lit(1).cast("long").alias("one")), "line_id", ["one"], ("file_name",))
-    rows = numbered.select("file_name", (F.col("cum_one") - 1).alias("row_no"), _fields(F.col("text")).alias("fields")).join(heads, "file_name")
+    rows = numbered.select("file_name", (F.col("cum_one") - 1).alias("row_no"), _fields(F.col("text"), widest).alias("fields")).join(heads, "file_name")
 
     def field(name: str, kind: str):
         place = F.array_position("names", F.lit(name)).cast("int")

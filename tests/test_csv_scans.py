@@ -36,6 +36,11 @@ def test_odd_lines(spark):
     assert parse_event_lines(table.limit(0)).count() == 0
 
 
+def test_wide_exports(spark):
+    lines = [("a", 0, "x," * 99 + "brand"), ("a", 1, "1," * 99 + "z")]
+    assert [r.brand for r in parse_event_lines(spark.createDataFrame(lines, "file_name string, line_id long, text string")).collect()] == ["z"]
+
+
 def test_profiles_by_header(spark):
     files = [(1, ",count,hour_span\r\n0,4.4210000E+05,1.5\r\n2,7.0,\r\n"), (2, "cluster,perc_total,count\n1,100,285925\n"), (3, "cluster,count\n")]
     got = sorted((r.file_id, r.cluster, r["count"], r.hour_span, r.perc_total)
