@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import chat, cover_tree, language, line_spread, mixing, secret_scan, shards, simhash, templates, toxicity
+from clickscope.llm import chat, cover_tree, divergence, language, line_spread, mixing, secret_scan, shards, simhash, templates, toxicity
 from clickscope.sources.tables import table_path
 
 #: A document counts as toxic from this score on.
@@ -84,6 +84,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         joined(F.col("spans")).alias("spans"))
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return divergence.audit(_table(spark, folder, "documents"), min_docs=30, top_terms=50)
+
+
 def chat_digest(conversations: DataFrame) -> DataFrame:
     """Check sums of the training text of ``conversations(conv_id, turn, role, text)``, read back from that text."""
     record = F.to_json(F.struct(F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text")), {"ignoreNullFields": "false"})
