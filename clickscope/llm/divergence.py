@@ -117,6 +117,7 @@ def compare_columns(counts: np.ndarray, lengths: np.ndarray, totals: list[int],
 
 def _distances(rows: DataFrame) -> DataFrame:
     """(lang, a, b, value) for the places a, b of two sources, from ``rows(lang, counts, words, totals, terms)`` in runs."""
+    cells = CELLS
 
     def run(batches):
         for batch in batches:
@@ -124,13 +125,13 @@ def _distances(rows: DataFrame) -> DataFrame:
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 part = batch.filter(pa.array(langs.indices.to_numpy() == code))
                 totals, terms = part.column(3)[0].as_py(), part.column(4)[0].as_py()
-                step = max(CELLS // len(totals), 1)
+                step = max(cells // len(totals), 1)
                 for start in range(0, part.num_rows, step):
                     some = part.slice(start, step)
-                    cells = some.column(1).flatten()
+                    places, n = some.column(1).flatten().flatten()
                     dense = np.zeros((some.num_rows, len(totals)), np.int64)
                     at = np.repeat(np.arange(some.num_rows), some.column(1).value_lengths().to_numpy())
-                    dense[at, cells.field(0).to_numpy()] = cells.field(1).to_numpy()
+                    dense[at, places.to_numpy()] = n.to_numpy()
                     value = compare_columns(dense, some.column(2).to_numpy(), totals, terms)
                     a, b = np.nonzero(~np.eye(len(totals), dtype=bool))
                     yield pa.RecordBatch.from_arrays(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm import chat, cover_tree, divergence, language, line_spread, mixing, secret_scan, shards, simhash, templates, toxicity
+from clickscope.llm import chat, cover_tree, divergence, language, line_spread, mixing, repeats, secret_scan, shards, simhash, templates, toxicity
 from clickscope.sources.tables import table_path
 
 #: A document counts as toxic from this score on.
@@ -89,6 +89,13 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     return divergence.audit(_table(spark, folder, "documents"), min_docs=30, top_terms=50)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once, as sizes and a check sum."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def chat_digest(conversations: DataFrame) -> DataFrame:
     """Check sums of the training text of ``conversations(conv_id, turn, role, text)``, read back from that text."""
     record = F.to_json(F.struct(F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text")), {"ignoreNullFields": "false"})

@@ -27,15 +27,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``_row`` that tells each row from all others and is the same on every read.
+def with_row_key(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs`` (default: all) with a column ``_row`` that tells each row from all others and is the same on every read.
 
     The key is the row's place in its file. A table that isn't read straight from Parquet files is staged first.
     """
-    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    def keyed(df: DataFrame) -> DataFrame:
+        file = df.metadataColumn("_metadata")
+        return df.select(*(columns or df.columns), F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("row")).alias("_row"))
+
     if docs._jdf.queryExecution().analyzed().children().isEmpty():
         try:
-            return docs.select("*", place.alias("_row"))
+            return keyed(docs)
         except AnalysisException:  # rows that lie in no file, or in one without row numbers
             pass
-    return stage(docs, "rows").select("*", place.alias("_row"))
+    return keyed(stage(docs.select(*(columns or docs.columns)), "rows"))

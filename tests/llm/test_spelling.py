@@ -45,8 +45,14 @@ def test_groups_equal_a_comparison_of_all_words(spark, monkeypatch):
         assert len(got) == len(words) and {tuple(r) for r in got} == plain_groups(words)
 
 
-def test_counts_words_of_whole_texts(spark, monkeypatch):
-    monkeypatch.setattr(spelling, "PIECE", 7)
+def test_words_do_not_depend_on_where_a_text_is_cut(monkeypatch):
+    text = "Über-Mut ABC " + "y" * 40 + " déjà vu 日本"
+    for size in range(1, 30):
+        monkeypatch.setattr(spelling, "PIECE", size)
+        assert [w.decode("latin-1") for part in spelling.words_of(text) for w in part] == ["Über", "mut", "abc", "y" * 40, "déjà", "vu"]
+
+
+def test_counts_words_of_whole_texts(spark):
     texts = ["Straße STRASSE façade×x", None, "", "façade Façade ÀÉÎõü àéîõü " * 50, "日本語façade12façade", "letter" * 2000, "letter" * 2000]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
