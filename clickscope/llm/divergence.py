@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,7 +117,7 @@ def compare_columns(counts: np.ndarray, lengths: np.ndarray, totals: list[int],
 
 
 def _distances(rows: DataFrame) -> DataFrame:
-    """(lang, a, b, value) for the places a, b of two sources, from ``rows(lang, counts, words, totals, terms)`` in runs."""
+    """(lang, source, item, value) for every two sources, from ``rows(lang, counts, words, groups, terms)`` in runs."""
     cells = CELLS
 
     def run(batches):
@@ -124,22 +125,22 @@ def _distances(rows: DataFrame) -> DataFrame:
             langs = batch.column(0).dictionary_encode()
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 part = batch.filter(pa.array(langs.indices.to_numpy() == code))
-                totals, terms = part.column(3)[0].as_py(), part.column(4)[0].as_py()
-                step = max(cells // len(totals), 1)
+                groups, terms = part.column(3)[0].as_py(), part.column(4)[0].as_py()
+                names = pa.array([g["source"] for g in groups], pa.string())
+                step = max(cells // len(groups), 1)
                 for start in range(0, part.num_rows, step):
                     some = part.slice(start, step)
-                    places, n = some.column(1).flatten().flatten()
-                    dense = np.zeros((some.num_rows, len(totals)), np.int64)
+                    sources, n = some.column(1).flatten().flatten()
+                    dense = np.zeros((some.num_rows, len(groups)), np.int64)
                     at = np.repeat(np.arange(some.num_rows), some.column(1).value_lengths().to_numpy())
-                    dense[at, places.to_numpy()] = n.to_numpy()
-                    value = compare_columns(dense, some.column(2).to_numpy(), totals, terms)
-                    a, b = np.nonzero(~np.eye(len(totals), dtype=bool))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(a), pa.string()), pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(value[a, b])],
-                        ["lang", "a", "b", "value"])
+                    dense[at, pc.index_in(sources, names).to_numpy()] = n.to_numpy()
+                    value = compare_columns(dense, some.column(2).to_numpy(), [g["total"] for g in groups], terms)
+                    a, b = np.nonzero(~np.eye(len(groups), dtype=bool))
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(a), pa.string()), names.take(pa.array(a)), names.take(pa.array(b)),
+                                                      pa.array(value[a, b])], ["lang", "source", "item", "value"])
 
-    found = rows.select("lang", "counts", "words", "totals", "terms").mapInArrow(run, "lang string, a int, b int, value long")
-    return found.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    found = rows.select("lang", "counts", "words", "groups", "terms").mapInArrow(run, "lang string, source string, item string, value long")
+    return found.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
 def audit(docs: DataFrame, min_docs: int = 30, top_terms: int = 50) -> DataFrame:
@@ -159,33 +160,27 @@ def audit(docs: DataFrame, min_docs: int = 30, top_terms: int = 50) -> DataFrame
     read whole, other columns are ignored, and an empty table gives no rows.
     """
     whole = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = stage(word_counts(whole), "word-counts")
-    kept = counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs).select("lang", "term")
-    counts = stage(counted.join(kept, ["lang", "term"], "left_semi").select("lang", "source", "term", "n"), "kept-words")
-
-    # The sources of a language in order, each with the words it has; as many rows as there are sources.
-    sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = whole.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").fillna(0, ["total"])
-    groups = groups.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
-    terms = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"))
-    groups = stage(groups.join(terms, "lang", "left").fillna(0, ["terms"]), "sources")
-    langs = groups.groupBy("lang").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("place", "total"))), lambda x: x["total"]).alias("totals"),
-        F.first("terms").alias("terms"), F.sum("total").alias("all_words"))
-
-    placed = counts.join(groups.select("lang", "source", "place"), ["lang", "source"])
-    words = stage(placed.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("counts")), "vocabulary")
+    words = stage(word_counts(whole).groupBy("lang", "term").agg(
+        F.sort_array(F.collect_list(F.struct("source", "n"))).alias("counts"), F.sum("docs").alias("docs"))
+        .filter(F.col("docs") >= min_docs).drop("docs"), "vocabulary")
+
+    # The sources of a language, each with the words it has; as many rows as there are sources.
+    sizes = words.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    terms = words.groupBy("lang").agg(F.count("*").alias("terms"))
+    groups = stage(whole.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(terms, "lang", "left")
+                   .fillna(0, ["total", "terms"]), "sources")
+    langs = groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("groups"),
+                                       F.first("terms").alias("terms"), F.sum("total").alias("all_words"))
+
     # Words with the same counts everywhere are one row; sorting puts those with some equal counts together.
     alike = words.groupBy("lang", "counts").agg(F.count("*").alias("words"))
     distance = _distances(alike.join(langs, "lang").sortWithinPartitions("lang", "counts"))
-    own, other = groups.alias("g"), groups.alias("h")
-    pairs = (own.join(other, (F.col("g.lang") == F.col("h.lang")) & (F.col("g.source") != F.col("h.source")))
-             .select("g.lang", "g.source", F.col("h.source").alias("item"), F.col("g.place").alias("a"), F.col("h.place").alias("b"))
-             .join(distance, ["lang", "a", "b"], "left")
+    pairs = (groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").filter("source <> item")
+             .join(distance, ["lang", "source", "item"], "left")
              .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")))
 
     used = words.select("lang", "term", F.aggregate("counts", F.lit(0).cast("long"), lambda s, x: s + x["n"]).alias("all"), F.inline("counts"))
-    used = used.join(groups.select("lang", "source", "place", "total", "terms"), ["lang", "place"]).join(langs.select("lang", "all_words"), "lang")
+    used = used.join(groups, ["lang", "source"]).join(langs.select("lang", "all_words"), "lang")
     above = probability(F.col("n"), F.col("total"), F.col("terms")) - probability(F.col("all"), F.col("all_words"), F.col("terms"))
     special = used.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), above.alias("value")).filter("value > 0")
 

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.llm.joins import join_counted
 from clickscope.llm.staging import stage, with_row_key
 from clickscope.llm.suffixes import common_prefixes, suffix_array
 
@@ -28,7 +29,7 @@ from clickscope.llm.suffixes import common_prefixes, suffix_array
 GRAM_BITS, PLACE_BITS = 6, 20
 GRAM = 1 << GRAM_BITS
 #: Bytes of a shard's suffix array, and runs of one anchor that may go to the same shard.
-SHARD, CROWDED = 4_000_000, 8_000
+SHARD, CROWDED = 2_000_000, 4_000
 
 
 def _mix(h: np.ndarray, factor: int) -> np.ndarray:
@@ -207,8 +208,9 @@ def _merge_shards(offers: DataFrame) -> DataFrame:
 def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """(_row, start, end): the bytes that repeated windows cover in each row of ``texts(_row, text)``; spans may overlap."""
     runs = stage(window_runs(texts, length), "window-runs")
-    common = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    runs = stage(runs.join(common, "anchor", "left_semi"), "common-anchors")
+    total = runs.count()
+    common = stage(runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"), "common-anchors")
+    runs = stage(join_counted(runs, common, ["anchor"], total), "common-runs")
     kinds = stage(runs.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("_row", "start", "windows")).alias("at")), "kinds-of-runs")
     crowd = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / CROWDED).alias("shards"), F.count("*").alias("kinds")).filter("kinds > 1").drop("kinds")
 
@@ -224,9 +226,9 @@ def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     # Repeated windows of each kind of run, then the bytes they cover in all its runs.
     within = repeated.groupBy("anchor", "span").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
     hits = kinds.join(within, ["anchor", "span"], "left").filter("n > 1 or parts is not null").select(
-        "anchor", "span", F.when(F.col("n") == 1, F.col("parts")).alias("parts"))
+        "anchor", "span", "n", F.when(F.col("n") == 1, F.col("parts")).alias("parts"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), "windows"))
-    return runs.join(hits, ["anchor", "span"]).select("_row", F.inline(F.transform(F.coalesce("parts", whole), lambda x: F.struct(
+    return join_counted(runs, stage(hits, "repeated-runs"), ["anchor", "span"], total).select("_row", F.inline(F.transform(F.coalesce("parts", whole), lambda x: F.struct(
         (F.col("start") + x["start"]).alias("start"), (F.col("start") + x["start"] + x["windows"] + length - 1).alias("end")))))
 
 

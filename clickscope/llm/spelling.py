@@ -104,23 +104,20 @@ def grams_of(word: str, frequent: dict[str, int]) -> tuple[list[str], int]:
 
 
 def _rarest_grams(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
-    """(word, n, letters, gram, nth): each word's rarest grams, one more than a change can affect; ``nth`` counts equal ones."""
+    """(word, n, letters, gram, at): each word's rarest grams with their places, one more than a change can affect."""
 
     def run(batches):
         for batch in batches:
             out = []
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 grams, affected = grams_of(word, frequent)
-                seen, keys = Counter(), []
-                for gram in grams:
-                    keys.append((frequent.get(gram, 0), gram, seen[gram]))
-                    seen[gram] += 1
-                out += [(word, n, len(word), gram, nth) for _, gram, nth in sorted(keys)[:affected + 1]]
-            names = ["word", "n", "letters", "gram", "nth"]
+                rarest = sorted((frequent.get(gram, 0), gram, at) for at, gram in enumerate(grams))[:affected + 1]
+                out += [(word, n, len(word), gram, at) for _, gram, at in rarest]
+            names = ["word", "n", "letters", "gram", "at"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*out) if out else [[]] * 5, [pa.string(), pa.int64(), pa.int32(), pa.string(), pa.int32()])], names)
 
-    return words.select("word", "n").mapInArrow(run, "word string, n long, letters int, gram string, nth int")
+    return words.select("word", "n").mapInArrow(run, "word string, n long, letters int, gram string, at int")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -129,11 +126,12 @@ def near_words(words: DataFrame) -> DataFrame:
     Words must be distinct and have more than LONGEST letters.
     """
     grams = stage(_rarest_grams(words, frequent_grams(words)), "grams")
-    # A word meets those of its own length, each pair once, and those with one letter more.
-    probes = grams.withColumn("letters", F.explode(F.array(F.col("letters"), F.col("letters") + 1)))
+    # A gram that a replaced letter leaves alone keeps its place; an inserted letter may move it by one.
+    places = [F.struct((F.col("letters") + more).alias("letters"), (F.col("at") + moved).alias("at")) for more, moved in ((0, 0), (1, 0), (1, 1))]
+    probes = grams.select("word", "n", "gram", F.inline(F.array(*places)))
     a, b = probes.alias("a"), grams.alias("b")
     once = (F.length("a.word") < F.length("b.word")) | (F.col("a.word") < F.col("b.word"))
-    near = a.join(b, [*(F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("gram", "nth", "letters")), once,
+    near = a.join(b, [*(F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("gram", "letters", "at")), once,
                       F.levenshtein("a.word", "b.word", 1) == 1])
     pairs = stage(near.select(F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("near"),
                               F.col("b.n").alias("near_n")).distinct(), "near-words")
