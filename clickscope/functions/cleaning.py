@@ -34,6 +34,16 @@ def utc_month(ts: Column) -> Column:
     return F.month(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
+def utc_day(ts: Column) -> Column:
+    """Day of the month (1-31) of a timestamp in UTC, whatever the session zone."""
+    return F.dayofmonth(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
+def utc_week(ts: Column) -> Column:
+    """The Monday on or before the UTC date of a timestamp, whatever the session zone."""
+    return F.date_trunc("week", F.to_utc_timestamp(ts, F.current_timezone())).cast("date")
+
+
 def utc_hour(ts: Column) -> Column:
     """Hour of day (0-23) of a timestamp in UTC."""
     return (F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int")

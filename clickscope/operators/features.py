@@ -68,11 +68,11 @@ def clean_events(raw: DataFrame, month: int = TARGET_MONTH, chunk_size: int = CH
     )
 
 
-def _hours_between(latest: Column, earliest: Column) -> Column:
+def hours_between(latest: Column, earliest: Column) -> Column:
     return (F.unix_micros(latest) - F.unix_micros(earliest)) / F.lit(3.6e9)
 
 
-def _finish(n_typed: Column, n: Column, carts: Column, purchases: Column, span: Column,
+def behaviour_columns(n_typed: Column, n: Column, carts: Column, purchases: Column, span: Column,
             avg_price: Column, brands: Column, categories: Column) -> list:
     """The nine behaviour features from a group's partial results, as (name, column) in output order."""
     return [
@@ -100,11 +100,11 @@ def event_features(clean: DataFrame, scope: tuple = BATCH_SCOPE) -> DataFrame:
     n = F.count(F.lit(1)).over(w)
     carts = F.sum(F.when(F.col("event_type") == "cart", 1).otherwise(0)).over(w)
     buys = F.sum(F.when(F.col("event_type") == "purchase", 1).otherwise(0)).over(w)
-    span = _hours_between(F.max("event_time").over(w), F.min("event_time").over(w))
+    span = hours_between(F.max("event_time").over(w), F.min("event_time").over(w))
     avg_price = F.avg(nan_to_null(F.col("price"))).over(w)
     brands = F.size(F.collect_set("brand").over(w))
     cats = F.size(F.collect_set("category_code").over(w))
-    feats = _finish(typed, n, carts, buys, span, avg_price, brands, cats)
+    feats = behaviour_columns(typed, n, carts, buys, span, avg_price, brands, cats)
     masked = [F.when(~no_user, c).alias(name) for name, c in feats]
     out = clean.select(
         "*",
@@ -148,8 +148,8 @@ def group_features(clean: DataFrame, scope: tuple = BATCH_SCOPE, with_counts: bo
         brands.alias("_brands"),
         cats.alias("_cats"),
     )
-    span = _hours_between(F.col("_last"), F.col("_first"))
-    feats = _finish(F.col("_typed"), F.col("_n"), F.col("_carts"), F.col("_buys"), span,
+    span = hours_between(F.col("_last"), F.col("_first"))
+    feats = behaviour_columns(F.col("_typed"), F.col("_n"), F.col("_carts"), F.col("_buys"), span,
                     F.col("_price"), F.col("_brands"), F.col("_cats"))
     counts = [F.col("_n").alias("rows"), F.col("_buys").cast("long").alias("purchases")] if with_counts else []
     has_user = F.col("user_id").isNotNull()

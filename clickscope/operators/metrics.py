@@ -287,3 +287,11 @@ def metric_rows(scored: DataFrame) -> DataFrame:
         kv("support_0", tn + fp), kv("support_1", tp + fn), kv("rows", tp + fp + fn + tn),
     )
     return j.select(F.inline(vals))
+
+
+def support_rows(labelled: DataFrame) -> DataFrame:
+    """The rows of ``metric_rows`` when no model could be trained: only class sizes, other values null."""
+    c = labelled.agg(F.count_if(F.col("label") == 0).alias("s0"), F.count_if(F.col("label") == 1).alias("s1"))
+    return c.select(F.inline(F.array(
+        *[kv(name, F.lit(None)) for name in ("accuracy", "precision", "recall", "f1", "roc_auc")],
+        kv("support_0", F.col("s0")), kv("support_1", F.col("s1")), kv("rows", F.col("s0") + F.col("s1")))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.functions.cleaning import nan_to_null
+from clickscope.functions.cleaning import nan_to_null, utc_week
 from clickscope.operators.features import group_features
 from clickscope.operators.scaling import standardized
 from clickscope.operators.segments import assign_clusters
@@ -81,7 +81,7 @@ def weekly_moves(placed: DataFrame) -> DataFrame:
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     """How users move between the stored segments from one week to the next."""
     models = stored_models(spark, folder, ["segment_scaler", "segment_kmeans"])
-    week = F.date_trunc("week", "event_time").cast("date")
+    week = utc_week(F.col("event_time"))
     features = group_features(clean_at(spark, folder).withColumn("week_start", week), WEEK_SCOPE)
     z = standardized(features, load_scaler(models, "segment_scaler", CLUSTER_FEATURES), CLUSTER_FEATURES)
     placed = assign_clusters(z, load_centroids(models, "segment_kmeans", CLUSTER_FEATURES), ZCOLS)

@@ -201,15 +201,7 @@ def _scored(rows: DataFrame, scaler, logit: Logit | None) -> DataFrame:
 def evaluate(test: DataFrame, scaler, logit: Logit | None) -> DataFrame:
     """Pooled metric rows on test rows; learned metrics are null when nothing was trained."""
     scored = _scored(test, scaler, logit)
-    if logit is not None:
-        return metrics.metric_rows(scored)
-    c = scored.agg(F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).alias("s0"),
-                   F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("s1"))
-    return c.select(F.inline(F.array(
-        *[metrics.kv(name, F.lit(None)) for name in ("accuracy", "precision", "recall", "f1", "roc_auc")],
-        metrics.kv("support_0", F.coalesce(F.col("s0"), F.lit(0))),
-        metrics.kv("support_1", F.coalesce(F.col("s1"), F.lit(0))),
-        metrics.kv("rows", F.coalesce(F.col("s0") + F.col("s1"), F.lit(0))))))
+    return metrics.support_rows(scored) if logit is None else metrics.metric_rows(scored)
 
 
 def _save_classifier(spark: SparkSession, folder: str, job: str, scaler, logit: Logit | None) -> None:

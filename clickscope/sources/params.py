@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,6 +196,17 @@ def read_saved_params(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), PARAMS)
 
 
+def save_next_version(spark: SparkSession, fitted: dict, path: str) -> None:
+    """Save each model of ``fitted`` under ``path`` with the version after its latest one there."""
+    try:
+        latest = next_versions(read_saved_params(spark, path), list(fitted))
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        latest = dict.fromkeys(fitted, 1)
+    save_params(spark, [row for name, model in fitted.items() for row in param_rows(name, latest[name], model)], path)
+
+
 def next_version(params: DataFrame, model: str) -> int:
     return next_versions(params, [model])[model]
 
