@@ -1,4 +1,4 @@
-"""What users do over time: carts left behind and moves between segments."""
+"""What users do over time: carts left behind, routes through the shop and moves between segments."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.cleaning import nan_to_null, utc_week
 from clickscope.operators.features import group_features
+from clickscope.operators.paths import frequent_paths
 from clickscope.operators.scaling import standardized
 from clickscope.operators.segments import assign_clusters
 from clickscope.plans.common import clean_at
 from clickscope.plans.ingest import BATCH_USER_FEATURES_SQL, CLEAN_EVENTS_SQL, EVENT_FEATURES_SQL
 from clickscope.plans.segments import SEGMENT_ASSIGN_CTES, ZCOLS, stored_models
-from clickscope.schemas import CLUSTER_FEATURES
+from clickscope.schemas import CLUSTER_FEATURES, PLACEHOLDER
 from clickscope.session import materialize
 from clickscope.sources.params import load_centroids, load_scaler
 
@@ -86,3 +87,12 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     z = standardized(features, load_scaler(models, "segment_scaler", CLUSTER_FEATURES), CLUSTER_FEATURES)
     placed = assign_clusters(z, load_centroids(models, "segment_kmeans", CLUSTER_FEATURES), ZCOLS)
     return weekly_moves(materialize(placed.select(*WEEK_SCOPE, "cluster")))
+
+
+def session_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes through the shop's categories that at least one in a hundred sessions share, and how many of those sessions buy."""
+    visits = clean_at(spark, folder).where(F.col("user_session") != PLACEHOLDER).select(
+        F.col("user_session").alias("visit"), F.col("category_code").alias("place"), F.unix_seconds("event_time").alias("at"), "event_type")
+    goals = materialize(visits.groupBy("visit").agg(F.coalesce(F.bool_or(F.col("event_type") == "purchase"), F.lit(False)).alias("reached")))
+    found = frequent_paths(visits.where(F.col("place") != PLACEHOLDER), goals)
+    return found.select("path", F.col("visits").alias("sessions"), F.col("reached").alias("buying_sessions"))
