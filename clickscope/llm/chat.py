@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Layouts: the field paths that make them up, and where each turn's role and text stand. A role in quotes is fixed.
 #: ``[]`` marks a list; its turns follow each other.
@@ -33,7 +34,7 @@ LAYOUTS = [
     [("'user'", "instruction"), ("'assistant'", "output")],
     [("'user'", "instruction+input"), ("'assistant'", "output")],
 ]
-#: Other names of the canonical roles.
+#: Names that layouts with the field "from" give the canonical roles; other layouts keep the names they have.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 TURNS = "array<struct<role: string, text: string>>"
 
@@ -85,7 +86,8 @@ def to_turns(record: dict) -> list[tuple[str, str]] | None:
     if mapping is None:
         return None
     text = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x, ensure_ascii=False)
-    return [(ROLES.get(text(role), text(role)), text(value)) for role_path, text_path in mapping
+    name = lambda role, path: ROLES.get(role, role) if path.endswith(".from") else role
+    return [(name(text(role), role_path), text(value)) for role_path, text_path in mapping
             for role, value in zip(_values(record, role_path), _values(record, text_path))]
 
 
@@ -197,7 +199,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
         if state is not None:
             yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(close(), schema)], names)
 
-    schema = [pa.from_numpy_dtype("int64") if kind == "bigint" else None, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    schema = [to_arrow_type(formatted.schema["conv_id"].dataType), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     ordered = (formatted.select("conv_id", "turn", "place", "formatted", "loss_start", "loss_end").repartition("conv_id")
                .sortWithinPartitions("conv_id", "turn", "place", "formatted").select("conv_id", "formatted", "loss_start", "loss_end"))
     return ordered.mapInArrow(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

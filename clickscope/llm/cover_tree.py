@@ -42,8 +42,9 @@ def build(points: np.ndarray, rows: np.ndarray | None = None, centre: int | None
     """Cover tree over ``points``.
 
     Each node picks centres among its points that lie more than half its
-    reach apart, and every point joins its nearest one. Small nodes, and
-    those whose points are all equal, are leaves.
+    reach apart, and every point joins its nearest one. Where nearly all points lie that far apart, a node
+    takes only so many centres that it has about as many as points for each; its children then
+    reach further, and their radii say how far. Small nodes, and those whose points are all equal, are leaves.
     """
     rows = np.arange(len(points)) if rows is None else rows
     centre = int(rows[0]) if centre is None else centre
@@ -59,15 +60,13 @@ def build(points: np.ndarray, rows: np.ndarray | None = None, centre: int | None
         return node
     reach = min(node.radius, reach or np.inf) / 2
     centres, nearest, owner = [centre], gaps, np.zeros(len(rows), dtype=int)
-    while nearest.max() > reach:
+    while nearest.max() > reach and len(centres) ** 2 <= len(rows):
         far = int(nearest.argmax())
         gap = distances(int(rows[far]))
         closer = gap < nearest
         owner[closer], nearest = len(centres), np.minimum(gap, nearest)
         centres.append(int(rows[far]))
-        if len(centres) ** 2 > 4 * len(rows):
-            return node  # points this far from each other gain nothing from more levels
-    node.children = [build(points, rows[owner == i], c, reach) for i, c in enumerate(centres)]
+    node.children = [build(points, rows[owner == i], c, max(reach, nearest.max())) for i, c in enumerate(centres)]
     return node
 
 

@@ -50,13 +50,13 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     compared without the blanks around them; blank lines are never
     boilerplate. Rows without a site don't add to a line's spread but lose
     boilerplate like others. Null and empty texts stay as they are. Rows that
-    repeat a doc_id are handled by the lines that any of them loses, extra
+    repeat a doc_id, and those without one, are handled by the lines that any of them loses, extra
     columns are ignored, and an empty table gives no rows.
     """
     found = stage(boilerplate_lines(docs, min_sites), "boilerplate")
     hits = (_lines(docs).join(found, ["line", "more"], "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("hits")))
     lines = F.split(F.col("text").cast("string"), "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("hits", F.xxhash64(F.trim(x))))
-    out = docs.select("doc_id", "text").join(hits, "doc_id", "left")
+    out = docs.select("doc_id", "text").join(hits.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     return out.select("doc_id", F.when(F.col("hits").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
                       F.when(F.col("hits").isNull(), 0).otherwise(F.size(lines) - F.size(kept)).cast("long").alias("removed_lines"))

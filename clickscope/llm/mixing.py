@@ -135,8 +135,8 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     from doc_id and text, which a rerun finds unchanged.
     """
     rows = with_row_key(docs)
-    key = F.struct(F.xxhash64("doc_id", F.col("text").cast("string")).alias("chance"), "_row")
-    copies = mix(rows.select(key.alias("doc_id"), "text", "source"), chance="doc_id.chance", **options)
+    key = F.struct(F.xxhash64("doc.doc_id", F.col("doc.text").cast("string")).alias("chance"), "_row")
+    copies = mix(rows.select(key.alias("doc_id"), "doc.text", "doc.source"), chance="doc_id.chance", **options)
     copies = copies.filter("copies > 0").select("doc_id._row", F.col("copies").alias("_copies"))
     return (rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+            .select("doc.*"))

@@ -286,11 +286,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     told apart by their place in the table. A row without doc_id stands for its group only if all its rows lack one.
     """
     rows = with_row_key(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    coded = stage(fingerprints(rows.select(order.alias("doc_id"), "text"), shingle_words), "fingerprints")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "_row")
+    coded = stage(fingerprints(rows.select(order.alias("doc_id"), "doc.text"), shingle_words), "fingerprints")
     codes = stage(coded.groupBy("code").agg(F.min("doc_id").alias("first")), "codes")
     labels = connected_components(near_pairs(codes.select("code", F.col("code").alias("node")), distance))
     grouped = codes.join(labels, codes["code"] == labels["node"], "left").select("first", F.coalesce("component", "code").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first._row").alias("_row"))
     others = stage(coded.select("doc_id._row").join(kept, "_row", "left_anti"), "near-duplicates")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    return rows.join(others, "_row", "left_anti").select("doc.*")

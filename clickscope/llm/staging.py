@@ -28,17 +28,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_key(docs: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of ``docs`` (default: all) with a column ``_row`` that tells each row from all others and is the same on every read.
+    """``columns`` of ``docs`` with a column ``_row`` that tells each row from all others and is the same on every read.
 
-    The key is the row's place in its file. A table that isn't read straight from Parquet files is staged first.
+    Without ``columns`` whole rows come as one struct ``doc``, so that no name of theirs can clash. The key is
+    the row's place in its file. A table that isn't read straight from Parquet files is staged first.
     """
     def keyed(df: DataFrame) -> DataFrame:
         file = df.metadataColumn("_metadata")
-        return df.select(*(columns or df.columns), F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("row")).alias("_row"))
+        place = F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("row"))
+        return df.select(*(columns or [F.struct(*(df[f"`{c}`"] for c in df.columns)).alias("doc")]), place.alias("_row"))
 
     if docs._jdf.queryExecution().analyzed().children().isEmpty():
         try:
             return keyed(docs)
         except AnalysisException:  # rows that lie in no file, or in one without row numbers
             pass
-    return keyed(stage(docs.select(*(columns or docs.columns)), "rows"))
+    return keyed(stage(docs.select(*columns) if columns else docs, "rows"))

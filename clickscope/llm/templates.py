@@ -86,6 +86,67 @@ def windows(texts: pa.Array, words: int, least_plain: int) -> tuple[np.ndarray,
     return row[keep], keep, readings, flat
 
 
+def literal_windows(texts: pa.Array, sizes: list[int], alone: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, position, hash) of all windows of ``sizes`` words as they stand in a column of texts.
+
+    Windows of fewer than ``alone`` words only count if they are the whole text.
+    """
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.fill_null(texts, "")))
+    edges = split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py()
+    coded = split.flatten().dictionary_encode()
+    hashes = np.array([_word(w)[0] for w in coded.dictionary.to_pylist()], dtype=np.uint64)[coded.indices.to_numpy()]
+    row, length, found = np.repeat(np.arange(len(texts)), np.diff(edges)), np.diff(edges), []
+    for size in sizes:
+        count = max(len(row) - size + 1, 0)
+        mixed = np.full(count, size, dtype=np.uint64)
+        for k in range(size):
+            mixed = (mixed ^ hashes[k:k + count]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+        own = row[:count]
+        at = np.flatnonzero((own == row[size - 1:]) & ((size >= alone) | (length[own] == size))) if count else np.empty(0, np.int64)
+        found.append((own[at], at, mixed[at].view(np.int64)))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _literal_items(benchmark: DataFrame, items: DataFrame, words: int, alone: int) -> DataFrame:
+    """(item_id, size, hash) for every literal window of the items that have no template window.
+
+    An item shorter than ``words`` words is one window.
+    """
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+
+    def run(batches):
+        for batch in batches:
+            for key, text in zip(batch.column(0), batch.column(1)):
+                size = min(len((text.as_py() or "").split()), words)
+                if size:
+                    hashes = np.unique(literal_windows(pa.array([text.as_py()]), [size], alone if size == words else 0)[2])
+                    yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(hashes), batch.column(0).type), pa.array([size] * len(hashes), pa.int32()),
+                                                      pa.array(hashes)], ["item_id", "size", "hash"])
+
+    rest = benchmark.join(items.select("item_id").distinct(), "item_id", "left_anti")
+    return rest.select("item_id", F.col("text").cast("string")).mapInArrow(run, f"item_id {kind}, size int, hash long")
+
+
+def _literal_matches(docs: DataFrame, items: DataFrame, alone: int) -> DataFrame:
+    """(doc_id, item_id, similarity): the share of each item's literal windows, as :func:`_literal_items` gives them, that a document has."""
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    kind, seen = docs.schema["doc_id"].dataType.simpleString(), _filter(items)
+
+    def run(batches):
+        for batch in batches:
+            for start, texts in slices(batch.column(1)):
+                row, _, hashes = literal_windows(texts, sizes, alone)
+                bit = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+                hit = (seen[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)).take(pa.array(row[hit])), pa.array(hashes[hit])], ["doc_id", "hash"])
+
+    own = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, hash long").distinct()
+    totals = items.groupBy("item_id").agg(F.count("*").alias("windows"))
+    return (own.join(items, "hash").groupBy("doc_id", "item_id").agg(F.count("*").alias("covered")).join(totals, "item_id")
+            .select("doc_id", "item_id", (F.col("covered") / F.col("windows")).alias("similarity")))
+
+
 def _window_rows(table: DataFrame, key: str, words: int, least_plain: int, seen: np.ndarray | None) -> DataFrame:
     """(key, position, window, hash, places, slots) of the template windows of ``table(key, text)``; with ``seen`` only those whose bit is set there.
 
@@ -157,12 +218,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, least_pl
     """Benchmark items that rows of ``docs(doc_id, text)`` contain: (doc_id, item_id, similarity).
 
     ``similarity`` is the share of the template windows of
-    ``benchmark(item_id, text)`` that the document has with consistent values. Items with
-    fewer than ``words`` words, null texts and rows without an id never match;
-    a repeated item counts once; extra columns are ignored.
+    ``benchmark(item_id, text)`` that the document has with consistent values. Items
+    without such a window, as they are shorter or mostly values, are searched for word by word; those of fewer than
+    ``least_plain`` words only match a text that consists of nothing else. If an item_id repeats with other texts, each
+    is searched for and the best match counts. Null and empty texts and rows without an id never
+    match, repeated rows count once, extra columns are ignored, and an empty table gives no rows.
     """
     docs, benchmark = docs.filter("doc_id is not null"), benchmark.filter("item_id is not null")
-    items = stage(_window_rows(benchmark.dropDuplicates(["item_id"]), "item_id", words, least_plain, None), "benchmark-windows")
+    benchmark = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text")).alias("item_id"), "text").dropDuplicates(["item_id"])
+    items = stage(_window_rows(benchmark, "item_id", words, least_plain, None), "benchmark-windows")
+    literal = stage(_literal_items(benchmark, items, words, least_plain), "literal-items")
     totals = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
     own = _window_rows(docs, "doc_id", words, least_plain, _filter(items)).drop("window", "places")
     item = items.select("item_id", F.col("position").alias("item_position"), "window", "hash", "places", F.col("slots").alias("item_slots"))
@@ -173,12 +238,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, least_pl
     found = (lined_up.select("doc_id", "item_id", _consistent(F.col("matches")).alias("found")).groupBy("doc_id", "item_id")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("covered")))
     share = F.col("covered") / F.col("windows")
-    return found.join(totals, "item_id").select("doc_id", "item_id", share.alias("similarity")).filter(F.col("similarity") >= similarity)
+    matches = found.join(totals, "item_id").select("doc_id", "item_id", share.alias("similarity"))
+    if not literal.isEmpty():
+        matches = matches.union(_literal_matches(docs, literal, least_plain))
+    return (matches.filter(F.col("similarity") >= similarity).groupBy("doc_id", F.col("item_id.item_id").alias("item_id"))
+            .agg(F.max("similarity").alias("similarity")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, each judged by its own text whatever its doc_id."""
     rows = with_row_key(docs)
-    found = contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark, **options)
+    found = contaminated(rows.select(F.col("_row").alias("doc_id"), "doc.text"), benchmark, **options)
     leaks = stage(found.select(F.col("doc_id").alias("_row")).distinct(), "contaminated")
-    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
+    return rows.join(leaks, "_row", "left_anti").select("doc.*")

@@ -47,6 +47,19 @@ def test_clustered_points_are_pruned(monkeypatch):
     assert sum(compared) < 0.25 * 400 * 8000
 
 
+def test_scattered_points_make_a_tree_too():
+    points = np.random.default_rng(8).integers(-900, 900, (5000, 64)).astype(float)
+    open_, places, nodes = [cover_tree.build(points)], [], 0
+    while open_:
+        node = open_.pop()
+        nodes += 1
+        assert np.sqrt(((points[node.rows] - node.centre) ** 2).sum(1)).max() <= node.radius * (1 + 1e-9)
+        assert node.children or len(node.rows) <= cover_tree.LEAF
+        open_ += node.children
+        places += [] if node.children else list(node.rows)
+    assert nodes > 50 and sorted(places) == list(range(5000))
+
+
 def test_unsound_vectors_take_no_part(spark):
     rows = [(0, [1.0, 2.0]), (1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]), (None, [1.0, 1.0]), (5, [0.5, -0.0001]), (6, [1.0]), (7, [])]
     vectors = cover_tree.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))

@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from clickscope.llm import line_spread
 
 
@@ -26,4 +28,6 @@ def test_removes_exactly_the_lines_of_many_sites(spark):
             kept = None if text is None else [x for x in text.split("\n") if len(sites[x.strip()]) < least]
             assert got[d].text == (None if kept is None else "\n".join(kept))
             assert got[d].removed_lines == (0 if kept is None else text.count("\n") + 1 - len(kept))
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert line_spread.drop_boilerplate(unnamed, 20).filter("contains(text, 'on every page')").count() == 0
     assert line_spread.drop_boilerplate(docs.limit(0)).count() == 0

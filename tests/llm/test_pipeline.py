@@ -20,7 +20,7 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir):
 
 def test_extra_columns_and_empty_tables(spark, data_dir, scratch):
     docs = spark.read.parquet(table_path(f"{data_dir}/sf0.001", "documents"))
-    named_alike = [F.lit("x").alias(c) for c in ("code", "component", "copies", "hash", "position", "score", "size", "slot", "target", "tokens")]
+    named_alike = [F.lit("x").alias(c) for c in ("code", "component", "copies", "hash", "position", "score", "size", "slot", "target", "tokens", "_row", "_copies", "_metadata", "doc", "_copy")]
     for name, table in (("extra", docs.select("*", *named_alike)), ("empty", docs.limit(0))):
         table.write.parquet(table_path(f"{scratch}/{name}", "documents"))
         for other in ("labels", "benchmark"):

@@ -1,5 +1,6 @@
 import base64
 import json
+from time import perf_counter
 
 from clickscope.llm import secret_scan
 from tests.llm.rows import documents
@@ -22,6 +23,14 @@ def kinds(text):
     return [(k, text[a:b]) for a, b, k in secret_scan.find_secrets(text)]
 
 
+def test_long_runs_take_linear_time():
+    # Made up for the test: text that starts a token at every third character.
+    started = perf_counter()
+    assert secret_scan.find_secrets("eyJ" * 350_000) == []
+    assert secret_scan.find_secrets("eyJa." * 200_000) == []
+    assert perf_counter() - started < 5
+
+
 def test_base_patterns():
     # Made-up credentials.
     assert kinds('x "Password" : "hunter22!" y') == [("assign", 'Password" : "hunter22')]

@@ -40,7 +40,7 @@ def test_names_that_open_sentences(spark):
 
 
 def test_odd_benchmarks(spark):
-    assert found(spark, [QUESTION, "too short"], ["too short", None, "", QUESTION, QUESTION]) == {(0, 3), (0, 4)}
+    assert found(spark, [QUESTION, "too short"], ["too short", None, "", QUESTION, QUESTION]) == {(0, 3), (0, 4), (1, 0)}
     assert found(spark, [], [QUESTION]) == set() and found(spark, [QUESTION], []) == set()
 
 
@@ -54,3 +54,15 @@ def test_rows_are_judged_by_their_own_text(spark):
     docs = documents(spark, [QUESTION, FILLER, QUESTION]).selectExpr("if(doc_id = 2, null, 1L) as doc_id", "text")
     kept = templates.drop_contaminated(docs, spark.createDataFrame([(0, QUESTION)], "item_id long, text string"))
     assert [r.text for r in kept.collect()] == [FILLER]
+
+
+def test_items_without_a_template_window(spark):
+    items = ["Name the capital city", "Yes", "12 7 300 45 8 99 1 6", QUESTION]
+    texts = [FILLER + "name the capital city. " + FILLER, "Yes", "Yes, " + FILLER, FILLER + "12 7 300 45 8 99 1 6", "12 7 300 45 8 98 1 6", "name the capital", QUESTION]
+    assert found(spark, texts, items) == {(0, 0), (1, 1), (3, 2), (6, 3)}
+
+
+def test_texts_that_share_an_item_id(spark):
+    bench = spark.createDataFrame([(1, QUESTION), (1, FILLER), (1, QUESTION), (1, None), (2, "")], "item_id int, text string")
+    got = templates.contaminated(documents(spark, [QUESTION, FILLER, "Something else is written here."]), bench).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1.0), (1, 1, 1.0)]
