@@ -9,10 +9,11 @@ only thing that reaches the driver.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from clickscope.functions.linalg import lit, nearest_center
 from clickscope.operators.chunks import CHUNKS_PER_BUCKET
 from clickscope.operators.prefix import running_totals
 from clickscope.operators.scaling import running_scaler
-from clickscope.session import materialize
 from clickscope.sources.params import Centroids, Projection
 
 
@@ -72,21 +72,37 @@ def update_centroids(centroids: Centroids, rows: list, zcols: list, prior: list
     return Centroids(centroids.features, tuple(centers)), counts
 
 
-def _best_start(centers: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int, rounds: int = 100) -> np.ndarray:
+def _weighted_sample(points: DataFrame, zcols: list, weight: str | None, size: int, seed: int) -> tuple:
+    """At most ``size`` points and their weights, drawn by weight; a weighted sum over them estimates the one over all points.
+
+    Chance is a hash of the coordinates, so it doesn't depend on the order of the rows. Points heavier than the
+    rest's share are always drawn with their own weight.
+    """
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    chance = (F.pmod(F.xxhash64(F.lit(seed), *zcols), F.lit(1 << 53)) + 1) / F.lit(float(1 << 53))
+    drawn = (points.select(*zcols, w.alias("_w"), (w / chance).alias("_p")).where("_w > 0")
+             .orderBy(F.desc("_p"), *zcols).limit(size + 1).toPandas())
+    least = drawn["_p"].iloc[size] if len(drawn) > size else 0.0
+    drawn = drawn.iloc[:size]
+    return drawn[zcols].to_numpy(float), np.maximum(drawn["_w"].to_numpy(float), least)
+
+
+def _best_start(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int, rounds: int = 100) -> np.ndarray:
     """Cheapest k centres of few weighted points over many k-means++ starts."""
-    rng, best = np.random.default_rng(seed), (np.inf, centers[:k])
-    gaps = lambda c: ((centers[:, None] - c) ** 2).sum(2)
+    rng, best = np.random.default_rng(seed), (np.inf, points[:k])
+    squares = (points ** 2).sum(1)[:, None]
+    gaps = lambda c: np.maximum(squares + (c ** 2).sum(1) - 2 * points @ c.T, 0)
     for _ in range(starts):
-        chosen = centers[[rng.choice(len(centers), p=weights / weights.sum())]]
-        while len(chosen) < min(k, len(centers)):
+        chosen = points[[rng.choice(len(points), p=weights / weights.sum())]]
+        while len(chosen) < min(k, len(points)):
             chance = weights * gaps(chosen).min(1)
             if not chance.sum():
                 break
-            chosen = np.vstack([chosen, centers[rng.choice(len(centers), p=chance / chance.sum())]])
+            chosen = np.vstack([chosen, points[rng.choice(len(points), p=chance / chance.sum())]])
         for _ in range(rounds):
-            owner, before = gaps(chosen).argmin(1), chosen
-            chosen = np.array([np.average(centers[owner == i], axis=0, weights=weights[owner == i]) if (owner == i).any() else c
-                               for i, c in enumerate(chosen)])
+            own = (gaps(chosen).argmin(1)[:, None] == np.arange(len(chosen))) * weights[:, None]
+            mass, before = own.sum(0), chosen
+            chosen = np.where(mass[:, None] > 0, own.T @ points / np.where(mass, mass, 1)[:, None], chosen)
             if np.allclose(before, chosen):
                 break
         cost = float((weights * gaps(chosen).min(1)).sum())
@@ -94,47 +110,57 @@ def _best_start(centers: np.ndarray, weights: np.ndarray, k: int, starts: int, s
     return best[1]
 
 
-def fit_kmeans(points: DataFrame, zcols: list, features: list, k: int = 5, seed: int = 42,
-               weight: str | None = None, starts: int = 100, summary: int = 256, polish: int = 300) -> tuple:
+def _moments(table: DataFrame, centers: np.ndarray) -> dict:
+    """Weight and weighted sum of the points nearest to each centre, from ``table(weight, *coordinates)``.
+
+    The centres are data and not part of the query, so that all steps of a fit run the same compiled plan.
+    """
+    names = ["cluster", "mass", *(f"s{i}" for i in range(centers.shape[1]))]
+
+    def run(batches):
+        total = np.zeros((len(centers), centers.shape[1] + 1))
+        for batch in batches:
+            w, *x = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            x = np.column_stack(x)
+            nearest = np.column_stack([((x - c) ** 2).sum(1) for c in centers]).argmin(1)
+            own = (nearest[:, None] == np.arange(len(centers))) * w[:, None]
+            total += np.column_stack([own.sum(0), own.T @ x])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(centers))), *map(pa.array, np.ascontiguousarray(total.T))], names)
+
+    sums = table.mapInArrow(run, "cluster long, " + ", ".join(f"{n} double" for n in names[1:])).groupBy("cluster").agg(*(F.sum(n) for n in names[1:]))
+    return {r[0]: np.array(r[1:]) for r in sums.collect() if r[1]}
+
+
+def fit_kmeans(points: DataFrame, zcols: list, features: list, k: int = 5, seed: int = 42, weight: str | None = None,
+               starts: int = 50, sample: int = 4096, polish: int = 300, still: float = 1e-7) -> tuple:
     """k-means on weighted points, from the best of many starts.
 
-    A single start often ends in a poor local optimum. So Spark ML first sums
-    up all points as ``summary`` weighted centres, many starts are tried on
-    those, and the cheapest goes through Lloyd steps over all points until the
-    centroids stop moving. Points are laid out by their own values first, so
-    the input's partitioning doesn't change the result.
+    A single start often ends in a poor local optimum. So many are tried on a weighted
+    sample of at most ``sample`` points, and the cheapest goes through Lloyd steps over all points
+    until no centroid moves by more than ``still``. After ``polish`` steps the centroids reached
+    are returned with a warning.
 
     Centroids are renumbered by ascending coordinates (first feature first), so
-    the numbering does not depend on the seeding. Returns (Centroids, counts).
+    the numbering does not depend on the seeding. Returns (Centroids, counts), both empty without points.
     """
-    own = [*zcols, weight] if weight else list(zcols)
-    points = materialize(points.select(*own).repartition(*zcols).sortWithinPartitions(*own))
-    vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(points)
-    km = KMeans(k=summary, seed=seed, featuresCol="_v", predictionCol="_c", maxIter=5, initMode="k-means||")
-    model = (km.setWeightCol(weight) if weight else km).fit(vec)
-    mass = {r["_c"]: r["m"] for r in model.transform(vec).groupBy("_c").agg(
-        F.sum(F.col(weight).cast("double") if weight else F.lit(1.0)).alias("m")).collect()}
-    centers = np.array(model.clusterCenters())[sorted(mass)]
-    start = _best_start(centers, np.array([mass[i] for i in sorted(mass)]), k, starts, seed)
-    cents = Centroids(tuple(features), tuple(tuple(float(x) for x in c) for c in start))
-    counts = None
+    drawn, weights = _weighted_sample(points, zcols, weight, sample, seed)
+    if not len(drawn):
+        return Centroids(tuple(features), ()), []
+    centers = _best_start(drawn, weights, k, starts, seed)
+    table = points.select((F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"), *zcols)
+    mass, moved = np.zeros(len(centers)), np.inf
     for _ in range(polish):
-        rows = cluster_moments(points, cents, zcols, weight)
-        by_id = {r["_c"]: r for r in rows}
-        new = []
-        for i, c in enumerate(cents.centers):
-            r = by_id.get(i)
-            new.append(tuple(r[zc] / r["_m"] for zc in zcols) if r is not None and r["_m"] else tuple(c))
-        counts = [by_id[i]["_m"] if i in by_id else 0.0 for i in range(len(cents.centers))]
-        moved = max(max(abs(a - b) for a, b in zip(x, y)) for x, y in zip(new, cents.centers))
-        cents = Centroids(cents.features, tuple(new))
-        if moved < 1e-9:
+        found, before, mass = _moments(table, centers), centers, np.zeros(len(centers))
+        centers = centers.copy()
+        for i, sums in found.items():
+            mass[i], centers[i] = sums[0], sums[1:] / sums[0]
+        moved = np.abs(centers - before).max(initial=0)
+        if moved < still:
             break
     else:
-        raise RuntimeError(f"k-means still moved by {moved} after {polish} steps")
-    order = sorted(range(len(cents.centers)), key=lambda i: cents.centers[i])
-    ordered = Centroids(cents.features, tuple(cents.centers[i] for i in order))
-    return ordered, [counts[i] for i in order] if counts else [0.0] * len(order)
+        warnings.warn(f"k-means centroids still moved by {moved} after {polish} steps", stacklevel=2)
+    order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
+    return Centroids(tuple(features), tuple(tuple(map(float, centers[i])) for i in order)), [float(mass[i]) for i in order]
 
 
 def fit_pca(points: DataFrame, zcols: list, features: list, n_components: int = 3,

@@ -15,6 +15,10 @@ EVENT_FIELDS = {
 }
 
 
+#: Text that is a number: digits with a sign and, for prices, a fraction and an exponent.
+NUMBERS = {"bigint": r"\A[+-]?[0-9]+\z", "double": r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"}
+
+
 def _fields(text, count: int) -> Column:
     """The first ``count`` fields of one CSV line as an array; empty ones, quoted or not, are null."""
     names = [f"c{i}" for i in range(count)]
@@ -41,7 +45,7 @@ def parse_event_lines(lines: DataFrame, chunk_rows: int = 50_000) -> DataFrame:
     def field(name: str, kind: str):
         place = F.array_position("names", F.lit(name)).cast("int")
         text = F.when(place > 0, F.get("fields", place - 1))
-        return (text if kind == "string" else text.try_cast(kind)).alias(name)
+        return (text if kind == "string" else F.when(text.rlike(NUMBERS[kind]), text.try_cast(kind))).alias(name)
 
     return rows.select("file_name", "row_no", F.floor(F.col("row_no") / chunk_rows).cast("long").alias("batch_id"),
                        *(field(n, k) for n, k in EVENT_FIELDS.items()))

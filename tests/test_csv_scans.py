@@ -46,3 +46,11 @@ def test_profiles_by_header(spark):
     got = sorted((r.file_id, r.cluster, r["count"], r.hour_span, r.perc_total)
                  for r in parse_profiles(spark.createDataFrame(files, "file_id long, content string")).collect())
     assert got == [(1, 0, 442100, 1.5, None), (1, 2, 7, None, None), (2, 1, 285925, None, 100.0)]
+
+
+def test_only_plain_numbers_count(spark):
+    texts = ["12", "-3", "12d", "NaN", "Infinity", " 7", "1e2", ".5", "5.", "1_000", "0x1F", "n/a", "9" * 30]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(["price,user_id", *(f"{t},{t}" for t in texts)])], "file_name string, line_id long, text string")
+    got = {r.row_no: (r.price, r.user_id) for r in parse_event_lines(lines).collect()}
+    want = {"12": (12.0, 12), "-3": (-3.0, -3), "1e2": (100.0, None), ".5": (0.5, None), "5.": (5.0, None), "9" * 30: (float("9" * 30), None)}
+    assert got == {i: want.get(t, (None, None)) for i, t in enumerate(texts)}

@@ -2,6 +2,9 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
+from clickscope.functions.cleaning import utc_week
 from clickscope.plans import journeys
 from clickscope.schemas import RAW_EVENTS
 
@@ -34,3 +37,14 @@ def test_weekly_moves(spark):
               (day(2025, 11, 24), 1, 2)]
     got = journeys.weekly_moves(spark.createDataFrame(placed, "week_start date, user_id long, cluster int")).collect()
     assert sorted(map(tuple, got)) == [(day(2025, 11, 3), -1, 0, 1), (day(2025, 11, 3), 0, 3, 1), (day(2025, 11, 3), 4, -1, 1)]
+
+
+def test_weeks_start_on_monday_in_utc(spark):
+    times = spark.sql("SELECT timestamp_seconds(1762732800 + h * 3600) AS t, h FROM VALUES (-1), (0) AS v(h)")  # Monday, 10 November 2025, 0:00 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/Los_Angeles", "Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert [str(r.w) for r in times.select(utc_week(F.col("t")).alias("w")).orderBy("h").collect()] == ["2025-11-03", "2025-11-10"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -38,6 +38,14 @@ def test_kmeans_recovers_planted_groups(spark):
     assert again.centers == cents.centers
 
 
+def test_kmeans_always_returns_centroids(spark):
+    points = planted(spark)
+    with pytest.warns(UserWarning, match="still moved"):
+        cents, counts = fit_kmeans(points, Z, Z, k=3, sample=20, polish=1, still=0.0)
+    assert len(cents.centers) == 3 and sum(counts) == 300
+    assert fit_kmeans(points.limit(0), Z, Z)[1] == []
+
+
 def test_pca_axes_orthonormal_and_ordered(spark):
     df = planted(spark)
     proj, kept, every = fit_pca(df, Z, Z, 3, weight="rows")
