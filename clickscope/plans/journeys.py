@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.cleaning import nan_to_null, utc_week
-from clickscope.operators.features import group_features
+from clickscope.operators.features import group_features, hours_between
 from clickscope.operators.paths import frequent_paths
 from clickscope.operators.scaling import standardized
 from clickscope.operators.segments import assign_clusters
@@ -49,6 +49,30 @@ GROUP BY week_start, from_cluster, to_cluster
 """
 
 
+# Every purchase with the user's latest cart event of that product up to then.
+CART_ATTRIBUTION_SQL = "WITH c AS (" + CLEAN_EVENTS_SQL + r"""),
+a AS (SELECT *, max(CASE WHEN event_type = 'cart' THEN event_time END) OVER (
+        PARTITION BY user_id, product_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS carted_at
+      FROM c WHERE user_id IS NOT NULL)
+SELECT line_no, user_id, product_id, event_time AS purchased_at, carted_at,
+       (epoch_us(event_time) - epoch_us(carted_at)) / 3.6e9 AS hours_between
+FROM a WHERE event_type = 'purchase'
+"""
+
+# Users who view, cart and buy, and revenue, for each part of the dotted category path.
+CONVERSION_FUNNEL_SQL = "WITH c AS (SELECT DISTINCT ON (line_no) * FROM (" + CLEAN_EVENTS_SQL + r""")),
+l AS (SELECT *, 0 AS level, 'all' AS category FROM c
+      UNION ALL
+      SELECT c.*, k AS level, array_to_string(string_split(category_code, '.')[1:k], '.') AS category
+      FROM c, unnest(range(1, len(string_split(category_code, '.')) + 1)) AS t(k))
+SELECT level::INTEGER AS level, category, count(DISTINCT user_id) FILTER (WHERE event_type = 'view') AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'cart') AS carters,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers,
+       coalesce(sum(price) FILTER (WHERE event_type = 'purchase' AND isfinite(price)), 0) AS revenue
+FROM l GROUP BY level, category
+"""
+
+
 def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
     """Products that users put in the cart and then neither bought nor removed."""
     kind, price = F.col("event_type"), nan_to_null(F.col("price"))
@@ -96,3 +120,42 @@ def session_paths(spark: SparkSession, folder: str) -> DataFrame:
     goals = materialize(visits.groupBy("visit").agg(F.coalesce(F.bool_or(F.col("event_type") == "purchase"), F.lit(False)).alias("reached")))
     found = frequent_paths(visits.where(F.col("place") != PLACEHOLDER), goals)
     return found.select("path", F.col("visits").alias("sessions"), F.col("reached").alias("buying_sessions"))
+
+
+def cart_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """For every purchase the cart event that led to it, and the hours in between."""
+    kind = F.col("event_type")
+    rows = clean_at(spark, folder).where(F.col("user_id").isNotNull() & kind.isin("cart", "purchase")).select(
+        "line_no", "user_id", "product_id", "event_time", kind)
+    # Carts of the same second are one, so that repeated lines add nothing to a busy product's window.
+    carts = rows.where(kind == "cart").groupBy("user_id", "product_id", "event_time").agg(F.lit(None).cast("long").alias("line_no"), F.lit("cart").alias("event_type"))
+    so_far = Window.partitionBy("user_id", "product_id").orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.max(F.when(kind == "cart", F.col("event_time"))).over(so_far)
+    both = rows.where(kind == "purchase").unionByName(carts).withColumn("carted_at", latest)
+    return both.where(kind == "purchase").select(
+        "line_no", "user_id", "product_id", F.col("event_time").alias("purchased_at"), "carted_at",
+        hours_between(F.col("event_time"), F.col("carted_at")).alias("hours_between"))
+
+
+def conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users view, cart and buy in each category and subcategory, and the revenue there.
+
+    Rows are first reduced to what each user did in each category, so the levels multiply
+    users and not events.
+    """
+    clean, kind, price = clean_at(spark, folder), F.col("event_type"), nan_to_null(F.col("price"))
+    steps = {"viewers": "view", "carters": "cart", "buyers": "purchase"}
+    did = clean.groupBy("category_code", "user_id").agg(*(F.coalesce(F.bool_or(kind == t), F.lit(False)).alias(c) for c, t in steps.items()))
+    paid = clean.where(kind == "purchase").dropDuplicates(["line_no"]).groupBy("category_code").agg(
+        F.sum(F.when(F.abs(price) < float("inf"), price)).alias("revenue"))
+
+    def levels(df: DataFrame) -> DataFrame:
+        parts = F.split("category_code", r"\.")
+        groups = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda k: F.struct(
+            k.alias("level"), F.when(k == 0, "all").otherwise(F.array_join(F.slice(parts, 1, k), ".")).alias("category")))
+        return df.select("*", F.inline(groups))
+
+    users = levels(did).groupBy("level", "category", "user_id").agg(*(F.bool_or(c).alias(c) for c in steps))
+    counts = users.groupBy("level", "category").agg(*(F.count_if(F.col(c) & F.col("user_id").isNotNull()).alias(c) for c in steps))
+    revenue = levels(paid).groupBy("level", "category").agg(F.sum("revenue").alias("revenue"))
+    return counts.join(revenue, ["level", "category"], "left").select("level", "category", *steps, F.coalesce("revenue", F.lit(0.0)).alias("revenue"))

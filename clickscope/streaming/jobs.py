@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.functions.cleaning import chunk_of
 from clickscope.operators import chunks, profiles
-from clickscope.operators.features import clean_events, event_features
+from clickscope.operators.features import clean_events, event_features, with_batches
 from clickscope.operators.prefix import running_totals
 from clickscope.plans.purchase import score
 from clickscope.plans.segments import SEGMENT_ENRICHMENT_SQL, enrich
-from clickscope.schemas import FEATURE_COLUMNS, PROFILE_COLUMNS, SCORED_COLUMNS
+from clickscope.schemas import CHUNK_SIZE, FEATURE_COLUMNS, PROFILE_COLUMNS, SCORED_COLUMNS
 from clickscope.sources.tables import params_at, table_path
 from clickscope.streaming.runner import overwrite_chunks, read_table, run_chunk_stream, state_dir
 
@@ -37,17 +38,32 @@ QUALITY_COLUMNS = ["batch_id", "rows", "repeated", "bad_time", "off_month", "kep
 
 # ---------------------------------------------------------------- ingest
 
+#: Chunks that the ingest finishes together; a stop repeats at most so many.
+CHUNKS_PER_STEP = 8
+
+
+def _unfinished_steps(raw: DataFrame, out_dir: str, epoch_id: int) -> list:
+    """Chunks of a micro-batch that its ledger entries don't list yet, in order, CHUNKS_PER_STEP at a time."""
+    ledger = read_table(raw.sparkSession, f"{out_dir}/ledger", ["batch_id", "rows", "epoch"], "batch_id bigint, rows bigint, epoch bigint")
+    done = ledger.where(F.col("epoch") == epoch_id).select("batch_id")
+    left = [r[0] for r in with_batches(raw).select("batch_id").distinct().join(done, "batch_id", "left_anti").orderBy("batch_id").collect()]
+    return [left[i:i + CHUNKS_PER_STEP] for i in range(0, len(left), CHUNKS_PER_STEP)]
+
+
 def resumable_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Clean and featurise only export lines not yet processed; returns the feature table.
 
     Each chunk's features use only that chunk's rows, and a chunk processed
-    again after a restart replaces its earlier output. The ledger keeps one
-    row count per chunk; running totals are added on read.
+    again after a restart replaces its earlier output. The ledger keeps each chunk's row count
+    (running totals are added on read) and the micro-batch that finished it, so that
+    a restart within a large file goes on after the last finished step.
     """
     def handle(raw: DataFrame, epoch_id: int) -> None:
-        clean = clean_events(raw)
-        overwrite_chunks(event_features(clean), f"{out_dir}/features")
-        overwrite_chunks(chunks.ingest_ledger(raw).select("batch_id", "rows"), f"{out_dir}/ledger")
+        for step in _unfinished_steps(raw, out_dir, epoch_id):
+            part = raw.where(chunk_of("line_no", CHUNK_SIZE).isin(step))
+            overwrite_chunks(event_features(clean_events(part)), f"{out_dir}/features")
+            rows = chunks.ingest_ledger(part).select("batch_id", "rows", F.lit(epoch_id).cast("long").alias("epoch"))
+            overwrite_chunks(rows, f"{out_dir}/ledger")
 
     run_chunk_stream(spark, source, f"{out_dir}/checkpoint", handle)
     return read_table(spark, f"{out_dir}/features", FEATURE_COLUMNS, FEATURES_SCHEMA)

@@ -53,6 +53,28 @@ def test_resumed_ingest_equals_batch(spark, data_dir, scratch):
     assert led == ref
 
 
+def test_stopped_ingest_goes_on_within_a_file(spark, data_dir, scratch, monkeypatch):
+    source, out, written = f"{data_dir}/sf0.1/shop_events.parquet", f"{scratch}/out", []
+    plain = jobs.overwrite_chunks
+
+    def overwrite(df, path):
+        if path.endswith("features"):
+            if len(written) == 3:
+                written.append(None)
+                raise RuntimeError("stopped by the test")
+            written.append({r.batch_id for r in df.select("batch_id").distinct().collect()})
+        plain(df, path)
+
+    monkeypatch.setattr(jobs, "CHUNKS_PER_STEP", 2)
+    monkeypatch.setattr(jobs, "overwrite_chunks", overwrite)
+    with pytest.raises(Exception, match="stopped by the test"):
+        jobs.resumable_ingest(spark, source, out)
+    got = jobs.resumable_ingest(spark, source, out)
+    before, after = set().union(*written[:3]), set().union(*written[4:])
+    assert before == set(range(6)) and not before & after
+    assert_same_rows(got.toArrow(), ingest.features_at(spark, f"{data_dir}/sf0.1").toArrow())
+
+
 def test_online_kmeans_restart_equals_single_run(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.1"
     staged = f"{scratch}/staged"
