@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.operators import metrics
+from clickscope.operators.calibration import calibrate, fit_calibration
+from clickscope.session import job_dir
 from clickscope.sources.tables import scores_at
 
 BY_MODEL = ("model",)
@@ -192,3 +194,10 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     out = metric_list.join(wide, "metric", "left")
     return out.select("metric", F.col(COMPARED[0]).alias("undersampled"), F.col(COMPARED[1]).alias("smote"),
                       (F.col(COMPARED[1]) - F.col(COMPARED[0])).alias("difference"))
+
+
+def calibrated_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored score with the true purchase probability it stands for; each model's mapping is stored for new scores."""
+    scores, path = scores_at(spark, folder), f"{job_dir(spark, 'calibrated_scores', folder)}/mapping"
+    fit_calibration(scores).write.mode("overwrite").parquet(path)
+    return calibrate(scores, spark.read.parquet(path))
