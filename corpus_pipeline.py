@@ -4,6 +4,11 @@ Every stage takes (spark, docs, sf_dir), works on all that the stage before it k
 returns the documents that go on; the last one returns the manifest
 of the token shards. Each stage's result is written as Parquet and read again
 by the next, so a lost executor never costs more than the stage at work.
+
+Every row is judged by its own text, also if its doc_id is null or repeats. Null and
+empty texts are near duplicates of each other, so one of them at most reaches
+the mix, which takes no text without words. Further columns stay with their rows,
+whatever their names. An empty documents table gives an empty manifest.
 """
 
 from __future__ import annotations
