@@ -50,6 +50,7 @@ SELECT user_id, min(event_time) AS started_at, max(event_time) AS ended_at, coun
 FROM numbered GROUP BY user_id, visit"""
 
 SPAN = "user_id bigint, first bigint, last bigint, events bigint, carts bigint, purchases bigint"
+FIGURES = ["first", "last", "events", "carts", "purchases"]
 VISIT = "user_id bigint, started_at timestamp, ended_at timestamp, events bigint, carts bigint, purchases bigint"
 COLUMNS = ["user_id", "started_at", "ended_at", "events", "carts", "purchases"]
 
@@ -84,12 +85,13 @@ def _follow(pause: int):
         known = [list(v) for v in state.get[0]] if state.exists else []
         visits = known
         for rows in batches:
-            visits = join_spans(visits + rows.drop(columns="user_id").values.tolist(), pause)
+            visits = join_spans(visits + [list(v) for v in zip(*(rows[c].tolist() for c in FIGURES))], pause)
         state.update((visits,))
         before, starts = {v[0]: v for v in known}, {v[0] for v in visits}
-        changed = [[key[0], *v, False] for v in visits if before.get(v[0]) != v]
-        changed += [[key[0], *v, True] for v in known if v[0] not in starts]
-        yield pd.DataFrame(changed, columns=["user_id", "first", "last", "events", "carts", "purchases", "withdrawn"])
+        changed = [(key[0], *v, False) for v in visits if before.get(v[0]) != v]
+        changed += [(key[0], *v, True) for v in known if v[0] not in starts]
+        if changed:
+            yield pd.DataFrame(dict(zip(["user_id", *FIGURES, "withdrawn"], zip(*changed))))
     return update
 
 
