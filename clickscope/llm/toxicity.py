@@ -1,11 +1,11 @@
 """Toxicity scores from a small recurrent network over characters and words.
 
-A word enters with the evidence that the labels give on the word itself and on
-its letter sequences, so unseen forms of a known insult still look like it.
-A bidirectional gated recurrent network reads windows of words, attention
+A bidirectional gated recurrent layer reads the letters of every word, so unseen forms
+of a known insult still look like it. Words of several training documents also have a vector of
+their own. A second such layer reads windows of these words, attention
 pools its states, and a document's score is that of its worst window; windows
-overlap by half, so every passage is seen whole. Training runs in numpy on a
-bounded sample.
+overlap by half, so every passage is seen whole. All weights and vectors are learned together,
+in numpy on a bounded sample.
 """
 
 from __future__ import annotations
@@ -16,44 +16,35 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.llm.tokenization import slices
 
-GRAMS = (3, 4, 5)
-#: Inputs of a word, states of either direction, and entries of each evidence table.
-WIDTH, STATE, TABLE = 1 + len(GRAMS), 8, 1 << 18
+#: States of either direction over words and over letters, and length of a word's own vector.
+STATE, LETTER_STATE, VECTOR = 8, 8, 8
+#: Letters share this many input rows, by code point; row 0 stands for the places after a word's end.
+LETTERS = 512
+#: Longer words are read in pieces of this many letters.
+LONGEST = 16
+#: Words of fewer training documents have no vector of their own.
+KNOWN_FROM = 4
+#: Letters that words share with their other forms; used to choose the first windows to learn from.
+STEM = 6
 WINDOW, STEP = 32, 16
 AROUND = " .,;:!?\"'()[]{}<>«»„“”‘’…*_|`~%&$#"
-#: Gate input that leaves the state as it is; used where a window is longer than its text.
+#: Gate input that leaves the state as it is; used past the end of a word or text.
 HOLD = 30.0
 
 
-def word_ids(words: list[str]) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words], dtype=np.uint64).astype(np.int64) % TABLE
-
-
-def letter_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed letter sequences of all words, with word edges as letters of their own.
-
-    Returns ids and whether they count, both (len(GRAMS), places), and the first place of every word.
-    """
-    codes = np.frombuffer(("\x01" + "\x01".join(words) + "\x01" * max(GRAMS)).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    places = len(codes) - max(GRAMS)
-    edge = np.flatnonzero(codes == 1)
-    starts = edge[:len(words)]
-    room = np.repeat(edge[1:len(words) + 1] - starts, np.diff(np.append(starts, places)))
-    room = room - (np.arange(places) - np.repeat(starts, np.diff(np.append(starts, places))))
-    ids, valid, mixed = [], [], np.zeros(places, dtype=np.uint32)
-    for k in range(max(GRAMS)):
-        mixed = (mixed ^ codes[k:k + places]) * np.uint32(0x9E3779B1)
-        mixed ^= mixed >> np.uint32(15)
-        if k + 1 in GRAMS:
-            ids.append(mixed % np.uint32(TABLE))
-            valid.append(room >= k)
-    return np.array(ids, dtype=np.int64), np.array(valid), starts
+def letter_codes(words: list[str]) -> np.ndarray:
+    """Rows of the letter inputs for every word, (letters of the longest word, words), 0 past a word's end."""
+    sizes = np.array([len(w) for w in words])
+    longest = max(sizes.max(), 1)
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4") % (LETTERS - 1) + 1
+    grid = np.zeros((len(words), longest), dtype=np.int64)
+    grid[np.arange(longest) < sizes[:, None]] = codes
+    return grid.T
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -61,16 +52,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _gru(inputs: np.ndarray, recurrent: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-    """States of a gated recurrent layer over ``inputs`` (time, batch, 3 x STATE); with ``keep`` also what its gradient needs."""
-    state = np.zeros((inputs.shape[1], STATE), dtype=np.float32)
-    states, trace = np.empty((*inputs.shape[:2], STATE), dtype=np.float32), []
+    """States of a gated recurrent layer over ``inputs`` (time, batch, 3 x size); with ``keep`` also what its gradient needs."""
+    size = len(recurrent)
+    state = np.zeros((inputs.shape[1], size), dtype=np.float32)
+    states, trace = np.empty((*inputs.shape[:2], size), dtype=np.float32), []
     for t, x in enumerate(inputs):
         pulled = state @ recurrent
-        gates = _sigmoid(x[:, :2 * STATE] + pulled[:, :2 * STATE])
-        hold, reset = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(x[:, 2 * STATE:] + reset * pulled[:, 2 * STATE:])
+        gates = _sigmoid(x[:, :2 * size] + pulled[:, :2 * size])
+        hold, reset = gates[:, :size], gates[:, size:]
+        new = np.tanh(x[:, 2 * size:] + reset * pulled[:, 2 * size:])
         if keep:
-            trace.append((state, hold, reset, new, pulled[:, 2 * STATE:]))
+            trace.append((state, hold, reset, new, pulled[:, 2 * size:]))
         state = new + hold * (state - new)
         states[t] = state
     return states, trace
@@ -78,14 +70,15 @@ def _gru(inputs: np.ndarray, recurrent: np.ndarray, keep: bool = False) -> tuple
 
 def _gru_gradient(up: np.ndarray, trace: list, recurrent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of a recurrent layer's inputs and weights from those of its states."""
-    inputs, weights, back = np.empty((*up.shape[:2], 3 * STATE), np.float32), np.zeros_like(recurrent), 0
+    size = len(recurrent)
+    inputs, weights, back = np.empty((*up.shape[:2], 3 * size), np.float32), np.zeros_like(recurrent), 0
     for t in range(len(up) - 1, -1, -1):
         before, hold, reset, new, pulled = trace[t]
         d = up[t] + back
         d_new = d * (1 - hold) * (1 - new * new)
         inputs[t] = np.concatenate([d * (before - new) * hold * (1 - hold), d_new * pulled * reset * (1 - reset), d_new], axis=1)
         through = inputs[t].copy()
-        through[:, 2 * STATE:] *= reset
+        through[:, 2 * size:] *= reset
         weights += before.T @ through
         back = d * hold + through @ recurrent.T
     return inputs, weights
@@ -96,16 +89,34 @@ class ToxicityModel:
     """Weights of the network and the line that turns a document's worst window into a probability."""
 
     weights: dict[str, np.ndarray]
+    known: pa.Array
     scale: float = 1.0
     shift: float = 0.0
 
-    def embed(self, words: list[str]) -> np.ndarray:
-        """Vectors of distinct words."""
-        if not words:
-            return np.empty((0, WIDTH), np.float32)
-        ids, valid, starts = letter_grams(words)
-        letters = [np.add.reduceat(table[i] * v, starts) for table, i, v in zip(self.weights["letters"], ids, valid)]
-        return np.stack([self.weights["words"][word_ids(words)], *letters], axis=1)
+    def places(self, words: list[str]) -> np.ndarray:
+        """Rows of the words' own vectors; 0 for words without one."""
+        return pc.add(pc.fill_null(pc.index_in(pa.array(words, pa.string()), value_set=self.known), -1), 1).to_numpy()
+
+    def spell(self, codes: np.ndarray, keep: bool = False):
+        """What the letters say of every word: the last states of both directions."""
+        w, third = self.weights, 3 * LETTER_STATE
+        table = w["letters"].copy()
+        table[0] = 0
+        table[0, :LETTER_STATE] = table[0, third:third + LETTER_STATE] = HOLD
+        x = table[codes]
+        ahead, trace = _gru(x[:, :, :third], w["letters_ahead"], keep)
+        back, back_trace = _gru(x[::-1, :, third:], w["letters_back"], keep)
+        spelled = np.concatenate([ahead[-1], back[-1]], axis=1)
+        return (spelled, (trace, back_trace)) if keep else spelled
+
+    def embed(self, words: list[str], block: int = 4096) -> np.ndarray:
+        """Vectors of distinct words: their own, if they have one, and what their letters say."""
+        vectors = np.empty((len(words), VECTOR + 2 * LETTER_STATE), np.float32)
+        vectors[:, :VECTOR] = self.weights["words"][self.places(words)]
+        order = np.argsort([len(w) for w in words], kind="stable")
+        for some in (order[k:k + block] for k in range(0, len(words), block)):
+            vectors[some, VECTOR:] = self.spell(letter_codes([words[i] for i in some]))
+        return vectors
 
     def window_logits(self, vectors: np.ndarray, windows: np.ndarray, keep: bool = False):
         """Logit of every window; ``windows`` (WINDOW, n) points into ``vectors``, with len(vectors) for no word."""
@@ -146,7 +157,8 @@ class ToxicityModel:
 
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct lower-case words of a column, the words of all texts as places among them, and where each text's words begin and end."""
-    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))))
+    short = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), rf"(\S{{{LONGEST}}})", r"\1 ")
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(short))
     coded = pc.utf8_trim(split.flatten(), AROUND).dictionary_encode()
     edges = split.offsets.to_numpy().astype(np.int64)
     which, edges = coded.indices.to_numpy(), edges - edges[0]
@@ -167,100 +179,127 @@ def window_index(which: np.ndarray, edges: np.ndarray, nothing: int) -> tuple[np
     return np.where(at < edges[owner + 1], np.append(which, nothing)[np.minimum(at, len(which))], nothing), owner
 
 
-def _evidence(words: list[str], which: np.ndarray, edges: np.ndarray, toxic: np.ndarray, half: np.ndarray, block: int = 200) -> np.ndarray:
-    """Log of how many times likelier each table entry is in toxic documents than in others; 0 within 3 standard errors.
+def _known_words(words: list[str], which: np.ndarray, edges: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that at least KNOWN_FROM texts hold, as places, and how far each leans to toxic texts.
 
-    Returns tables (3, WIDTH, TABLE): as seen by the documents of half 0, which
-    learn from half 1 only, by those of half 1, and from all documents.
+    That is the log of how many times likelier it is in them; 0 within 3 standard errors.
     """
-    ids, (grams, valid, starts) = word_ids(words), letter_grams(words)
-    sizes = np.diff(np.append(starts, grams.shape[1]))
-    holds = np.zeros((2, 2, WIDTH, TABLE), dtype=np.int32)  # documents by half and label that have the entry
-    for first in range(0, len(toxic), block):
-        for h, label in ((h, label) for h in (0, 1) for label in (0, 1)):
-            docs = first + np.flatnonzero((half[first:first + block] == h) & (toxic[first:first + block] == label))
-            for d in docs:
-                own = np.unique(which[edges[d]:edges[d + 1]])
-                holds[h, label, 0, np.unique(ids[own])] += 1
-                places = np.repeat(starts[own] - (np.cumsum(sizes[own]) - sizes[own]), sizes[own]) + np.arange(sizes[own].sum())
-                for k, (g, v) in enumerate(zip(grams, valid), start=1):
-                    holds[h, label, k, np.unique(g[places[v[places]]])] += 1
-    tables = []
-    for halves in ([1], [0], [0, 1]):
-        no, yes = holds[halves].sum(0)
-        n_no, n_yes = (max(int((np.isin(half, halves) & (toxic == label)).sum()), 1) for label in (False, True))
-        no, yes = no / n_no, yes / n_yes
-        z = (yes - no) / (np.sqrt((yes + no) / 2 * (1 / n_yes + 1 / n_no)) + 1e-9)
-        ratio = np.log((yes + 0.5 / n_yes) / (no + 0.5 / n_no))
-        tables.append(np.where(np.abs(z) > 3, ratio / 2, 0).astype(np.float32))
-    return np.stack(tables)
-
-
-def train(texts: list[str], toxic: np.ndarray, share_toxic: float | None = None, steps: int = 300, batch: int = 192,
+    pairs = np.unique(np.repeat(np.arange(len(toxic)), np.diff(edges)) * len(words) + which)
+    text, word = np.divmod(pairs, len(words))
+    no, yes = (np.bincount(word[toxic[text] == label], minlength=len(words)) for label in (False, True))
+    known = np.flatnonzero(no + yes >= KNOWN_FROM)
+    n_no, n_yes = (~toxic).sum(), toxic.sum()
+    no, yes = no[known] / n_no, yes[known] / n_yes
+    error = np.sqrt((yes + no) / 2 * (1 / n_yes + 1 / n_no))
+    return known, np.where(np.abs(yes - no) > 3 * error, np.log((yes + 0.5 / n_yes) / (no + 0.5 / n_no)), 0).astype(np.float32)
+
+
+def _new_weights(rng: np.random.Generator, known: int) -> dict[str, np.ndarray]:
+    small = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
+    return {"words": np.zeros((known + 1, VECTOR), np.float32), "letters": 10 * small(LETTERS, 6 * LETTER_STATE),
+            "letters_ahead": small(LETTER_STATE, 3 * LETTER_STATE), "letters_back": small(LETTER_STATE, 3 * LETTER_STATE),
+            "inputs": small(VECTOR + 2 * LETTER_STATE, 6 * STATE), "bias": np.zeros(6 * STATE, np.float32),
+            "ahead": small(STATE, 3 * STATE), "back": small(STATE, 3 * STATE), "focus": small(2 * STATE),
+            "out": small(2 * STATE), "out_bias": np.zeros(1, np.float32)}
+
+
+def _sum_by(at: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """Sums of the ``rows`` that share a place below ``count``."""
+    order = np.argsort(at, kind="stable")
+    order = order[:np.searchsorted(at[order], count)]
+    found, first = np.unique(at[order], return_index=True)
+    sums = np.zeros((count, rows.shape[1]), np.float32)
+    if len(found):
+        sums[found] = np.add.reduceat(rows[order], first)
+    return sums
+
+
+def _gradient(model: ToxicityModel, codes: np.ndarray, places: np.ndarray, windows: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradient of the mean logistic loss of ``windows``, which point to words given by their letters and places."""
+    w = model.weights
+    spelled, (letter_trace, letter_back_trace) = model.spell(codes, keep=True)
+    vectors = np.concatenate([w["words"][places], spelled], axis=1)
+    logits, (trace, back_trace, states, focus, pooled) = model.window_logits(vectors, windows, keep=True)
+    d = ((_sigmoid(logits) - target) / len(target)).astype(np.float32)
+    grad = {"out": pooled.T @ d, "out_bias": d.sum(keepdims=True)}
+    along = np.einsum("tbs,bs->tb", states, d[:, None] * w["out"])
+    d_focus = focus * (along - (focus * along).sum(0))
+    grad["focus"] = np.einsum("tb,tbs->s", d_focus, states)
+    d_states = focus[:, :, None] * (d[:, None] * w["out"]) + d_focus[:, :, None] * w["focus"]
+    d_ahead, grad["ahead"] = _gru_gradient(d_states[:, :, :STATE], trace, w["ahead"])
+    d_back, grad["back"] = _gru_gradient(d_states[::-1, :, STATE:], back_trace, w["back"])
+    d_read = _sum_by(windows.ravel(), np.concatenate([d_ahead, d_back[::-1]], axis=2).reshape(-1, 6 * STATE), len(vectors))
+    grad["inputs"], grad["bias"] = vectors.T @ d_read, d_read.sum(0)
+    d_vectors = d_read @ w["inputs"].T
+    grad["words"] = _sum_by(places, d_vectors[:, :VECTOR], len(w["words"]))
+    up = np.zeros((2, *codes.shape, LETTER_STATE), np.float32)
+    up[0, -1], up[1, -1] = d_vectors[:, VECTOR:VECTOR + LETTER_STATE], d_vectors[:, VECTOR + LETTER_STATE:]
+    d_ahead, grad["letters_ahead"] = _gru_gradient(up[0], letter_trace, w["letters_ahead"])
+    d_back, grad["letters_back"] = _gru_gradient(up[1], letter_back_trace, w["letters_back"])
+    real = codes > 0
+    grad["letters"] = _sum_by(codes[real], np.concatenate([d_ahead, d_back[::-1]], axis=2)[real], LETTERS)
+    return grad
+
+
+def train(texts: list[str], toxic: np.ndarray, share_toxic: float | None = None, steps: int = 400, batch: int = 64,
           rate: float = 0.01, seed: int = 1) -> ToxicityModel:
     """Fit the network to labelled texts.
 
-    Only whole documents are labelled. A toxic one teaches by the window
-    that looks worst so far, the others by random windows and by their worst ones; both choices are
-    renewed as the network learns. Each document is read with the
-    evidence of other documents, so the network learns how far to trust it.
+    Only whole documents are labelled. A toxic one teaches by the window that looks worst so far,
+    at first by its known words; the others teach by random windows and by their worst ones.
+    In every step a third of the known words are read by their letters alone, so
+    that these learn to speak for words without a vector. A fifth of the texts is kept
+    back to find the line from the worst window to a probability.
     ``share_toxic`` is the share of toxic documents where the scores will be used.
     """
     rng = np.random.default_rng(seed)
-    small = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-    w = {"inputs": small(WIDTH, 6 * STATE), "bias": np.zeros(6 * STATE, np.float32), "ahead": small(STATE, 3 * STATE),
-         "back": small(STATE, 3 * STATE), "focus": small(2 * STATE), "out": small(2 * STATE), "out_bias": np.zeros(1, np.float32)}
-    trained = list(w)
     toxic = np.asarray(toxic, dtype=bool)
-    column = pa.array(texts, pa.string())
-    words, which, edges = split_words(column)
+    words, which, edges = split_words(pa.array(texts, pa.string()))
     windows, owner = window_index(which, edges, len(words))
     if len(set(toxic[owner].tolist())) < 2:
-        nothing = {"words": np.zeros(TABLE, np.float32), "letters": np.zeros((len(GRAMS), TABLE), np.float32)}
-        return ToxicityModel(w | nothing, 0.0, 50.0 if len(owner) and toxic[owner[0]] else -50.0)
-    half = rng.permutation(len(texts)) % 2
-    tables = _evidence(words, which, edges, toxic, half)
-    model = ToxicityModel(w | {"words": tables[2, 0], "letters": tables[2, 1:]})
-    w = model.weights
-    vectors = np.concatenate([ToxicityModel({"words": t[0], "letters": t[1:]}).embed(words) for t in tables[:2]])
-    windows = np.where(windows < len(words), windows + half[owner] * len(words), len(vectors))
+        return ToxicityModel(_new_weights(rng, 0), pa.array([], pa.string()), 0.0, 50.0 if len(owner) and toxic[owner[0]] else -50.0)
+    known, leaning = _known_words(words, which, edges, toxic)
+    model = ToxicityModel(_new_weights(rng, len(known)), pa.array([words[i] for i in known], pa.string()))
+    w, places = model.weights, model.places(words)
+    w["words"][1:, 0] = leaning / 2
+    kept_back = rng.permutation(len(texts)) % 5 == 0
+    if len(set(toxic[owner[~kept_back[owner]]].tolist())) < 2:
+        kept_back[:] = False
 
     def worst(score: np.ndarray) -> np.ndarray:
         order = np.lexsort((score, owner))
-        return order[np.append(np.diff(owner[order]) > 0, True)]
-
-    leading = worst(np.append(vectors.clip(0).sum(1), 0)[windows].sum(0))
-    moments = {k: (np.zeros_like(w[k]), np.zeros_like(w[k])) for k in trained}
+        last = order[np.append(np.diff(owner[order]) > 0, True)]
+        return last[~kept_back[owner[last]]]
+
+    stems = pa.array([x[:STEM] for x in words], pa.string()).dictionary_encode()
+    stem = stems.indices.to_numpy()
+    common, stem_leaning = _known_words(stems.dictionary, stem[which], edges, toxic)
+    suspicion = np.zeros(len(stems.dictionary), np.float32)
+    suspicion[common] = stem_leaning
+    suspect = np.append((w["words"][places, 0] + suspicion[stem]).clip(0), 0)[windows].sum(0)
+    leading = worst(suspect + 1e-3 * rng.random(len(owner)))
+    calm = np.flatnonzero(~toxic[owner] & ~kept_back[owner])
+    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
     for step in range(1, steps + 1):
-        if step in (steps // 3, 2 * steps // 3):
-            leading = worst(model.all_logits(vectors, windows))
+        if step in range(steps // 5, steps, steps // 5):
+            leading = worst(model.all_logits(model.embed(words), windows))
         bad, good = leading[toxic[owner[leading]]], leading[~toxic[owner[leading]]]
-        calm = rng.integers(0, windows.shape[1], batch)
-        calm = calm[~toxic[owner[calm]]][:batch // 4]
-        chosen = np.concatenate([rng.choice(bad, batch // 2), rng.choice(good, batch // 4), calm])
-        target = toxic[owner[chosen]].astype(np.float32)
-        logits, (trace, back_trace, states, focus, pooled) = model.window_logits(vectors, windows[:, chosen], keep=True)
-        d = ((_sigmoid(logits) - target) / len(target)).astype(np.float32)
-        grad = {"out": pooled.T @ d, "out_bias": d.sum(keepdims=True)}
-        d_pooled = d[:, None] * w["out"]
-        along = np.einsum("tbs,bs->tb", states, d_pooled)
-        d_focus = focus * (along - (focus * along).sum(0))
-        grad["focus"] = np.einsum("tb,tbs->s", d_focus, states)
-        d_states = focus[:, :, None] * d_pooled + d_focus[:, :, None] * w["focus"]
-        d_ahead, grad["ahead"] = _gru_gradient(d_states[:, :, :STATE], trace, w["ahead"])
-        d_back, grad["back"] = _gru_gradient(d_states[::-1, :, STATE:], back_trace, w["back"])
-        d_inputs = np.concatenate([d_ahead, d_back[::-1]], axis=2).reshape(-1, 6 * STATE)
-        read = windows[:, chosen].ravel()
-        real = read < len(vectors)
-        grad["inputs"], grad["bias"] = vectors[read[real]].T @ d_inputs[real], d_inputs[real].sum(0)
+        chosen = np.concatenate([rng.choice(bad, batch // 2), rng.choice(good, batch // 4), rng.choice(calm, batch // 4)])
+        read, at = np.unique(windows[:, chosen], return_inverse=True)
+        at = at.reshape(WINDOW, -1)
+        read = read[read < len(words)]
+        own = np.where(rng.random(len(read)) < 1 / 3, 0, places[read])
+        grad = _gradient(model, letter_codes([words[i] for i in read]), own, at, toxic[owner[chosen]].astype(np.float32))
         for k, g in grad.items():
             mean, square = moments[k]
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
             w[k] -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
     logits = np.full(len(texts), -np.inf)
-    np.maximum.at(logits, owner, model.all_logits(vectors, windows))
-    read = logits > -np.inf
+    np.maximum.at(logits, owner, model.all_logits(model.embed(words), windows))
+    read = (logits > -np.inf) & kept_back
+    if len(set(toxic[read].tolist())) < 2:
+        read = logits > -np.inf
     model.scale, model.shift = _calibrate(logits[read], toxic[read], toxic.mean() if share_toxic is None else share_toxic)
     return model
 

@@ -63,3 +63,39 @@ def test_gradient_of_the_recurrent_layer():
         low = value(x, u)
         array[at] = before
         assert abs((high - low) / (2 * step) - gradient[at]) < 2e-2
+
+
+def test_gradient_of_the_whole_network():
+    """Letters, words and windows: every weight's gradient equals the slope of the loss."""
+    rng = np.random.default_rng(6)
+    words = ["balo", "ri", "grumpfne", "so"]
+    model = toxicity.ToxicityModel(toxicity._new_weights(rng, 2), pa.array(["ri", "balo"]))
+    model.weights["words"] += rng.normal(size=(3, toxicity.VECTOR)).astype(np.float32)
+    codes, places, target = toxicity.letter_codes(words), model.places(words), np.array([1, 0, 1], np.float32)
+    windows = rng.integers(0, len(words) + 1, (toxicity.WINDOW, 3))
+    windows[0] = 0
+
+    def loss():
+        logits = model.window_logits(model.embed(words), windows)
+        return float(np.mean(np.logaddexp(0, logits) - target * logits))
+
+    for name, gradient in toxicity._gradient(model, codes, places, windows, target).items():
+        weights, at = model.weights[name], np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
+        before, step = weights[at], 1e-2
+        weights[at] = before + step
+        high = loss()
+        weights[at] = before - step
+        low = loss()
+        weights[at] = before
+        assert abs((high - low) / (2 * step) - gradient[at]) < 2e-3 + 0.05 * abs(gradient[at]), name
+
+
+def test_a_document_scores_as_its_worst_window(corpus):
+    """Each window scored alone, as a text of its own, gives the document's score."""
+    texts, toxic = corpus
+    model = toxicity.train(texts[:300], toxic[:300], steps=60)
+    for text in texts[300:330]:
+        words = text.split()
+        starts = range(0, max(len(words) - toxicity.WINDOW, 0) + toxicity.STEP, toxicity.STEP)
+        windows = [" ".join(words[k:k + toxicity.WINDOW]) for k in starts if k == 0 or k < len(words) - toxicity.STEP]
+        assert model.score(pa.array([text]))[0] == pytest.approx(model.score(pa.array(windows)).max(), abs=1e-4)
