@@ -175,3 +175,16 @@ def test_profile_totals_start_with_a_file_without_rows_of_the_month(spark, data_
     assert run() == []
     write_events(f"{scratch}/src/b.parquet", "11-03", range(50_000, 50_004))
     assert [r["count"] for r in run()] == [4]
+
+
+def split_chunk(scratch):
+    """Two export files made up for the test; the second chunk's lines lie in both."""
+    os.makedirs(f"{scratch}/src")
+    write_events(f"{scratch}/src/a.parquet", "11-03", [*range(5), *range(50_000, 50_003)])
+    write_events(f"{scratch}/src/b.parquet", "11-03", range(50_003, 50_010))
+    return f"{scratch}/src"
+
+
+def test_quality_counts_of_a_chunk_in_two_files(spark, scratch):
+    got = jobs.quality_counts_stream(spark, split_chunk(scratch), f"{scratch}/out")
+    assert {r.batch_id: r.rows for r in got.collect()} == {0: 5, 1: 10}
