@@ -26,25 +26,26 @@ def cluster_sums(enriched: DataFrame, by: tuple = ("batch_id", "cluster"), colum
     )
 
 
-def merge_sums(sums: DataFrame, columns: list = PROFILE_COLUMNS) -> DataFrame:
-    """Combine partial sums to one row per cluster."""
-    return sums.groupBy("cluster").agg(
+def merge_sums(sums: DataFrame, columns: list = PROFILE_COLUMNS, by: tuple = ()) -> DataFrame:
+    """Combine partial sums to one row per cluster (and ``by`` group)."""
+    return sums.groupBy(*by, "cluster").agg(
         F.sum("rows").cast("long").alias("rows"), *[F.sum(f"sum_{c}").alias(f"sum_{c}") for c in columns])
 
 
-def _share(count: Column) -> Column:
-    return count.cast("double") / F.sum(count).over(Window.partitionBy()) * 100
+def _share(count: Column, by: tuple = ()) -> Column:
+    return count.cast("double") / F.sum(count).over(Window.partitionBy(*by)) * 100
 
 
-def profile_from_sums(sums: DataFrame, columns: list = PROFILE_COLUMNS) -> DataFrame:
-    """Means per cluster, count and share of all rows, ascending cluster order."""
-    per = merge_sums(sums, columns)
+def profile_from_sums(sums: DataFrame, columns: list = PROFILE_COLUMNS, by: tuple = ()) -> DataFrame:
+    """Means per cluster, count and share of all rows (of the same ``by`` group), ascending cluster order."""
+    per = merge_sums(sums, columns, by)
     return per.select(
+        *by,
         F.col("cluster").cast("int"),
         *[(F.col(f"sum_{c}") / F.col("rows")).alias(c) for c in columns],
         F.col("rows").alias("count"),
-        _share(F.col("rows")).alias("perc_total"),
-    ).orderBy("cluster")
+        _share(F.col("rows"), by).alias("perc_total"),
+    ).orderBy(*by, "cluster")
 
 
 def cluster_profile(enriched: DataFrame, columns: list = PROFILE_COLUMNS) -> DataFrame:

@@ -19,6 +19,7 @@ from clickscope.operators.prefix import running_totals
 from clickscope.plans.purchase import score
 from clickscope.plans.segments import SEGMENT_ENRICHMENT_SQL, enrich
 from clickscope.schemas import CHUNK_SIZE, FEATURE_COLUMNS, PROFILE_COLUMNS, SCORED_COLUMNS
+from clickscope.session import materialize
 from clickscope.sources.tables import params_at, table_path
 from clickscope.streaming.runner import overwrite_chunks, read_table, run_chunk_stream, state_dir
 
@@ -111,42 +112,42 @@ def purchase_scoring_stream(spark: SparkSession, source: str, params: DataFrame,
 
 
 def profile_totals_stream(spark: SparkSession, source: str, params: DataFrame, out_dir: str) -> DataFrame:
-    """Running per-segment sums and counts over the stream; the profile is rewritten after every micro-batch.
+    """Running per-segment sums and counts over the stream, and the segment profile after every chunk.
 
-    The state is one small table per micro-batch (k rows: the totals after
-    it), stored under ``totals/epoch=<id>``. Micro-batch e reads the totals of
-    the newest earlier epoch, adds its own sums and writes epoch e, so a
-    replayed micro-batch recomputes the same totals instead of adding twice,
-    and each step costs O(k), not O(chunks so far).
+    The state is one small table per micro-batch (k rows for each of its chunks: the totals
+    after the chunk), stored under ``totals/epoch=<id>``. Micro-batch e starts from the last totals
+    of the newest earlier epoch, adds its chunks in order and writes epoch e, so a
+    replayed micro-batch recomputes the same totals instead of adding twice.
+    ``profiles/epoch=<id>`` has the profile after each chunk, ``profile`` the newest one.
     """
     models = stored_models_from(params)
     totals_path = f"{out_dir}/totals"
     sum_cols = ["rows", *[f"sum_{c}" for c in PROFILE_COLUMNS]]
+    totals_schema = "batch_id bigint, cluster int, " + ", ".join(f"{c} {'bigint' if c == 'rows' else 'double'}" for c in sum_cols)
+
+    def last_chunk(totals: DataFrame) -> DataFrame:
+        return totals.join(totals.agg(F.max("batch_id").alias("batch_id")), "batch_id", "left_semi").select("cluster", *sum_cols)
 
     def previous(epoch_id: int) -> DataFrame:
-        empty = spark.createDataFrame([], "cluster int, " + ", ".join(
-            f"{c} {'bigint' if c == 'rows' else 'double'}" for c in sum_cols))
-        try:
-            saved = spark.read.parquet(totals_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return empty
-            raise
-        before = saved.where(F.col("epoch") < epoch_id)
-        last = before.agg(F.max("epoch")).first()[0]
-        if last is None:
-            return empty
-        return before.where(F.col("epoch") == last).select("cluster", *sum_cols)
+        before = read_table(spark, totals_path, ["epoch", "batch_id", "cluster", *sum_cols], "epoch int, " + totals_schema).where(F.col("epoch") < epoch_id)
+        return last_chunk(before.where(F.col("epoch") == (before.agg(F.max("epoch")).first()[0] or 0)))
 
     def handle(raw: DataFrame, epoch_id: int) -> None:
         enriched = enrich(event_features(clean_events(raw)), models)
-        new = profiles.cluster_sums(enriched, ("cluster",)).select("cluster", *sum_cols)
-        merged = previous(epoch_id).unionByName(new).groupBy("cluster").agg(
-            *[F.sum(c).alias(c) for c in sum_cols])
-        # Written as one folder of its own, a micro-batch without kept rows leaves a readable empty table.
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{totals_path}/epoch={epoch_id}")
-        state = spark.read.parquet(f"{totals_path}/epoch={epoch_id}")
-        profiles.profile_from_sums(state).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/profile")
+        new = materialize(profiles.cluster_sums(enriched).select("batch_id", "cluster", *sum_cols))
+        if new.isEmpty():
+            return
+        # Each chunk gets a row for every cluster known so far or in this micro-batch: few rows for each chunk.
+        old = materialize(previous(epoch_id))
+        grid = new.select("batch_id").distinct().crossJoin(F.broadcast(new.select("cluster").union(old.select("cluster")).distinct()))
+        every = grid.join(new, ["batch_id", "cluster"], "left").fillna(0, sum_cols)
+        added = running_totals(every, "batch_id", sum_cols, ("cluster",), width=chunks.CHUNKS_PER_BUCKET, prefix="")
+        both = added.join(F.broadcast(old.select("cluster", *[F.col(c).alias(f"_{c}") for c in sum_cols])), "cluster", "left")
+        totals = both.select("batch_id", "cluster", *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sum_cols])
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{totals_path}/epoch={epoch_id}")
+        state = spark.read.schema(totals_schema).parquet(f"{totals_path}/epoch={epoch_id}").where(F.col("rows") > 0)
+        profiles.profile_from_sums(state, by=("batch_id",)).write.mode("overwrite").parquet(f"{out_dir}/profiles/epoch={epoch_id}")
+        profiles.profile_from_sums(last_chunk(state)).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/profile")
 
     run_chunk_stream(spark, source, f"{out_dir}/checkpoint", handle)
     return read_table(spark, f"{out_dir}/profile", profiles.PROFILE_OUT,

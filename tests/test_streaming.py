@@ -188,3 +188,14 @@ def split_chunk(scratch):
 def test_quality_counts_of_a_chunk_in_two_files(spark, scratch):
     got = jobs.quality_counts_stream(spark, split_chunk(scratch), f"{scratch}/out")
     assert {r.batch_id: r.rows for r in got.collect()} == {0: 5, 1: 10}
+
+
+def test_profile_after_every_chunk(spark, data_dir, scratch):
+    params = params_at(spark, f"{data_dir}/sf0.001")
+    source = split_chunk(scratch)
+    run = lambda: [r["count"] for r in jobs.profile_totals_stream(spark, source, params, f"{scratch}/out").collect()]
+    assert run() == [15]
+    write_events(f"{source}/c.parquet", "11-03", range(100_000, 100_004))
+    assert run() == run() == [19]
+    after = spark.read.parquet(f"{scratch}/out/profiles").groupBy("batch_id").agg(F.sum("count"), F.sum("perc_total"))
+    assert {tuple(r) for r in after.collect()} == {(0, 5, 100.0), (1, 15, 100.0), (2, 19, 100.0)}
