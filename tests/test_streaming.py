@@ -199,3 +199,8 @@ def test_profile_after_every_chunk(spark, data_dir, scratch):
     assert run() == run() == [19]
     after = spark.read.parquet(f"{scratch}/out/profiles").groupBy("batch_id").agg(F.sum("count"), F.sum("perc_total"))
     assert {tuple(r) for r in after.collect()} == {(0, 5, 100.0), (1, 15, 100.0), (2, 19, 100.0)}
+
+
+def test_every_line_of_a_chunk_in_two_files_is_assigned(spark, data_dir, scratch):
+    got = jobs.cluster_assignment_stream(spark, split_chunk(scratch), params_at(spark, f"{data_dir}/sf0.001"), f"{scratch}/out")
+    assert sorted(r.line_no for r in got.collect()) == [*range(5), *range(50_000, 50_010)]
