@@ -204,3 +204,8 @@ def test_profile_after_every_chunk(spark, data_dir, scratch):
 def test_every_line_of_a_chunk_in_two_files_is_assigned(spark, data_dir, scratch):
     got = jobs.cluster_assignment_stream(spark, split_chunk(scratch), params_at(spark, f"{data_dir}/sf0.001"), f"{scratch}/out")
     assert sorted(r.line_no for r in got.collect()) == [*range(5), *range(50_000, 50_010)]
+
+
+def test_every_line_of_a_chunk_in_two_files_is_scored(spark, data_dir, scratch):
+    got = jobs.purchase_scoring_stream(spark, split_chunk(scratch), params_at(spark, f"{data_dir}/sf0.001"), f"{scratch}/out")
+    assert sorted(r.line_no for r in got.collect()) == [*range(5), *range(50_000, 50_010)]
