@@ -209,3 +209,8 @@ def test_every_line_of_a_chunk_in_two_files_is_assigned(spark, data_dir, scratch
 def test_every_line_of_a_chunk_in_two_files_is_scored(spark, data_dir, scratch):
     got = jobs.purchase_scoring_stream(spark, split_chunk(scratch), params_at(spark, f"{data_dir}/sf0.001"), f"{scratch}/out")
     assert sorted(r.line_no for r in got.collect()) == [*range(5), *range(50_000, 50_010)]
+
+
+def test_online_kmeans_counts_every_line_of_a_chunk_in_two_files(spark, data_dir, scratch):
+    got = online.online_kmeans_stream(spark, split_chunk(scratch), params_at(spark, f"{data_dir}/sf0.001"), f"{scratch}/out")
+    assert sum(r.rows for r in got.collect() if r.feature == "hour_span") == 15
