@@ -214,3 +214,11 @@ def test_every_line_of_a_chunk_in_two_files_is_scored(spark, data_dir, scratch):
 def test_online_kmeans_counts_every_line_of_a_chunk_in_two_files(spark, data_dir, scratch):
     got = online.online_kmeans_stream(spark, split_chunk(scratch), params_at(spark, f"{data_dir}/sf0.001"), f"{scratch}/out")
     assert sum(r.rows for r in got.collect() if r.feature == "hour_span") == 15
+
+
+def test_online_logistic_learns_from_every_line_of_a_chunk_in_two_files(spark, data_dir, scratch):
+    params, parts = params_at(spark, f"{data_dir}/sf0.001"), split_chunk(scratch)
+    spark.read.parquet(parts).coalesce(1).write.parquet(f"{scratch}/one")
+    one, two = ({r.feature: r.coefficient for r in online.online_logistic_stream(spark, source, params, f"{scratch}/{name}").collect()}
+                for name, source in (("o1", f"{scratch}/one/*.parquet"), ("o2", parts)))
+    assert one == pytest.approx(two, rel=1e-9)
