@@ -39,16 +39,18 @@ QUALITY_COLUMNS = ["batch_id", "rows", "repeated", "bad_time", "off_month", "kep
 
 # ---------------------------------------------------------------- ingest
 
-#: Chunks that the ingest finishes together; a stop repeats at most so many.
-CHUNKS_PER_STEP = 8
+#: Chunks that the ingest finishes together, and more where a micro-batch would take over MOST_STEPS steps: each
+#: step reads the micro-batch. A stop repeats at most one step.
+CHUNKS_PER_STEP, MOST_STEPS = 8, 8
 
 
 def _unfinished_steps(raw: DataFrame, out_dir: str, epoch_id: int) -> list:
-    """Chunks of a micro-batch that its ledger entries don't list yet, in order, CHUNKS_PER_STEP at a time."""
+    """Chunks of a micro-batch that its ledger entries don't list yet, in order, one list for each step."""
     ledger = read_table(raw.sparkSession, f"{out_dir}/ledger", ["batch_id", "rows", "epoch"], "batch_id bigint, rows bigint, epoch bigint")
     done = ledger.where(F.col("epoch") == epoch_id).select("batch_id")
     left = [r[0] for r in with_batches(raw).select("batch_id").distinct().join(done, "batch_id", "left_anti").orderBy("batch_id").collect()]
-    return [left[i:i + CHUNKS_PER_STEP] for i in range(0, len(left), CHUNKS_PER_STEP)]
+    size = max(CHUNKS_PER_STEP, -(-len(left) // MOST_STEPS))
+    return [left[i:i + size] for i in range(0, len(left), size)]
 
 
 def resumable_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
@@ -61,10 +63,13 @@ def resumable_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFram
     """
     def handle(raw: DataFrame, epoch_id: int) -> None:
         for step in _unfinished_steps(raw, out_dir, epoch_id):
-            part = raw.where(chunk_of("line_no", CHUNK_SIZE).isin(step))
-            overwrite_chunks(event_features(clean_events(part)), f"{out_dir}/features")
-            rows = chunks.ingest_ledger(part).select("batch_id", "rows", F.lit(epoch_id).cast("long").alias("epoch"))
-            overwrite_chunks(rows, f"{out_dir}/ledger")
+            part = raw.where(chunk_of("line_no", CHUNK_SIZE).isin(step)).persist()
+            try:
+                overwrite_chunks(event_features(clean_events(part)), f"{out_dir}/features")
+                rows = chunks.ingest_ledger(part).select("batch_id", "rows", F.lit(epoch_id).cast("long").alias("epoch"))
+                overwrite_chunks(rows, f"{out_dir}/ledger")
+            finally:
+                part.unpersist()
 
     run_chunk_stream(spark, source, f"{out_dir}/checkpoint", handle)
     return read_table(spark, f"{out_dir}/features", FEATURE_COLUMNS, FEATURES_SCHEMA)

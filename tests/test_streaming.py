@@ -222,3 +222,9 @@ def test_online_logistic_learns_from_every_line_of_a_chunk_in_two_files(spark, d
     one, two = ({r.feature: r.coefficient for r in online.online_logistic_stream(spark, source, params, f"{scratch}/{name}").collect()}
                 for name, source in (("o1", f"{scratch}/one/*.parquet"), ("o2", parts)))
     assert one == pytest.approx(two, rel=1e-9)
+
+
+def test_a_large_export_takes_few_ingest_steps(spark, scratch):
+    raw = spark.range(100).select((F.col("id") * 50_000).alias("line_no"))
+    steps = jobs._unfinished_steps(raw, scratch, 0)
+    assert len(steps) <= jobs.MOST_STEPS and [b for step in steps for b in step] == list(range(100))
