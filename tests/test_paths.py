@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 from clickscope.operators.paths import frequent_paths
 
@@ -31,3 +32,13 @@ def test_equals_trying_every_path(spark):
     got = frequent_paths(stops, reached, one_in=20).collect()
     assert {tuple(r.path): (r.visits, r.reached) for r in got} == plain and max(Counter(len(r.path) for r in got)) >= 3
     assert frequent_paths(stops.limit(0), reached.limit(0)).count() == 0
+
+
+def test_visits_with_many_routes_store_no_row_for_each(spark):
+    stored = lambda: sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*"))
+    stops = spark.range(300).selectExpr("cast(id as string) as visit", "explode(sequence(0, 7)) as at").selectExpr("visit", "char(97 + at) as place", "cast(at as long) as at")
+    goals = stops.select("visit").distinct().selectExpr("visit", "visit < '2' as reached")
+    before = stored()
+    found = frequent_paths(stops, goals).collect()
+    assert len(found) == 2 ** 8 - 9 and {(r.visits, r.reached) for r in found} == {(300, 112)}
+    assert stored() - before < 100_000
