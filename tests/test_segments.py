@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clickscope.operators.segments import assign_clusters, fit_kmeans, fit_pca, project, running_pca
 from clickscope.plans import training
 from clickscope.schemas import CLUSTER_FEATURES
+from clickscope.sources.params import Centroids
 
 Z = ["z0", "z1", "z2"]
 
@@ -119,3 +120,15 @@ def test_running_pca_equals_chunk_by_chunk_computation(spark):
             assert np.allclose([r.loading for r in rows], [*axis, 0], atol=1e-7)
             assert rows[0].variance == pytest.approx(values[-k]) and rows[0].rows == len(raw)
             assert rows[0].variance_ratio == pytest.approx(values[-k] / values.sum())
+
+
+def test_query_does_not_grow_with_the_centroids(spark, capsys):
+    points = spark.createDataFrame([(1.0, 2.0), (250.2, 250.0)], "a double, b double")
+
+    def plan(k):
+        placed = assign_clusters(points, Centroids(("a", "b"), tuple((float(i), float(i)) for i in range(k))), ["a", "b"])
+        placed.explain(extended=True)
+        return len(capsys.readouterr().out), [r.cluster for r in placed.orderBy("a").collect()]
+
+    (few, near), (many, nearest) = plan(3), plan(300)
+    assert near == [1, 2] and nearest == [1, 250] and many < few * 1.1
