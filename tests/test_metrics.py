@@ -81,3 +81,15 @@ def test_approximate_auc_holds_on_crowded_scores(spark):
     for s in (crowded, tied):
         df = scored(spark, list(zip(s.tolist(), [*y.tolist(), 0])))
         assert abs(metrics.approx_roc_auc(df).first().roc_auc - metrics.roc_auc(df).first().roc_auc) < 0.002
+
+
+def test_approx_auc_sorts_no_model_in_one_task(spark, capsys):
+    rows = spark.createDataFrame([("m", i % 2, i / 10) for i in range(10)], "model string, label int, score double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
+    try:
+        found = metrics.approx_roc_auc(rows, ("model",))
+        found.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out and abs(found.first().roc_auc - 0.6) < 0.005
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
