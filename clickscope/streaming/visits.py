@@ -1,36 +1,27 @@
 """Shopping visits, followed while events stream in.
 
 A visit is a user's events of which each comes at most half an hour after the one
-before. Spark keeps every user's visits as keyed state, so a micro-batch costs what its own
-users cost. Each micro-batch adds the visits that it began, prolonged, joined or replaced
+before. Each micro-batch adds the visits that it began, prolonged, joined or replaced
 to a log; the newest entry of a visit counts. No row is ever too late: one that closes
 the gap between two reported visits makes them one, and the second is withdrawn.
 
-Events are reduced to spans before they are sent to their user's state, so an account
-with a tenth of all events sends a few spans for each 10,000 of its rows.
-The state holds at most 48 visits for each user and day.
+Events are summed up by half-hour where they lie, so an account with a tenth of all events
+sends at most 48 rows for each of its days and task. A micro-batch reads the visits known so far,
+which are few next to the events, and compares those of its own users.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clickscope.functions.cleaning import parse_event_time, text_month
 from clickscope.plans.ingest import CLEAN_EVENTS_SQL
 from clickscope.schemas import RAW_EVENTS, TARGET_MONTH
+from clickscope.session import materialize
 from clickscope.sources.tables import table_path
 from clickscope.streaming.runner import read_table, state_dir, stream_source
 
-# The functions that run in Python workers travel with the job.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 #: Longest pause within a visit, in seconds.
 LONGEST_PAUSE = 1800
 
@@ -49,58 +40,48 @@ SELECT user_id, min(event_time) AS started_at, max(event_time) AS ended_at, coun
        count(CASE WHEN event_type = 'purchase' THEN 1 END) AS purchases
 FROM numbered GROUP BY user_id, visit"""
 
-SPAN = "user_id bigint, first bigint, last bigint, events bigint, carts bigint, purchases bigint"
-FIGURES = ["first", "last", "events", "carts", "purchases"]
 VISIT = "user_id bigint, started_at timestamp, ended_at timestamp, events bigint, carts bigint, purchases bigint"
 COLUMNS = ["user_id", "started_at", "ended_at", "events", "carts", "purchases"]
+COUNTS = ["events", "carts", "purchases"]
+
+
+def spans_of(events: DataFrame, pause: int) -> DataFrame:
+    """Events (user_id, at, carts, purchases) summed up to spans that lie within one visit each.
+
+    Events of the same stretch of ``pause`` seconds are never further apart than that.
+    """
+    return events.groupBy("user_id", F.floor(F.col("at") / max(pause, 1)).alias("_stretch")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("events"),
+        F.sum("carts").alias("carts"), F.sum("purchases").alias("purchases")).drop("_stretch")
 
 
-def join_spans(spans: list, pause: int) -> list:
-    """Spans [first, last, events, carts, purchases] in order, those at most ``pause`` apart made one."""
-    joined = []
-    for first, last, *counts in sorted(spans):
-        if joined and first - joined[-1][1] <= pause:
-            into = joined[-1]
-            joined[-1] = [into[0], max(into[1], last), *(a + b for a, b in zip(into[2:], counts))]
-        else:
-            joined.append([first, last, *counts])
-    return joined
-
-
-def _spans(pause: int):
-    """Reduces batches of events (user_id, at, carts, purchases) to spans without a longer pause."""
-    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            rows = rows.sort_values(["user_id", "at"])
-            starts = (rows["user_id"] != rows["user_id"].shift()) | (rows["at"].diff() > pause)
-            yield rows.groupby(starts.cumsum()).agg(
-                user_id=("user_id", "first"), first=("at", "first"), last=("at", "last"), events=("at", "size"),
-                carts=("carts", "sum"), purchases=("purchases", "sum"))
-    return reduce
-
-
-def _follow(pause: int):
-    """Joins new spans to a user's known visits; returns the visits that changed and the withdrawn ones."""
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        known = [list(v) for v in state.get[0]] if state.exists else []
-        visits = known
-        for rows in batches:
-            visits = join_spans(visits + [list(v) for v in zip(*(rows[c].tolist() for c in FIGURES))], pause)
-        state.update((visits,))
-        before, starts = {v[0]: v for v in known}, {v[0] for v in visits}
-        changed = [(key[0], *v, False) for v in visits if before.get(v[0]) != v]
-        changed += [(key[0], *v, True) for v in known if v[0] not in starts]
-        if changed:
-            yield pd.DataFrame(dict(zip(["user_id", *FIGURES, "withdrawn"], zip(*changed))))
-    return update
+def join_spans(spans: DataFrame, known: DataFrame, pause: int) -> DataFrame:
+    """The visits that new ``spans`` begin or change, and the ``known`` ones that are withdrawn because they became part of another.
+
+    Both tables hold user_id, first, last and the counts.
+    """
+    both = spans.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
+    in_order = Window.partitionBy("user_id").orderBy("first", "last", "_known")
+    gap = F.col("first") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begun = both.withColumn("_begins", F.when(gap <= pause, 0).otherwise(1))
+    numbered = begun.withColumn("_visit", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    visit = Window.partitionBy("user_id", "_visit")
+    whole = numbered.select(
+        "user_id", "_known", "first", F.struct("last", *COUNTS).alias("_own"), F.min("first").over(visit).alias("_start"),
+        F.struct(F.max("last").over(visit).alias("last"), *(F.sum(c).over(visit).alias(c) for c in COUNTS)).alias("_all"),
+        F.count(F.lit(1)).over(visit).alias("_parts"), F.row_number().over(visit.orderBy("first", "last", "_known")).alias("_part"))
+    leads = F.col("_part") == 1
+    changed = whole.where((leads & ((F.col("_parts") > 1) | ~F.col("_known"))) | (F.col("_known") & (F.col("first") != F.col("_start"))))
+    return changed.select("user_id", "first", F.when(leads, F.col("_all")).otherwise(F.col("_own")).alias("v"),
+                          (~leads).alias("withdrawn")).select("user_id", "first", "v.*", "withdrawn")
 
 
 def follow_visits(spark: SparkSession, source: str, out_dir: str, pause: int = LONGEST_PAUSE,
                   files_per_step: int = 1000) -> None:
     """Process the events of ``source`` that have arrived since the last run and log the visits they change.
 
-    State and progress lie in the stream's checkpoint. A micro-batch that is repeated after a stop starts
-    from the same state and replaces its own entries in the log, so no event is lost or counted twice.
+    Progress lies in the stream's checkpoint. A micro-batch that is repeated after a stop starts from the
+    log's earlier entries and replaces its own, so no event is lost or counted twice.
     Events without a user or a valid time in the target month are left out; repeated lines count each time.
     """
     text = F.col("event_time")
@@ -111,22 +92,24 @@ def follow_visits(spark: SparkSession, source: str, out_dir: str, pause: int = L
                       F.coalesce(F.col("event_type") == "cart", F.lit(False)).cast("long").alias("carts"),
                       F.coalesce(F.col("event_type") == "purchase", F.lit(False)).cast("long").alias("purchases"))
               .where(F.col("at").isNotNull()))
-    changes = (events.mapInPandas(_spans(pause), SPAN).groupBy("user_id")
-               .applyInPandasWithState(_follow(pause), SPAN + ", withdrawn boolean", "visits array<array<bigint>>",
-                                       "update", GroupStateTimeout.NoTimeout))
 
     def log(rows: DataFrame, epoch_id: int) -> None:
-        (rows.select("user_id", F.timestamp_seconds("first").alias("started_at"),
-                     F.timestamp_seconds("last").alias("ended_at"), "events", "carts", "purchases", "withdrawn")
+        spans = materialize(spans_of(rows, pause))
+        known = visits_so_far(spark, out_dir, epoch_id).join(spans.select("user_id").distinct(), "user_id", "left_semi").select(
+            "user_id", F.unix_seconds("started_at").alias("first"), F.unix_seconds("ended_at").alias("last"), *COUNTS)
+        (join_spans(spans, known, pause)
+         .select("user_id", F.timestamp_seconds("first").alias("started_at"), F.timestamp_seconds("last").alias("ended_at"),
+                 *COUNTS, "withdrawn")
          .write.mode("overwrite").parquet(f"{out_dir}/changes/epoch={epoch_id}"))
 
-    (changes.writeStream.outputMode("update").foreachBatch(log)
-     .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    (events.writeStream.foreachBatch(log).option("checkpointLocation", f"{out_dir}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def visits_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every visit as the log has it now, those still open included."""
+def visits_so_far(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Every visit as the log has it now, or had it before micro-batch ``before``; those still open included."""
     log = read_table(spark, f"{out_dir}/changes", [*COLUMNS, "withdrawn", "epoch"], VISIT + ", withdrawn boolean, epoch int")
+    log = log if before is None else log.where(F.col("epoch") < before)
     newest = F.max_by(F.struct("ended_at", "events", "carts", "purchases", "withdrawn"), "epoch").alias("v")
     return (log.groupBy("user_id", "started_at").agg(newest).select("user_id", "started_at", "v.*")
             .where(~F.col("withdrawn")).select(*COLUMNS))

@@ -5,6 +5,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clickscope.streaming import visits
 from tests.helpers import assert_same_rows, duckdb_for, run_sql
@@ -58,3 +59,12 @@ def test_no_events(spark, scratch):
     write_events(f"{scratch}/events/1.parquet", [])
     visits.follow_visits(spark, f"{scratch}/events", f"{scratch}/out")
     assert visits.visits_so_far(spark, f"{scratch}/out").count() == 0
+
+
+def test_users_are_followed_together(spark, scratch):
+    """Visits of many users cost no Python call for each of them."""
+    spans = spark.range(6).select((F.col("id") % 2).alias("user_id"), (F.col("id") * 1000).alias("first"), (F.col("id") * 1000).alias("last"),
+                                  *(F.lit(1).cast("long").alias(c) for c in visits.COUNTS))
+    found = visits.join_spans(spans, spans.limit(0), 2000)
+    assert "Python" not in found._jdf.queryExecution().toString() and "Pandas" not in found._jdf.queryExecution().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 0, 4000, 3, 3, 3, False), (1, 1000, 5000, 3, 3, 3, False)]
