@@ -1,6 +1,7 @@
 """Restartable streams end equal to the batch jobs, whatever the stop points."""
 
 import os
+from math import isfinite
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -228,3 +229,19 @@ def test_a_large_export_takes_few_ingest_steps(spark, scratch):
     raw = spark.range(100).select((F.col("id") * 50_000).alias("line_no"))
     steps = jobs._unfinished_steps(raw, scratch, 0)
     assert len(steps) <= jobs.MOST_STEPS and [b for step in steps for b in step] == list(range(100))
+
+
+def test_online_training_gives_the_same_models_in_any_steps(spark, data_dir, scratch, monkeypatch):
+    raw = events_at(spark, f"{data_dir}/sf0.01").withColumn("line_no", F.pmod("line_no", F.lit(4000)) + 50_000 * F.pmod(F.floor(F.col("line_no") / 4000), F.lit(3)))
+    raw.coalesce(1).write.parquet(f"{scratch}/src")
+    params, saves, found = params_at(spark, f"{data_dir}/sf0.01"), [], []
+    plain = online._save_states
+    monkeypatch.setattr(online, "_save_states", lambda spark, path, states: (saves.append(sorted(states)), plain(spark, path, states)))
+    for size in (1, 25):
+        monkeypatch.setattr(online, "CHUNKS_PER_STEP", size)
+        models = online.online_training_stream(spark, f"{scratch}/src/*.parquet", params, f"{scratch}/o{size}")
+        found.append({(r.model, r.param, r.idx, r.feature): r.value for r in models.collect()})
+        assert {r.version for r in spark.read.parquet(f"{scratch}/o{size}/state").select("version").distinct().collect()} == {1, 2, 3}
+    assert saves == [[1], [2], [3], [1, 2, 3]]
+    assert all(isfinite(v) for v in found[0].values())  # the export has infinite prices
+    assert found[0] == pytest.approx(found[1], rel=1e-9, abs=1e-12)
