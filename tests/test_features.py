@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickscope.functions.cleaning import parse_event_time
 from clickscope.operators.features import HISTORY_SCOPE, clean_events, event_features, group_features
 from clickscope.schemas import RAW_EVENTS
+from clickscope.sources.tables import TASKS_PER_SLOT, spread
 
 # Made-up export lines for the test: junk time, an October line, another year,
 # null brand / category / session / type / user, NaN and null prices.
@@ -119,3 +120,22 @@ def test_times_with_second_60_or_a_line_feed_are_rejected(spark):
     texts = ["2025-11-03 10:00:59 UTC", "2025-11-03 10:00:60 UTC", "2025-11-03 10:00:00 UTC\n", "2025-11-03 24:00:00 UTC"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_event_time(F.col("t")).isNotNull()).collect()
     assert [r[0] for r in got] == [True, False, False, False]
+
+
+def test_event_features_count_values_without_copying_them_to_every_row(spark):
+    # Made-up rows: values repeat within a group and across groups, and some are missing.
+    rows = [(i, 0, u, b, c) for i, (u, b, c) in enumerate(
+        [(1, "x", "p"), (1, "x", "q"), (1, "y", "p"), (1, None, "p"), (2, "x", None), (None, "z", "p")])]
+    clean = spark.createDataFrame(rows, "line_no long, batch_id long, user_id long, brand string, category_code string").selectExpr(
+        "*", "timestamp '2025-11-01 00:00:00' AS event_time", "'view' AS event_type", "1L AS product_id", "1L AS category_id",
+        "1.0D AS price", "'s' AS user_session")
+    found = event_features(clean)
+    assert [(r.unique_brands, r.unique_categories) for r in found.orderBy("line_no").collect()] == [(2, 2)] * 4 + [(1, 0), (None, None)]
+    assert "collect_set" not in found._jdf.queryExecution().toString()
+
+
+def test_tasks_grow_with_the_scan(spark):
+    # Twelve scan partitions are more than the test session's task slots.
+    rows = spark.range(0, 1200, 1, 12).withColumnRenamed("id", "line_no")
+    assert spread(rows).rdd.getNumPartitions() == TASKS_PER_SLOT * 12
+    assert spread(rows.repartition(40)).rdd.getNumPartitions() == 40
