@@ -11,7 +11,7 @@ from clickscope.operators.features import clean_events as clean_rows
 from clickscope.plans.common import clean_at, features_at
 from clickscope.schemas import FEATURE_COLUMNS
 from clickscope.session import job_dir
-from clickscope.sources.tables import events_at, read_chunked
+from clickscope.sources.tables import events_at, read_chunked, task_count
 
 # Clean rows of the export in DuckDB: strict time text, month 11 of any year,
 # 50,000-line chunks, 'unknown' for missing labels.
@@ -189,7 +189,7 @@ def class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return chunks.class_counts(features_at(spark, folder))
 
 
-def write_features(features: DataFrame, path: str) -> None:
+def write_features(features: DataFrame, path: str, tasks: int) -> None:
     """Store the feature table with one folder per chunk.
 
     The write replaces the whole table, so chunks that left the export go. Each
@@ -197,16 +197,16 @@ def write_features(features: DataFrame, path: str) -> None:
     a chunk folder holds one file sorted by line number rather than one
     file per task.
     """
-    (features.repartition("batch_id").sortWithinPartitions("batch_id", "line_no")
+    (features.repartition(tasks, "batch_id").sortWithinPartitions("batch_id", "line_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(path))
 
 
-def chunk_clustered(clean: DataFrame) -> DataFrame:
-    """Hash-partition clean rows by chunk. The feature window (by chunk and user)
+def chunk_clustered(clean: DataFrame, tasks: int) -> DataFrame:
+    """Hash-partition clean rows by chunk to ``tasks`` tasks. The feature window (by chunk and user)
     and the per-chunk write both accept this partitioning, so the feature
     plan shuffles the events once instead of twice."""
-    return clean.repartition("batch_id")
+    return clean.repartition(tasks, "batch_id")
 
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
@@ -221,7 +221,9 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 def run_feature_ingest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Export -> cleaned per-event feature table at ``out_dir/features`` and ledger at ``out_dir/ledger``."""
     raw = events_at(spark, source)
-    write_features(event_features(chunk_clustered(clean_rows(raw))), f"{out_dir}/features")
+    tasks = task_count(raw)
+    clean = chunk_clustered(clean_rows(raw, keys=("batch_id",)), tasks)
+    write_features(event_features(clean), f"{out_dir}/features", tasks)
     stored = read_features(spark, f"{out_dir}/features")
     kept = stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
     write_ledger(chunks.ledger_from_counts(raw, kept), f"{out_dir}/ledger")
